@@ -24,7 +24,7 @@ def _norm(v):
     if isinstance(v, dict):
         return tuple(sorted((_norm(k), _norm(x)) for k, x in v.items()))
     if hasattr(v, "asDict"):
-        return tuple(_norm(x) for x in v)
+        return tuple(sorted((k, _norm(x)) for k, x in v.asDict().items()))
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     return v
@@ -45,7 +45,7 @@ def spark_rows(df) -> list[tuple]:
 
 
 def as_bag(rows) -> Counter:
-    return Counter(_norm(tuple(r)) for r in rows)
+    return Counter(tuple(_norm(x) for x in r) for r in rows)
 
 
 def assert_same(df, data_dir: str, sql: str) -> int:
