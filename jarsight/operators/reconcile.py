@@ -13,6 +13,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.columns import utc_date
+
 CHANGE_FIELDS = ["cookie_name", "cookie_domain", "cookie_host", "cookie_id", "old_category", "new_category"]
 
 
@@ -102,14 +104,13 @@ def daily_change_log(updates: DataFrame, as_of: dt.datetime) -> DataFrame:
     ordered by cookie id, and no proposals give 0 and an empty list. The
     global aggregation always yields one row.
     """
-    day = as_of.astimezone(dt.timezone.utc) if as_of.tzinfo else as_of
     change = F.struct(*[F.col(c) for c in CHANGE_FIELDS])
     agg = updates.agg(
         F.count(F.lit(1)).alias("cookies_categorised"),
         F.sort_array(F.collect_list(F.struct(F.col("cookie_id").alias("_k"), change.alias("c")))).alias("_l"),
     )
     return agg.select(
-        F.lit(day.strftime("%d-%m-%Y")).alias("day"),
+        F.date_format(utc_date(F.lit(as_of).cast("timestamp")), "dd-MM-yyyy").alias("day"),
         F.lit(as_of).cast("timestamp").alias("last_updated"),
         F.col("cookies_categorised").cast("bigint").alias("cookies_categorised"),
         F.transform("_l", lambda x: x["c"]).alias("categorised_list"),

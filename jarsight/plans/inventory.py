@@ -178,6 +178,8 @@ flat AS (
   FROM (SELECT * FROM m UNION ALL BY NAME SELECT * FROM b))
 """
 
+INVENTORY_CTES = _WEBSITES + ", " + _REPORTS + ", " + _FLAT
+
 READ_CMP_WEBSITES_SQL = "WITH " + _WEBSITES + "SELECT * EXCLUDE (website_pos) FROM numbered"
 
 READ_CMP_REPORTS_SQL = (
