@@ -6,6 +6,8 @@ never overwrite a location that the same plan reads.
 
 from __future__ import annotations
 
+from urllib.parse import urlparse
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,15 +50,21 @@ def append_table(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
+def _location(path: str) -> str:
+    """A path without scheme or authority, for comparing locations."""
+    parsed = urlparse(path)
+    return (parsed.path if parsed.scheme else path).rstrip("/")
+
+
 def replace_table(df: DataFrame, path: str) -> None:
     """Full refresh: the table holds exactly ``df`` afterwards; absent keys disappear.
 
     Refuses when ``df`` reads from ``path`` itself, since overwriting a
     location while reading it would lose data.
     """
-    target = path.rstrip("/")
+    target = _location(path)
     for f in df.inputFiles():
-        if f.startswith(target + "/") or f.startswith("file:" + target + "/"):
+        if _location(f).startswith(target + "/"):
             raise ValueError(f"{path} is read by the rows being written; write to a new location")
     df.write.mode("overwrite").parquet(path)
 
@@ -157,6 +165,7 @@ def read_delimited(spark: SparkSession, path: str, kind: str, schema: T.StructTy
         .option("nullValue", "")
         .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSXXX")
         .option("mode", "FAILFAST")
+        .option("multiLine", True)
     )
     if "lineSep" in fmt:
         reader = reader.option("lineSep", fmt["lineSep"])
