@@ -117,7 +117,7 @@ def run_refresh_cmp_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return by_name_summary(spark.read.parquet(paths["by_name"]))
 
 
-_ITEM_JSON = (
+REPORT_ITEM_JSON = (
     '{"content": [{"cookieName": "VARCHAR", "host": "VARCHAR", "lifespan": "VARCHAR", "defaultCategory": "VARCHAR", '
     '"cookieSource": "VARCHAR", "defaultDescription": "VARCHAR", "defaultThirdPartyDescription": "VARCHAR", '
     '"expiry": "VARCHAR", "thirdParty": "BOOLEAN", "domainCookieInfoDtoList": [{"hostName": "VARCHAR", '
@@ -147,7 +147,7 @@ numbered AS (SELECT *, row_number() OVER (ORDER BY export_id, item_pos) - 1 AS w
 """
 
 _REPORTS = f"""
-rj AS (SELECT export_id, requested_domain, fetched_at, json_transform(body, '{_ITEM_JSON}') AS j FROM cmp_exports
+rj AS (SELECT export_id, requested_domain, fetched_at, json_transform(body, '{REPORT_ITEM_JSON}') AS j FROM cmp_exports
        WHERE kind = 'cookie_report' AND json_valid(body)),
 items AS (SELECT export_id, requested_domain, fetched_at, CAST(i - 1 AS INTEGER) AS item_pos, j.content[i] AS it
           FROM rj, generate_series(1, len(j.content)) AS g(i)),

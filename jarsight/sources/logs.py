@@ -67,17 +67,8 @@ def layout_schema(layout: str) -> T.StructType:
     return T.StructType(fields + [T.StructField("_corrupt", _S)])
 
 
-def _csv_reader(spark: SparkSession, schema: T.StructType, sep: str = ","):
-    return (
-        spark.read.schema(schema)
-        .option("sep", sep)
-        .option("header", False)
-        .option("escape", '"')
-        .option("nullValue", NULL_TOKEN)
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", "_corrupt")
-        .option("multiLine", True)
-    )
+def _csv_reader(spark: SparkSession, schema: T.StructType):
+    return spark.read.schema(schema).options(**csv_options("standard"))
 
 
 def _parsed(raw: DataFrame):
@@ -88,13 +79,8 @@ def _parsed(raw: DataFrame):
     return F.col("_corrupt").isNull() & (F.size(F.array(*data)) > 0)
 
 
-def read_cookie_log(spark: SparkSession, path: str, layout: str = "standard") -> DataFrame:
-    """Load cookie CSV files of one layout into the typed cookie table.
-
-    Lines that do not parse (such as two records fused on one line) are
-    dropped from the table; ``read_cookie_log_rejects`` returns them.
-    """
-    raw = _csv_reader(spark, layout_schema(layout)).csv(path)
+def typed_cookie_rows(raw: DataFrame, layout: str) -> DataFrame:
+    """Turn parsed lines of a cookie layout into the typed cookie table; bad lines are dropped."""
     good = raw.where(_parsed(raw)).drop("_corrupt")
     if layout == "standard":
         rows = good.withColumn("cookie_date", F.to_timestamp("cookie_date", ISO_MICROS))
@@ -118,6 +104,29 @@ def read_cookie_log(spark: SparkSession, path: str, layout: str = "standard") ->
     return rows.select(*COOKIE_COLUMNS)
 
 
+def csv_options(layout: str) -> dict[str, str]:
+    """Reader options shared by batch and streaming reads of cookie files."""
+    return {
+        "sep": ",",
+        "header": "false",
+        "escape": '"',
+        "nullValue": NULL_TOKEN,
+        "mode": "PERMISSIVE",
+        "columnNameOfCorruptRecord": "_corrupt",
+        "multiLine": "true",
+    }
+
+
+def read_cookie_log(spark: SparkSession, path: str, layout: str = "standard") -> DataFrame:
+    """Load cookie CSV files of one layout into the typed cookie table.
+
+    Lines that do not parse (such as two records fused on one line) are
+    dropped from the table; ``read_cookie_log_rejects`` returns them.
+    """
+    raw = _csv_reader(spark, layout_schema(layout)).csv(path)
+    return typed_cookie_rows(raw, layout)
+
+
 def read_cookie_log_rejects(spark: SparkSession, path: str, layout: str = "standard") -> DataFrame:
     """Lines of cookie files that do not parse in ``layout``."""
     # Spark answers a query on the corrupt-record column alone only over a cached scan.
@@ -147,6 +156,8 @@ def write_cookie_log(cookies: DataFrame, path: str, layout: str = "standard") ->
     writer = (
         cookies.select(*cols)
         .write.mode("append")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("sep", ",")
         .option("escape", '"')
         .option("nullValue", NULL_TOKEN)
@@ -191,6 +202,8 @@ def write_scan_log(df: DataFrame, path: str, kind: str) -> None:
     (
         df.select(*schema.fieldNames())
         .write.mode("append")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("header", False)
         .option("quoteAll", True)
         .option("escape", '"')

@@ -141,6 +141,8 @@ def write_delimited(df: DataFrame, path: str, kind: str, mode: str = "append") -
     writer = (
         _textual(df)
         .write.mode(mode)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("sep", fmt["sep"])
         .option("quoteAll", fmt["quoteAll"])
         .option("header", fmt["header"])
