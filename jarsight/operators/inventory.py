@@ -127,7 +127,10 @@ def flatten_report(items: DataFrame) -> DataFrame:
     bare = F.array(F.lit(None).cast(f"struct<pos:int,d:{CMP_DETAIL.simpleString()}>"))
     picked = F.when(no_details, bare).otherwise(matching)
     rows = items.select("*", F.explode(picked).alias("_m"))
-    d = lambda f: F.col(f"_m.d.{f}")
+
+    def d(field: str):
+        return F.col(f"_m.d.{field}")
+
     return rows.select(
         "website_pos",
         "requested_domain",

@@ -42,7 +42,10 @@ def read_cmp_websites(exports: DataFrame) -> DataFrame:
         "export_id", F.from_json("body", WEBSITES_BODY).alias("j")
     )
     items = parsed.select("export_id", F.posexplode("j.content").alias("item_pos", "w"))
-    w = lambda name: F.col(f"w.{name}")
+
+    def w(name: str):
+        return F.col(f"w.{name}")
+
     return items.where(w("domainName").isNotNull() & (w("domainName") != "")).select(
         "export_id",
         F.col("item_pos").cast("int").alias("item_pos"),

@@ -8,12 +8,18 @@ rules exactly.
 
 from __future__ import annotations
 
+import sys
 import xml.etree.ElementTree as ET
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The parser runs inside Spark tasks; ship this module's code with each task
+# so that executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 SITEMAP_NS = "http://www.sitemaps.org/schemas/sitemap/0.9"
 SITEMAP_URL_SCHEMA = "doc_id bigint, pos int, url string"
 

@@ -124,3 +124,48 @@ def test_crawl_matches_brute_force(spark, mid_dir):
     got = {tuple(r) for r in discovery.run_crawl_reachable(spark, mid_dir).collect()}
     assert got == _bfs(edges, seeds)
     assert any(d > 1 for _, _, d in got)
+
+
+@pytest.mark.parametrize(
+    "fn,batch",
+    [
+        (links._links, {"url": ["https://a.example/"], "body": ['<a href="/x">x</a><a href="https://b.example/">b</a>']}),
+        (
+            sitemaps._parse_batches,
+            {
+                "doc_id": [7],
+                "body": [
+                    '<urlset xmlns="http://www.sitemaps.org/schemas/sitemap/0.9">'
+                    "<url><loc> https://a.example/p </loc></url><url><loc></loc></url></urlset>"
+                ],
+            },
+        ),
+    ],
+    ids=["page_links", "sitemap_urls"],
+)
+def test_parsers_run_where_the_package_is_not_installed(tmp_path, fn, batch):
+    """Executors may lack the package: the per-batch parser must unpickle and run without it."""
+    import subprocess
+    import sys
+
+    import pandas as pd
+    from pyspark import cloudpickle
+
+    payload = tmp_path / "fn.pkl"
+    payload.write_bytes(cloudpickle.dumps((fn, pd.DataFrame(batch))))
+    script = (
+        "import pickle, sys\n"
+        "sys.path = [p for p in sys.path if p not in ('', '.') and 'repo' not in p]\n"
+        f"fn, batch = pickle.load(open({str(payload)!r}, 'rb'))\n"
+        "assert 'jarsight' not in sys.modules\n"
+        "out = next(fn(iter([batch])))\n"
+        "print(out.to_json(orient='records'))\n"
+    )
+    done = subprocess.run([sys.executable, "-c", script], cwd=tmp_path, capture_output=True, text=True, timeout=120)
+    assert done.returncode == 0, done.stderr
+    expected = {
+        "page_links": '[{"src":"https:\\/\\/a.example\\/","pos":0,"dst":"https:\\/\\/a.example\\/x"},'
+        '{"src":"https:\\/\\/a.example\\/","pos":1,"dst":"https:\\/\\/b.example\\/"}]',
+        "sitemap_urls": '[{"doc_id":7,"pos":0,"url":"https:\\/\\/a.example\\/p"}]',
+    }
+    assert done.stdout.strip() in expected.values()
