@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from ..functions.columns import escape_key, utc_date
 from ..functions.cookies import lifetime_label
 from ..schemas import COOKIE_COLUMNS
-from .ordering import global_positions
+from .ordering import order_report
 
 SITE = "cookie_siteURL"
 
@@ -176,10 +176,7 @@ def ordered_cookie_report(latest: DataFrame) -> DataFrame:
     value. Positions come from a range-partitioned sort, not a single-task
     window.
     """
-    rows = latest.select(*REPORT_COLUMNS)
-    order = [F.col(c).asc_nulls_first() for c in REPORT_COLUMNS]
-    numbered = global_positions(rows, order, "position")
-    return numbered.select("position", *REPORT_COLUMNS)
+    return order_report(latest.select(*REPORT_COLUMNS), "cookies")
 
 
 def escape_names(cookies: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..sources.tables import new_work_dir
 
@@ -73,3 +74,31 @@ def positions_within(df: DataFrame, group: list, part: str, order: list, name: s
         .withColumn(name, (F.col("_offset") + F.col("_local") + F.lit(base)).cast("int"))
         .drop("_local", "_offset")
     )
+
+
+# Display order of each report page: its sort columns, ascending.
+REPORT_ORDERS = {
+    "cookies": ["cookie_siteURL", "cookie_date"],
+    "errors": ["site_url"],
+    "categories": ["cookie_siteURL"],
+    "cmp": ["output_cookie_name"],
+}
+
+
+def order_report(df: DataFrame, report: str, name: str = "position") -> DataFrame:
+    """Rows of a report with ``name``, their 1-based position in the report's display order.
+
+    The report's sort columns come first; every other column, in column
+    order, breaks ties, so only rows equal in all columns share a rank and
+    they take adjacent positions. Nulls sort first.
+    """
+    if report not in REPORT_ORDERS:
+        raise ValueError(f"unknown report: {report}")
+    keys = REPORT_ORDERS[report]
+    missing = [c for c in keys if c not in df.columns]
+    if missing:
+        raise ValueError(f"report {report} needs columns {missing}")
+    orderable = [f.name for f in df.schema.fields if not isinstance(f.dataType, (T.MapType, T.VariantType))]
+    rest = [c for c in orderable if c not in keys]
+    order = [F.col(c).asc_nulls_first() for c in keys + rest]
+    return global_positions(df, order, name).select(name, *df.columns)

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import errors as ops
+from ..operators.ordering import REPORT_ORDERS, order_report
 from ..sources.tables import load
+from . import ordered_report_sql
 
 
 def run_clean_errors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,6 +25,11 @@ def run_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.latest_errors(ops.error_labels(ops.clean_errors(load(spark, data_dir, "scan_errors"))))
 
 
+def run_ordered_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The errors page in its displayed order: by site, with its position."""
+    return order_report(run_error_report(spark, data_dir), "errors")
+
+
 def run_scan_error_sites_without_cookies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sites whose latest error is newer than their latest logged cookie."""
     return ops.stale_error_sites(load(spark, data_dir, "scan_errors"), load(spark, data_dir, "cookie_log"))
@@ -67,3 +74,5 @@ c AS (SELECT lower(regexp_extract(cookie_siteURL, '://([^/?#:]*)', 1)) AS host,
 SELECT e.site, e.last_error, c.last_cookie FROM e LEFT JOIN c ON e.site = c.host
 WHERE c.last_cookie IS NULL OR e.last_error > c.last_cookie
 """
+
+ORDERED_ERROR_REPORT_SQL = ordered_report_sql(ERROR_REPORT_SQL, ["site_url", "error_clean", "error_date"], REPORT_ORDERS["errors"])

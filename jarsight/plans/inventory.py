@@ -14,9 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import inventory as ops
+from ..operators.ordering import REPORT_ORDERS, order_report
 from ..sources import cmp
 from ..sources.sinks import replace_table, stored_schema, upsert_by_key
 from ..sources.tables import load, new_work_dir
+from . import ordered_report_sql
 
 
 def batch_time(exports: DataFrame) -> dt.datetime:
@@ -93,6 +95,11 @@ def run_flatten_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return flat_inventory(load(spark, data_dir, "cmp_exports"))
 
 
+def run_ordered_cmp_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flat inventory rows in the export's displayed order: by cookie name, with their position."""
+    return order_report(flat_inventory(load(spark, data_dir, "cmp_exports")), "cmp")
+
+
 def run_flatten_report_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """Older flattening: one row per item from its first detail."""
     return ops.flatten_report_first(joined_items(load(spark, data_dir, "cmp_exports")))
@@ -277,3 +284,5 @@ SELECT CASE WHEN starts_with(output_cookie_name, '__') THEN '*' || output_cookie
 FROM ff WHERE output_cookie_name IS NOT NULL GROUP BY output_cookie_name
 """
 )
+
+ORDERED_CMP_REPORT_SQL = ordered_report_sql(FLATTEN_REPORT_SQL, ops.FLAT_COLUMNS, REPORT_ORDERS["cmp"])

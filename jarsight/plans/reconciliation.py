@@ -16,12 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import inventory as inv
+from ..operators.ordering import REPORT_ORDERS, order_report
 from ..operators import reconcile as rec
 from ..operators import registry as reg
 from ..sources.registry import read_registry
 from ..sources.sinks import replace_table, stored_schema, upsert_by_key
 from ..sources.tables import load, new_work_dir
 from . import inventory as inventory_plan
+from . import ordered_report_sql
 
 
 def clean_registry(sheet: DataFrame, as_of: dt.datetime) -> DataFrame:
@@ -153,6 +155,11 @@ def run_category_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return rec.category_report(_suggestions(spark, data_dir))
 
 
+def run_ordered_category_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The category page in its displayed order: by its first column, the site, with its position."""
+    return order_report(run_category_report(spark, data_dir), "categories")
+
+
 _READ = """
 rr AS (SELECT ordinal, cookie_name, category_name, category_id FROM category_sheet
        WHERE NOT (cookie_name IS NULL AND category_name IS NULL AND category_id IS NULL))
@@ -276,3 +283,15 @@ SUGGEST_CATEGORIES_SQL = "WITH " + _SUGGEST + "SELECT * FROM sugg"
 CATEGORY_REPORT_SQL = (
     "WITH " + _SUGGEST + "SELECT *, coalesce(cookie_category = 'Unknown', false) AS is_unknown FROM sugg"
 )
+
+CATEGORY_REPORT_COLUMNS = [
+    "cookie_siteURL",
+    "cookie_name",
+    "cookie_category",
+    "cookie_description",
+    "suggested_category",
+    "suggested_description",
+    "is_unknown",
+]
+
+ORDERED_CATEGORY_REPORT_SQL = ordered_report_sql(CATEGORY_REPORT_SQL, CATEGORY_REPORT_COLUMNS, REPORT_ORDERS["categories"])

@@ -129,3 +129,28 @@ def test_summary_ignores_exact_copies(spark, mid_dir):
     twice = ops.scan_summary(base.unionByName(base).repartition(3))
     assert sorted(once.collect()) == sorted(twice.collect())
     assert once.where(F.col("cookie_siteURL").isNull()).count() == 0
+
+
+def test_order_report_numbers_by_keys_then_other_columns(spark):
+    from jarsight.operators.ordering import order_report
+
+    rows = [
+        ("b.example", "timeout", dt.date(2026, 1, 2)),
+        (None, "dns", dt.date(2026, 1, 1)),
+        ("a.example", "refused", dt.date(2026, 1, 3)),
+        ("a.example", "dns", None),
+        ("a.example", "dns", None),
+    ]
+    df = spark.createDataFrame(rows, "site_url string, error_clean string, error_date date").repartition(3)
+    out = [tuple(r) for r in order_report(df, "errors").orderBy("position").collect()]
+    assert out == [
+        (1, None, "dns", dt.date(2026, 1, 1)),
+        (2, "a.example", "dns", None),
+        (3, "a.example", "dns", None),
+        (4, "a.example", "refused", dt.date(2026, 1, 3)),
+        (5, "b.example", "timeout", dt.date(2026, 1, 2)),
+    ]
+    with pytest.raises(ValueError):
+        order_report(df, "no-such-report")
+    with pytest.raises(ValueError):
+        order_report(df.drop("site_url"), "errors")

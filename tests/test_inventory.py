@@ -15,6 +15,7 @@ CASES = [
     ("reports_for_websites", plan.run_reports_for_websites, plan.REPORTS_FOR_WEBSITES_SQL),
     ("dedupe_report_items", plan.run_dedupe_report_items, plan.DEDUPE_REPORT_ITEMS_SQL),
     ("flatten_report", plan.run_flatten_report, plan.FLATTEN_REPORT_SQL),
+    ("ordered_cmp_report", plan.run_ordered_cmp_report, plan.ORDERED_CMP_REPORT_SQL),
     ("flatten_report_first", plan.run_flatten_report_first, plan.FLATTEN_REPORT_FIRST_SQL),
     ("cookies_by_name", plan.run_cookies_by_name, plan.COOKIES_BY_NAME_SQL),
     ("cookies_by_name_legacy", plan.run_cookies_by_name_legacy, plan.COOKIES_BY_NAME_LEGACY_SQL),

@@ -13,6 +13,7 @@ CASES = [
     ("clean_errors", error_reports.run_clean_errors, error_reports.CLEAN_ERRORS_SQL),
     ("error_labels", error_reports.run_error_labels, error_reports.ERROR_LABELS_SQL),
     ("error_report", error_reports.run_error_report, error_reports.ERROR_REPORT_SQL),
+    ("ordered_error_report", error_reports.run_ordered_error_report, error_reports.ORDERED_ERROR_REPORT_SQL),
     (
         "scan_error_sites_without_cookies",
         error_reports.run_scan_error_sites_without_cookies,

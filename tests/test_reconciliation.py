@@ -23,6 +23,7 @@ CASES = [
     ("reconcile_categories", plan.run_reconcile_categories, plan.RECONCILE_CATEGORIES_SQL),
     ("suggest_categories", plan.run_suggest_categories, plan.SUGGEST_CATEGORIES_SQL),
     ("category_report", plan.run_category_report, plan.CATEGORY_REPORT_SQL),
+    ("ordered_category_report", plan.run_ordered_category_report, plan.ORDERED_CATEGORY_REPORT_SQL),
 ]
 
 
