@@ -87,11 +87,19 @@ def write_scan_files(stamped: DataFrame, root: str) -> None:
     Dynamic partition overwrite replaces exactly the (day, scan) folders
     present in ``stamped``, so a rerun over the same input leaves the table
     unchanged and other scans are untouched.
+
+    Each scan's rows meet in one task, which writes one file per folder. The
+    number of writing tasks is the session's shuffle partition count, given
+    explicitly: the output is one small file per scan however little data
+    there is, so merging the shuffle into a few tasks would only serialise
+    the file writes.
     """
     rows = stamped.withColumn("cookie_day", F.date_format(utc_date("cookie_date"), "yyyy-MM-dd"))
+    setting = stamped.sparkSession.conf.get("spark.sql.shuffle.partitions")
+    keys = [F.col("cookie_day"), F.col("scan_id")]
+    spread = rows.repartition(int(setting), *keys) if str(setting).isdigit() else rows.repartition(*keys)
     (
-        rows.repartition("cookie_day", "scan_id")
-        .write.mode("overwrite")
+        spread.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("cookie_day", "scan_id")
         .parquet(root)
