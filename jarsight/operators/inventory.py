@@ -223,6 +223,22 @@ def host_entries(by_name: DataFrame) -> DataFrame:
     )
 
 
+def flat_host_entries(flat: DataFrame) -> DataFrame:
+    """The host entries of ``cookies_by_name`` computed from the flat rows, without the lists.
+
+    Gives the same rows as ``host_entries(cookies_by_name(flat, ...))``: one
+    per flat row with a name, ``host_pos`` its index in the name's list
+    ordered by website, item and detail position. The index is a row number
+    inside each (name, website) piece plus the running count of the name's
+    earlier websites, so a cookie name found on every website never gathers
+    its rows into one array or one task's memory.
+    """
+    named = flat.where(F.col("output_cookie_name").isNotNull())
+    order = [F.col("item_pos").asc_nulls_first(), F.col("detail_pos").asc_nulls_first()]
+    numbered = positions_within(named, ["output_cookie_name"], "website_pos", order, "host_pos", base=0)
+    return numbered.select(F.col("host_pos").cast("int").alias("host_pos"), *HOST_FIELDS)
+
+
 DOMAIN_COOKIE_FIELDS = [
     ("cookie_name", "output_cookie_name"),
     ("cookie_category", "output_default_category"),

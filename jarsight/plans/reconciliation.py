@@ -59,7 +59,7 @@ def reconcile_categories(
     spark = exports.sparkSession
     paths = inventory_plan.refresh_cmp_inventory(exports, as_of, f"{out_dir}/inventory")
     registry = refresh_registry(sheet, as_of, f"{out_dir}/registry")
-    entries = inv.host_entries(spark.read.parquet(paths["by_name"]))
+    entries = inv.flat_host_entries(spark.read.parquet(paths["cmp_flat"]))
     updates = rec.category_updates(rec.category_mismatches(entries, registry))
     paths["updates"] = f"{out_dir}/category_updates"
     updates.write.mode("errorifexists").parquet(paths["updates"])
@@ -79,9 +79,8 @@ def _as_of(spark: SparkSession, data_dir: str) -> dt.datetime:
 def _entries(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     exports = load(spark, data_dir, "cmp_exports")
     as_of = inventory_plan.batch_time(exports)
-    by_name = inv.cookies_by_name(inventory_plan.flat_inventory(exports), as_of)
     registry = clean_registry(load(spark, data_dir, "category_sheet"), as_of)
-    return inv.host_entries(by_name), registry
+    return inv.flat_host_entries(inventory_plan.flat_inventory(exports)), registry
 
 
 def run_read_registry(spark: SparkSession, data_dir: str) -> DataFrame:

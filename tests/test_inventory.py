@@ -110,3 +110,19 @@ def test_websites_skip_blank_domains_and_bad_bodies(spark):
     got = cmp.read_cmp_websites(exports).collect()
     assert [(r["item_pos"], r["domainName"], r["lastScannedTotalCookies"]) for r in got] == [(1, "a.example", 15)]
     assert got[0]["lastScannedDate"] == dt.datetime(2026, 3, 1, 5, 14, 7, 203000)
+
+
+def test_flat_host_entries_equal_the_exploded_lists(spark, mid_dir, odd_dir):
+    """The reconciliation's host entries, numbered without lists, equal the by-name lists exploded."""
+    import datetime as dt
+
+    from jarsight.operators import inventory as inv
+    from .oracle import as_bag, spark_rows
+
+    for d in (mid_dir, odd_dir):
+        flat = plan.flat_inventory(spark.read.parquet(f"{d}/cmp_exports.parquet"))
+        nested = inv.host_entries(inv.cookies_by_name(flat, dt.datetime(2026, 3, 31)))
+        flat_entries = inv.flat_host_entries(flat.repartition(5))
+        assert flat_entries.columns == nested.columns
+        want = as_bag(spark_rows(nested))
+        assert as_bag(spark_rows(flat_entries)) == want and sum(want.values()) > 0
