@@ -27,19 +27,17 @@ SITE = "cookie_siteURL"
 DETAIL_COLUMNS = ["Name", "Vendor", "Site_URL", "Phase", "Value", "Domain", "Expiration_time", "Date"]
 
 
-def distinct_cookies(cookies: DataFrame) -> DataFrame:
-    """The cookie rows made distinct over all eleven columns."""
-    return cookies.select(*COOKIE_COLUMNS).distinct()
-
-
-def latest_cookies(cookies: DataFrame) -> DataFrame:
-    """Distinct rows of each site's latest UTC day, with ``scan_number`` and ``last_scan``.
-
-    A null site is one group of its own. ``scan_number`` is the dense rank of
-    the day counted from the latest, hence always 1; ``last_scan`` is the
-    site's greatest ``cookie_date`` over all its rows.
+def _latest_day_rows(cookies: DataFrame) -> DataFrame:
+    """Rows of each site's latest UTC day with ``_day`` and the site's ``last_scan``; repeats kept.
+
+    The per-site latest day and last time come from one aggregation, which
+    combines map-side, and filter the rows through an equi-join on (site,
+    day). When the per-site table is small, adaptive execution broadcasts it
+    and the filter happens before any shuffle of the rows; otherwise the
+    rows are hashed on (site, day), which spreads even a very large site
+    over its days.
     """
-    rows = distinct_cookies(cookies).withColumn("_day", utc_date("cookie_date"))
+    rows = cookies.select(*COOKIE_COLUMNS).withColumn("_day", utc_date("cookie_date"))
     per_site = rows.groupBy(F.col(SITE).alias("_site")).agg(
         F.max("_day").alias("_latest_day"), F.max("cookie_date").alias("last_scan")
     )
@@ -47,7 +45,19 @@ def latest_cookies(cookies: DataFrame) -> DataFrame:
         per_site,
         F.col(SITE).eqNullSafe(F.col("_site")) & (F.col("_day") == F.col("_latest_day")),
     )
-    return joined.select(
+    return joined.select(*COOKIE_COLUMNS, "_day", "last_scan")
+
+
+def latest_cookies(cookies: DataFrame) -> DataFrame:
+    """Distinct rows of each site's latest UTC day, with ``scan_number`` and ``last_scan``.
+
+    A null site is one group of its own. ``scan_number`` is the dense rank of
+    the day counted from the latest, hence always 1; ``last_scan`` is the
+    site's greatest ``cookie_date`` over all its rows. Only the latest day's
+    rows reach the distinct, not the whole table.
+    """
+    rows = _latest_day_rows(cookies).distinct()
+    return rows.select(
         *COOKIE_COLUMNS,
         F.lit(1).cast("bigint").alias("scan_number"),
         "last_scan",
@@ -59,21 +69,15 @@ def scan_summary(cookies: DataFrame) -> DataFrame:
 
     ``total_cookies`` counts the distinct rows with a non-null name, so a
     cookie seen in three phases counts three times. Rows with a null site
-    are left out. Computed as two aggregations: per (site, day), then the
-    latest day per site, both combined map-side, so a hot site never lands
-    in one task.
+    are left out. The latest day is found first, so only that day's rows are
+    made distinct and counted; the site's last time always lies on its
+    latest day.
     """
-    rows = distinct_cookies(cookies.where(F.col(SITE).isNotNull()))
-    per_day = rows.groupBy(SITE, utc_date("cookie_date").alias("_day")).agg(
-        F.count("cookie_name").alias("total_cookies"),
+    rows = _latest_day_rows(cookies.where(F.col(SITE).isNotNull())).distinct()
+    return rows.groupBy(SITE).agg(
+        F.count("cookie_name").cast("bigint").alias("total_cookies"),
         F.max("cookie_date").alias("last_scan"),
     )
-    latest = per_day.groupBy(SITE).agg(F.max_by(F.struct("total_cookies", "last_scan"), "_day").alias("_s"))
-    return latest.select(
-        SITE,
-        F.col("_s.total_cookies").cast("bigint").alias("total_cookies"),
-        F.col("_s.last_scan").alias("last_scan"),
-    )
 
 
 def cookie_lifetime(cookies: DataFrame) -> DataFrame:
