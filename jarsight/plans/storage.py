@@ -27,7 +27,7 @@ def load_cookie_snapshots(snaps: DataFrame, root: str) -> DataFrame:
     Rerunning over the same snapshots leaves the table unchanged; rewriting
     a scan replaces only that scan's rows.
     """
-    sinks.write_scan_files(snapshots.stamp_snapshots(snaps), root)
+    sinks.write_scan_files(snapshots.stamp_snapshot_copies(snaps), root, copy_key=["seq", "jar_pos"])
     return sinks.read_scan_files(snaps.sparkSession, root, STAMPED_SCHEMA)
 
 
@@ -39,7 +39,8 @@ def run_load_cookie_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_write_scan_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write snapshot cookies per scan and list the written locations with their row counts."""
     root = new_work_dir(spark, "scan-files")
-    sinks.write_scan_files(snapshots.stamp_snapshots(load(spark, data_dir, "jar_snapshots")), root)
+    snaps = load(spark, data_dir, "jar_snapshots")
+    sinks.write_scan_files(snapshots.stamp_snapshot_copies(snaps), root, copy_key=["seq", "jar_pos"])
     stored = spark.read.parquet(root)
     return stored.groupBy(F.col("cookie_day").cast("string").alias("cookie_day"), "scan_id").agg(
         F.count(F.lit(1)).alias("n_rows")

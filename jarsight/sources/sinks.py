@@ -81,9 +81,15 @@ def upsert_by_key(current: DataFrame, updates: DataFrame, key: list[str] | str)
     return updates.unionByName(kept.select(*updates.columns))
 
 
-def write_scan_files(stamped: DataFrame, root: str) -> None:
+def write_scan_files(stamped: DataFrame, root: str, copy_key: list[str] | None = None) -> None:
     """Write cookie rows partitioned by UTC day and scan; rewriting a scan replaces only it.
 
+    ``copy_key`` names columns that, with the scan, identify a row whose
+    copies are equal (such as a snapshot's ``seq`` and the cookie's place in
+    its jar): one row per key is written and those columns are dropped.
+    Copies are removed after the rows are gathered by (day, scan), which
+    needs no further shuffle.
+
     Dynamic partition overwrite replaces exactly the (day, scan) folders
     present in ``stamped``, so a rerun over the same input leaves the table
     unchanged and other scans are untouched.
@@ -98,6 +104,8 @@ def write_scan_files(stamped: DataFrame, root: str) -> None:
     setting = stamped.sparkSession.conf.get("spark.sql.shuffle.partitions")
     keys = [F.col("cookie_day"), F.col("scan_id")]
     spread = rows.repartition(int(setting), *keys) if str(setting).isdigit() else rows.repartition(*keys)
+    if copy_key:
+        spread = spread.dropDuplicates(["cookie_day", "scan_id", *copy_key]).drop(*copy_key)
     (
         spread.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

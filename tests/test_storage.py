@@ -112,3 +112,31 @@ def test_delimited_exports_round_trip(spark, mid_dir):
     written = {k: df.count() for k, df in storage.delimited_exports(spark, mid_dir).items()}
     assert counts == written
     assert all(n > 0 for n in counts.values())
+
+
+def test_snapshot_copies_are_written_once_and_jar_repeats_kept(spark, scratch):
+    from jarsight.operators import snapshots
+
+    jar_type = (
+        "array<struct<name:string,value:string,domain:string,path:string,expires:double,"
+        "httpOnly:boolean,secure:boolean,sameSite:string>>"
+    )
+    schema = f"scan_id bigint, seq bigint, ts timestamp, start_url string, page_url string, phase string, jar {jar_type}"
+    c1 = ("_ga", "1", ".a.example", "/", 1.0e9, False, True, None)
+    c2 = ("sid", "x", "a.example", "/", -1.0, True, True, "Lax")
+    t = dt.datetime(2026, 1, 5, 10)
+    rows = [
+        (1, 1, t, "https://a.example", "https://a.example/", "pageload", [c1, c1, c2]),  # a cookie repeated in one jar
+        (1, 1, t, "https://a.example", "https://a.example/", "pageload", [c1, c1, c2]),  # an exact copy of the snapshot
+        (1, 2, t, "https://a.example", "https://a.example/", None, [c2]),
+        (2, 1, dt.datetime(2026, 1, 6, 0, 5), "https://b.example", "https://b.example/", "consent", []),
+        (3, 1, t, "https://c.example", "https://c.example/", "mouse", None),
+    ]
+    snaps = spark.createDataFrame(rows, schema).repartition(3)
+    root = os.path.join(scratch, "copies")
+    stored = storage.load_cookie_snapshots(snaps, root)
+    want = as_bag(spark_rows(snapshots.stamp_snapshots(snaps)))
+    assert as_bag(spark_rows(stored)) == want
+    assert sum(want.values()) == 4
+    again = storage.load_cookie_snapshots(snaps, root)
+    assert as_bag(spark_rows(again)) == want
