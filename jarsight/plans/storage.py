@@ -10,13 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..operators import attribution, errors, pages, registry, snapshots, traffic
+from ..operators import attribution, errors, pages, snapshots, traffic
 from ..schemas import COOKIE_SCHEMA, ERRORS_SCHEMA
 from ..sources import logs, sinks, sitemaps
-from ..sources.registry import read_registry
 from ..sources.tables import load, new_work_dir, read_stored_table, table_path
 from . import inventory as inventory_plan
-from .reconciliation import clean_registry
 
 STAMPED_SCHEMA = T.StructType([T.StructField("scan_id", T.LongType())] + COOKIE_SCHEMA.fields)
 
@@ -63,23 +61,6 @@ def run_append_error_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return append_errors(cleaned, new_work_dir(spark, "errors"))
 
 
-def run_replace_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Full refresh of the registry table: names the valid registry lacks disappear.
-
-    The table first holds every deduplicated sheet name (ids missing
-    included), then is replaced by the validated registry.
-    """
-    sheet = load(spark, data_dir, "category_sheet")
-    as_of = inventory_plan.batch_time(load(spark, data_dir, "cmp_exports"))
-    path = new_work_dir(spark, "registry")
-    first = registry.dedupe_registry(read_registry(sheet)).select(
-        F.col("cookie_name").alias("key"), "cookie_name", "category_name", "category_id", F.lit(as_of).cast("timestamp").alias("last_updated")
-    )
-    sinks.replace_table(first, path)
-    sinks.replace_table(clean_registry(sheet, as_of), path)
-    return spark.read.parquet(path)
-
-
 def run_read_stored_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full scan of the stored export table."""
     return read_stored_table(spark, table_path(data_dir, "cmp_exports"))

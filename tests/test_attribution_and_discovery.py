@@ -1,4 +1,3 @@
-import datetime as dt
 from collections import deque
 
 import pytest

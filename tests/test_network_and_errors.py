@@ -2,7 +2,6 @@ import datetime as dt
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from jarsight.operators import errors, pages, snapshots, traffic
 from jarsight.plans import consent, error_reports, network

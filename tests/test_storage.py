@@ -6,7 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from jarsight.plans import reconciliation, storage
+from jarsight.plans import storage
 from jarsight.schemas import COOKIE_COLUMNS, COOKIE_SCHEMA, ERRORS_SCHEMA
 from jarsight.sources import logs, sinks
 
@@ -16,7 +16,6 @@ CASES = [
     ("load_cookie_snapshots", storage.run_load_cookie_snapshots, storage.LOAD_COOKIE_SNAPSHOTS_SQL),
     ("write_scan_files", storage.run_write_scan_files, storage.WRITE_SCAN_FILES_SQL),
     ("append_error_table", storage.run_append_error_table, storage.APPEND_ERROR_TABLE_SQL),
-    ("replace_table", storage.run_replace_table, reconciliation.REFRESH_REGISTRY_SQL),
     ("read_stored_table", storage.run_read_stored_table, storage.READ_STORED_TABLE_SQL),
     ("write_cookie_log_files", storage.run_write_cookie_log_files, storage.WRITE_COOKIE_LOG_FILES_SQL),
 ]
