@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import epoch_millis
 from ..functions.patterns import CMP_PATTERNS, TAG_PATTERNS
+from .snapshots import consent_times
 
 
 def _pattern_array(patterns):
@@ -62,6 +63,23 @@ def tag_vendors_per_site(requests: DataFrame, patterns=TAG_PATTERNS) -> DataFram
     )
 
 
+def tags_before_consent(requests: DataFrame, snapshots: DataFrame, patterns=TAG_PATTERNS) -> DataFrame:
+    """Every tag hit with ``before_consent``: whether it fired before its scan's consent.
+
+    A scan's consent moment is its first after-consent snapshot. A hit
+    strictly earlier than that moment, or in a scan that never reached
+    consent, fired without consent. The per-scan consent table has one row
+    per scan; the join is on ``scan_id``, so no site-sized group forms.
+    """
+    hits = pattern_hits(requests, patterns)
+    consent = consent_times(snapshots).withColumnRenamed("scan_id", "_scan")
+    joined = hits.join(consent, hits["scan_id"] == consent["_scan"], "left")
+    before = F.col("consent_at").isNull() | (F.col("ts") < F.col("consent_at"))
+    return joined.select(
+        "scan_id", "seq", "call_time", "site", "url", "vendor", "pattern", "consent_at", before.alias("before_consent")
+    )
+
+
 def request_log(requests: DataFrame, scans: DataFrame) -> DataFrame:
     """The hit log: every request, plus ``Error: <name>`` for each failed navigation."""
     hits = requests.select(epoch_millis("ts").alias("call_time"), "site", F.col("url").alias("hit"))

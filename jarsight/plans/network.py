@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.patterns import CMP_PATTERNS, TAG_PATTERNS
+from ..functions.patterns import AFTER_CONSENT_PHASES, AFTER_CONSENT_PREFIX, CMP_PATTERNS, NO_GATE_LABEL, TAG_PATTERNS
 from ..operators import pages, snapshots, traffic
 from ..sources.tables import load
 
@@ -20,6 +20,11 @@ def run_cmp_library_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.cmp_library_hits(load(spark, data_dir, "net_traffic"))
 
 
+def run_tag_hits_before_consent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every tag hit, marked when it fired before its scan's consent snapshot."""
+    return traffic.tags_before_consent(load(spark, data_dir, "net_traffic"), load(spark, data_dir, "jar_snapshots"))
+
+
 def run_tag_vendors_per_site(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per site and vendor: scans, hits, first and last time seen."""
     return traffic.tag_vendors_per_site(load(spark, data_dir, "net_traffic"))
@@ -266,3 +271,20 @@ SELECT agg.site, n_scans, n_failed, avg_first_jar, coalesce(sv.nv, 0) AS n_tag_v
 FROM agg LEFT JOIN sv ON agg.site = sv.site
 """
 )
+
+_AFTER_CONSENT = (
+    "phase IN ({phases}) OR starts_with(phase, '{prefix}') OR phase = '{no_gate}'".format(
+        phases=", ".join(f"'{v}'" for v in AFTER_CONSENT_PHASES), prefix=AFTER_CONSENT_PREFIX, no_gate=NO_GATE_LABEL
+    )
+)
+
+TAG_HITS_BEFORE_CONSENT_SQL = (
+    "WITH "
+    + _HITS.format(values=_values(TAG_PATTERNS))
+    + f""",
+c AS (SELECT scan_id, min(ts) AS consent_at FROM jar_snapshots WHERE {_AFTER_CONSENT} GROUP BY scan_id)
+SELECT h.scan_id, h.seq, h.call_time, h.site, h.url, h.vendor, h.pattern, c.consent_at,
+       (c.consent_at IS NULL OR h.ts < c.consent_at) AS before_consent
+FROM hits h LEFT JOIN c ON h.scan_id = c.scan_id
+"""
+)

@@ -25,6 +25,7 @@ CASES = [
     ("tag_hits", network.run_tag_hits, network.TAG_HITS_SQL),
     ("cmp_library_hits", network.run_cmp_library_hits, network.CMP_LIBRARY_HITS_SQL),
     ("tag_vendors_per_site", network.run_tag_vendors_per_site, network.TAG_VENDORS_PER_SITE_SQL),
+    ("tag_hits_before_consent", network.run_tag_hits_before_consent, network.TAG_HITS_BEFORE_CONSENT_SQL),
     ("request_log", network.run_request_log, network.REQUEST_LOG_SQL),
     ("redirect_hops", network.run_redirect_hops, network.REDIRECT_HOPS_SQL),
     ("set_cookie_responses", network.run_set_cookie_responses, network.SET_COOKIE_RESPONSES_SQL),
@@ -186,3 +187,45 @@ def test_consent_delta_and_first_jar(spark):
     assert delta == {"a": "without_consent", "b": "after_consent"}
     assert snapshots.first_jar_count(snaps).collect()[0]["n_cookies"] == 0
     assert snapshots.stamp_snapshots(snaps).count() == 4
+
+
+def test_tags_before_consent_hand_case(spark):
+    t = [dt.datetime(2026, 3, 1, 12, 0, s) for s in range(20)]
+    jar = "array<struct<name:string,value:string,domain:string,path:string,expires:double,httpOnly:boolean,secure:boolean,sameSite:string>>"
+    snaps = spark.createDataFrame(
+        [
+            (1, 1, t[1], "pageload", []),
+            (1, 2, t[10], "consent", []),
+            (1, 2, t[10], "consent", []),  # an exact copy of the snapshot
+            (1, 3, t[15], "after", []),
+            (2, 1, t[1], "pageload", []),
+            (3, 1, t[2], "mouse", []),
+            (3, 2, t[8], "agegate_year_only", []),
+            (4, 1, t[3], None, []),
+        ],
+        f"scan_id long, seq long, ts timestamp, phase string, jar {jar}",
+    )
+    gtm = "https://www.googletagmanager.com/gtm.js?id=GTM-1"
+    requests = spark.createDataFrame(
+        [
+            (1, 1, t[5], "a.example", gtm),
+            (1, 2, t[10], "a.example", gtm),
+            (1, 3, t[16], "a.example", "https://x.doubleclick.net/p"),
+            (1, 4, t[6], "a.example", "https://a.example/app.js"),
+            (2, 1, t[19], "b.example", gtm),
+            (3, 1, t[7], "c.example", gtm),
+            (3, 2, t[9], "c.example", gtm),
+            (4, 1, t[4], "d.example", gtm),
+        ],
+        "scan_id long, seq long, ts timestamp, site string, url string",
+    )
+    got = {(r["scan_id"], r["seq"]): (r["before_consent"], r["consent_at"]) for r in traffic.tags_before_consent(requests, snaps).collect()}
+    assert got == {
+        (1, 1): (True, t[10]),
+        (1, 2): (False, t[10]),
+        (1, 3): (False, t[10]),
+        (2, 1): (True, None),
+        (3, 1): (True, t[8]),
+        (3, 2): (False, t[8]),
+        (4, 1): (True, None),
+    }
