@@ -8,6 +8,7 @@ errors at its latest error time.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,13 +42,15 @@ def error_labels(errors: DataFrame) -> DataFrame:
 def latest_errors(labelled: DataFrame) -> DataFrame:
     """Distinct errors of each site at its latest error timestamp.
 
-    The latest time per site comes from an aggregation; the rows are reduced
-    to distinct (site, time, label) before the join, so repeats and a hot
-    site shrink map-side.
+    The latest time per site comes from an aggregation, materialised first
+    so the planner joins by its measured size (one row per site): when small
+    it is broadcast and filters the rows before any shuffle, so only the
+    latest errors are made distinct.
     """
-    distinct = labelled.select("site_url", "date", "error_clean").distinct()
     latest = labelled.groupBy(F.col("site_url").alias("_site")).agg(F.max("date").alias("_last"))
-    kept = distinct.join(latest, (F.col("site_url") == F.col("_site")) & (F.col("date") == F.col("_last")))
+    latest = latest.persist(StorageLevel.MEMORY_AND_DISK)
+    latest.count()
+    kept = labelled.join(latest, (F.col("site_url") == F.col("_site")) & (F.col("date") == F.col("_last")))
     return kept.select("site_url", "error_clean", utc_date("date").alias("error_date")).distinct()
 
 
