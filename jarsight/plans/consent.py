@@ -20,6 +20,12 @@ def run_consent_violations_per_site(spark: SparkSession, data_dir: str) -> DataF
     return ops.consent_violations_per_site(delta, load(spark, data_dir, "scan_runs"))
 
 
+def run_consent_violations_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per site and scan day: distinct cookies set before consent and only after it."""
+    delta = ops.consent_delta(load(spark, data_dir, "jar_snapshots"))
+    return ops.consent_violations_per_day(delta, load(spark, data_dir, "scan_runs"))
+
+
 def run_first_jar_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cookies in each scan's first jar, before any interaction."""
     return ops.first_jar_count(load(spark, data_dir, "jar_snapshots"))
@@ -84,3 +90,18 @@ UNION ALL
 SELECT 'snapshot' AS source, * FROM stamped
 """
 )
+
+CONSENT_VIOLATIONS_PER_DAY_SQL = (
+    "WITH "
+    + _DELTA
+    + """,
+r AS (SELECT lower(trim(sr.site)) AS site, CAST(timezone('UTC', sr.started_at) AS DATE) AS scan_day, d.*
+      FROM delta d JOIN scan_runs sr ON d.scan_id = sr.scan_id),
+agg AS (SELECT site, scan_day, count(DISTINCT scan_id) AS n_scans,
+               count(DISTINCT {'n': name, 'd': domain, 'p': path}) FILTER (WHERE status = 'without_consent') AS w,
+               count(DISTINCT {'n': name, 'd': domain, 'p': path}) FILTER (WHERE status = 'after_consent') AS a
+        FROM r GROUP BY site, scan_day)
+SELECT site, scan_day, n_scans, w AS without_consent, a AS after_consent, CAST(w AS DOUBLE) / (w + a) AS share_without
+FROM agg
+"""
+)

@@ -20,6 +20,7 @@ CASES = [
     ),
     ("consent_delta", consent.run_consent_delta, consent.CONSENT_DELTA_SQL),
     ("consent_violations_per_site", consent.run_consent_violations_per_site, consent.CONSENT_VIOLATIONS_PER_SITE_SQL),
+    ("consent_violations_per_day", consent.run_consent_violations_per_day, consent.CONSENT_VIOLATIONS_PER_DAY_SQL),
     ("first_jar_count", consent.run_first_jar_count, consent.FIRST_JAR_COUNT_SQL),
     ("union_cookie_logs", consent.run_union_cookie_logs, consent.UNION_COOKIE_LOGS_SQL),
     ("tag_hits", network.run_tag_hits, network.TAG_HITS_SQL),
@@ -229,3 +230,29 @@ def test_tags_before_consent_hand_case(spark):
         (3, 2): (False, t[8]),
         (4, 1): (True, None),
     }
+
+
+def test_consent_violations_split_by_scan_day(spark):
+    jar = "array<struct<name:string,value:string,domain:string,path:string,expires:double,httpOnly:boolean,secure:boolean,sameSite:string>>"
+    def ck(name):
+        return (name, "v", ".a.example", "/", -1.0, False, True, None)
+
+    d1, d2 = dt.datetime(2026, 2, 1, 23, 0), dt.datetime(2026, 2, 2, 1, 0)
+    snaps = spark.createDataFrame(
+        [
+            (1, 1, d1, "pageload", [ck("_ga")]),
+            (1, 2, d1, "consent", [ck("_ga"), ck("_fbp")]),
+            (2, 1, d2, "pageload", []),
+            (2, 2, d2, "consent", [ck("_ga")]),
+        ],
+        f"scan_id long, seq long, ts timestamp, phase string, jar {jar}",
+    )
+    scans = spark.createDataFrame(
+        [(1, " A.example ", d1), (2, "a.example", d2)], "scan_id long, site string, started_at timestamp"
+    )
+    delta = snapshots.consent_delta(snaps)
+    got = {(r["site"], r["scan_day"]): (r["n_scans"], r["without_consent"], r["after_consent"])
+           for r in snapshots.consent_violations_per_day(delta, scans).collect()}
+    assert got == {("a.example", dt.date(2026, 2, 1)): (1, 1, 1), ("a.example", dt.date(2026, 2, 2)): (1, 0, 1)}
+    (site,) = snapshots.consent_violations_per_site(delta, scans).collect()
+    assert (site["n_scans"], site["without_consent"], site["after_consent"]) == (2, 1, 2)
