@@ -132,6 +132,34 @@ def landing_pages(scans: DataFrame, responses: DataFrame) -> DataFrame:
     )
 
 
+HOP_TYPE = "array<struct<seq:bigint,url:string,status:int,location:string>>"
+
+
+def redirect_chains(scans: DataFrame, responses: DataFrame) -> DataFrame:
+    """Each scan's chain of navigation redirects, from its start URL towards where it landed.
+
+    A hop is a navigation response with status 300-399 and a non-empty raw
+    ``location``; hops are ordered by ``seq``. Every scan keeps its row: no
+    redirect gives an empty chain, and a failed scan has a null landing URL.
+    Hops are gathered per scan, a group bounded by one page load.
+    """
+    loc = _header("location")
+    hops = (
+        responses.where(F.col("is_navigation") & F.col("status").between(300, 399) & loc.isNotNull() & (loc != ""))
+        .groupBy(F.col("scan_id").alias("_scan"))
+        .agg(F.sort_array(F.collect_list(F.struct("seq", "url", "status", loc.alias("location")))).alias("_hops"))
+    )
+    joined = scans.join(hops, scans["scan_id"] == hops["_scan"], "left")
+    chain = F.coalesce(F.col("_hops"), F.array().cast(HOP_TYPE))
+    return joined.select(
+        "scan_id",
+        "start_url",
+        F.when(F.col("error_name").isNull(), F.col("final_url")).alias("final_url"),
+        F.size(chain).cast("int").alias("n_hops"),
+        chain.alias("hops"),
+    )
+
+
 def document_headers(responses: DataFrame) -> DataFrame:
     """All headers of each scan's main document: its last navigation response with headers."""
     main = (

@@ -25,6 +25,11 @@ def run_tag_hits_before_consent(spark: SparkSession, data_dir: str) -> DataFrame
     return traffic.tags_before_consent(load(spark, data_dir, "net_traffic"), load(spark, data_dir, "jar_snapshots"))
 
 
+def run_redirect_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each scan's ordered navigation redirects from its start URL."""
+    return traffic.redirect_chains(load(spark, data_dir, "scan_runs"), load(spark, data_dir, "net_traffic"))
+
+
 def run_tag_vendors_per_site(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per site and vendor: scans, hits, first and last time seen."""
     return traffic.tag_vendors_per_site(load(spark, data_dir, "net_traffic"))
@@ -288,3 +293,14 @@ SELECT h.scan_id, h.seq, h.call_time, h.site, h.url, h.vendor, h.pattern, c.cons
 FROM hits h LEFT JOIN c ON h.scan_id = c.scan_id
 """
 )
+
+REDIRECT_CHAINS_SQL = """
+WITH h AS (SELECT scan_id, list({'seq': seq, 'url': url, 'status': status, 'location': map_extract_value(headers, 'location')}
+                              ORDER BY seq) AS hops
+           FROM net_traffic
+           WHERE is_navigation AND status BETWEEN 300 AND 399 AND map_extract_value(headers, 'location') <> ''
+           GROUP BY scan_id)
+SELECT r.scan_id, r.start_url, CASE WHEN r.error_name IS NULL THEN r.final_url END AS final_url,
+       CAST(coalesce(len(h.hops), 0) AS INTEGER) AS n_hops, coalesce(h.hops, []) AS hops
+FROM scan_runs r LEFT JOIN h ON r.scan_id = h.scan_id
+"""

@@ -29,6 +29,7 @@ CASES = [
     ("tag_hits_before_consent", network.run_tag_hits_before_consent, network.TAG_HITS_BEFORE_CONSENT_SQL),
     ("request_log", network.run_request_log, network.REQUEST_LOG_SQL),
     ("redirect_hops", network.run_redirect_hops, network.REDIRECT_HOPS_SQL),
+    ("redirect_chains", network.run_redirect_chains, network.REDIRECT_CHAINS_SQL),
     ("set_cookie_responses", network.run_set_cookie_responses, network.SET_COOKIE_RESPONSES_SQL),
     ("landing_pages", network.run_landing_pages, network.LANDING_PAGES_SQL),
     ("document_headers", network.run_document_headers, network.DOCUMENT_HEADERS_SQL),
@@ -256,3 +257,38 @@ def test_consent_violations_split_by_scan_day(spark):
     assert got == {("a.example", dt.date(2026, 2, 1)): (1, 1, 1), ("a.example", dt.date(2026, 2, 2)): (1, 0, 1)}
     (site,) = snapshots.consent_violations_per_site(delta, scans).collect()
     assert (site["n_scans"], site["without_consent"], site["after_consent"]) == (2, 1, 2)
+
+
+def test_redirect_chains_hand_case(spark):
+    t = dt.datetime(2026, 3, 2, 9)
+    scans = spark.createDataFrame(
+        [
+            (1, "http://a.example", "https://www.a.example/en/", None),
+            (2, "https://b.example", None, "net::ERR_NAME_NOT_RESOLVED"),
+            (3, "https://c.example", "https://c.example/", None),
+        ],
+        "scan_id long, start_url string, final_url string, error_name string",
+    )
+    traffic_rows = [
+        (1, 3, t, "a.example", "https://a.example/", 302, True, {"location": "https://www.a.example/"}),
+        (1, 1, t, "a.example", "http://a.example/", 301, True, {"location": "https://a.example/"}),
+        (1, 2, t, "a.example", "http://a.example/pixel", 302, False, {"location": "/p2"}),
+        (1, 4, t, "a.example", "https://www.a.example/", 302, True, {"location": ""}),
+        (1, 5, t, "a.example", "https://www.a.example/", 307, True, {"location": "/en/"}),
+        (1, 6, t, "a.example", "https://www.a.example/en/", 200, True, {}),
+        (3, 1, t, "c.example", "https://c.example/", 200, True, None),
+    ]
+    requests = spark.createDataFrame(
+        traffic_rows,
+        "scan_id long, seq long, ts timestamp, site string, url string, status int, is_navigation boolean, "
+        "headers map<string,string>",
+    )
+    got = {r["scan_id"]: r for r in traffic.redirect_chains(scans, requests).collect()}
+    assert [(h["seq"], h["status"], h["location"]) for h in got[1]["hops"]] == [
+        (1, 301, "https://a.example/"),
+        (3, 302, "https://www.a.example/"),
+        (5, 307, "/en/"),
+    ]
+    assert got[1]["n_hops"] == 3 and got[1]["final_url"] == "https://www.a.example/en/"
+    assert got[2]["n_hops"] == 0 and got[2]["hops"] == [] and got[2]["final_url"] is None
+    assert got[3]["n_hops"] == 0 and got[3]["final_url"] == "https://c.example/"
