@@ -117,6 +117,12 @@ def run_cookies_by_name_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.cookies_by_name_legacy(ops.flatten_report_first(joined_items(exports)))
 
 
+def run_cookies_by_domain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per fetched, listed domain: its inventory rows nested under the domain, as the by-domain table stores them."""
+    exports = load(spark, data_dir, "cmp_exports")
+    return by_domain_rows(exports, batch_time(exports))
+
+
 def run_refresh_cmp_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the inventory job into a fresh folder and return the by-name table written."""
     exports = load(spark, data_dir, "cmp_exports")
@@ -286,3 +292,18 @@ FROM ff WHERE output_cookie_name IS NOT NULL GROUP BY output_cookie_name
 )
 
 ORDERED_CMP_REPORT_SQL = ordered_report_sql(FLATTEN_REPORT_SQL, ops.FLAT_COLUMNS, REPORT_ORDERS["cmp"])
+
+_DOMAIN_COOKIE = ", ".join(f"'{dst}': {src}" for dst, src in ops.DOMAIN_COOKIE_FIELDS)
+
+COOKIES_BY_DOMAIN_SQL = (
+    "WITH "
+    + INVENTORY_CTES
+    + f""",
+ok AS (SELECT DISTINCT requested_domain FROM cmp_exports WHERE kind = 'cookie_report' AND body IS NOT NULL),
+firsts AS (SELECT domainName AS domain_name, min(website_pos) AS p FROM numbered GROUP BY domainName),
+c AS (SELECT website_pos, list({{{_DOMAIN_COOKIE}}} ORDER BY item_pos, detail_pos NULLS FIRST) AS cookies
+      FROM flat GROUP BY website_pos)
+SELECT f.domain_name, (SELECT max(fetched_at) FROM cmp_exports) AS last_updated, coalesce(c.cookies, []) AS cookies
+FROM firsts f JOIN ok ON f.domain_name = ok.requested_domain LEFT JOIN c ON c.website_pos = f.p
+"""
+)

@@ -19,6 +19,7 @@ CASES = [
     ("flatten_report_first", plan.run_flatten_report_first, plan.FLATTEN_REPORT_FIRST_SQL),
     ("cookies_by_name", plan.run_cookies_by_name, plan.COOKIES_BY_NAME_SQL),
     ("cookies_by_name_legacy", plan.run_cookies_by_name_legacy, plan.COOKIES_BY_NAME_LEGACY_SQL),
+    ("cookies_by_domain", plan.run_cookies_by_domain, plan.COOKIES_BY_DOMAIN_SQL),
     ("refresh_cmp_inventory", plan.run_refresh_cmp_inventory, plan.REFRESH_CMP_INVENTORY_SQL),
 ]
 
