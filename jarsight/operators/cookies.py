@@ -14,13 +14,13 @@ measured size is small and otherwise splits skewed partitions of the join.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import escape_key, utc_date
 from ..functions.cookies import lifetime_label
 from ..schemas import COOKIE_COLUMNS
+from .broadcast import bounded_broadcast
 from .ordering import order_report
 
 SITE = "cookie_siteURL"
@@ -35,21 +35,18 @@ def _latest_day_rows(cookies: DataFrame) -> DataFrame:
     combines map-side and reads two columns, and filter the rows through an
     equi-join on (site, day).
 
-    The per-site table (one row per site) is materialised first, so the
-    planner joins by its measured size: when it is under the broadcast
-    threshold it is broadcast and the rows are filtered before any shuffle,
-    so only the latest day's rows travel; otherwise the rows are hashed on
-    (site, day), which spreads even a very large site over its days. An
-    estimate made before the aggregation runs would be the size of the
-    whole table. The cached table is rebuilt from its lineage if an executor
-    is lost.
+    The per-site table (one row per site) is measured first: when its size
+    is under the broadcast threshold it is broadcast and the rows are
+    filtered before any shuffle, so only the latest day's rows travel;
+    otherwise the rows are hashed on (site, day), which spreads even a very
+    large site over its days. The planner's own estimate would be the size
+    of the whole log.
     """
     rows = cookies.select(*COOKIE_COLUMNS).withColumn("_day", utc_date("cookie_date"))
     per_site = rows.groupBy(F.col(SITE).alias("_site")).agg(
         F.max("_day").alias("_latest_day"), F.max("cookie_date").alias("last_scan")
     )
-    per_site = per_site.persist(StorageLevel.MEMORY_AND_DISK)
-    per_site.count()
+    per_site = bounded_broadcast(per_site, ["_site"])
     joined = rows.join(
         per_site,
         F.col(SITE).eqNullSafe(F.col("_site")) & (F.col("_day") == F.col("_latest_day")),

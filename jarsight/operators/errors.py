@@ -8,12 +8,12 @@ errors at its latest error time.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import url_host, utc_date
 from ..functions.patterns import NET_ERROR_PATTERN
+from .broadcast import bounded_broadcast
 
 
 def clean_errors(raw_errors: DataFrame) -> DataFrame:
@@ -42,14 +42,12 @@ def error_labels(errors: DataFrame) -> DataFrame:
 def latest_errors(labelled: DataFrame) -> DataFrame:
     """Distinct errors of each site at its latest error timestamp.
 
-    The latest time per site comes from an aggregation, materialised first
-    so the planner joins by its measured size (one row per site): when small
-    it is broadcast and filters the rows before any shuffle, so only the
-    latest errors are made distinct.
+    The latest time per site comes from an aggregation (one row per site),
+    measured first: when small it is broadcast and filters the rows before
+    any shuffle, so only the latest errors are made distinct.
     """
     latest = labelled.groupBy(F.col("site_url").alias("_site")).agg(F.max("date").alias("_last"))
-    latest = latest.persist(StorageLevel.MEMORY_AND_DISK)
-    latest.count()
+    latest = bounded_broadcast(latest, ["_site"])
     kept = labelled.join(latest, (F.col("site_url") == F.col("_site")) & (F.col("date") == F.col("_last")))
     return kept.select("site_url", "error_clean", utc_date("date").alias("error_date")).distinct()
 

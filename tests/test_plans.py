@@ -92,3 +92,26 @@ def test_filters_reach_the_scan(spark, mid_dir):
     plan = _plan(consent.run_consent_delta(spark, mid_dir))
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
     assert "PushedFilters: [" in scan and "phase" in scan.split("PushedFilters: ")[1], scan
+
+
+def test_bounded_broadcast_hints_only_measured_small_tables(spark):
+    from jarsight.operators.broadcast import bounded_broadcast, broadcast_threshold
+
+    small = spark.createDataFrame([(f"https://s{i}.example/", i) for i in range(50)], "site string, n long")
+    facts = spark.range(100000).selectExpr("id % 50 AS n", "id AS v")
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        # Static estimates would not broadcast this side: the planner thinks it is large.
+        # 50 rows of 32 bytes plus about 1,100 bytes of text: about 2.7 KB.
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "4kb")
+        assert broadcast_threshold(spark) == 4096
+        hinted = facts.join(bounded_broadcast(small, ["site"]), "n")
+        assert "BroadcastHashJoin" in _plan(hinted)
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100b")
+        plain = bounded_broadcast(small, ["site"])
+        assert "broadcast" not in plain._jdf.queryExecution().logical().toString().lower()
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        assert "broadcast" not in bounded_broadcast(small, ["site"])._jdf.queryExecution().logical().toString().lower()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    assert sorted(r[0] for r in hinted.groupBy().count().collect()) == [100000]
