@@ -154,3 +154,23 @@ def test_order_report_numbers_by_keys_then_other_columns(spark):
         order_report(df, "no-such-report")
     with pytest.raises(ValueError):
         order_report(df.drop("site_url"), "errors")
+
+
+@pytest.mark.parametrize("zone", ["Asia/Kolkata", "America/Los_Angeles"])
+def test_days_are_utc_whatever_the_session_zone(spark, mid_dir, zone):
+    """Latest days, error dates and per-scan folders are UTC days even when the session zone is not UTC."""
+    from jarsight.plans import consent, error_reports, storage
+
+    cases = [
+        (plan.run_scan_summary, plan.SCAN_SUMMARY_SQL),
+        (error_reports.run_error_report, error_reports.ERROR_REPORT_SQL),
+        (consent.run_consent_violations_per_day, consent.CONSENT_VIOLATIONS_PER_DAY_SQL),
+        (storage.run_write_scan_files, storage.WRITE_SCAN_FILES_SQL),
+    ]
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        for run, sql in cases:
+            assert_same(run(spark, mid_dir), mid_dir, sql)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
