@@ -18,7 +18,7 @@ from ..functions.columns import utc_date
 from ..operators import traffic
 from ..schemas import COOKIE_COLUMNS, COOKIE_SCHEMA
 from ..sources import logs
-from ..sources.sinks import stored_schema
+from ..sources.sinks import stored_schema, upsert_by_key
 
 NET_TRAFFIC_SCHEMA = T.StructType(
     [
@@ -112,22 +112,22 @@ class LatestDaySummary:
        A batch holding only earlier days changes nothing for that site;
     3. recounts distinct rows of those (site, day) pairs, reading only the
        affected day partitions;
-    4. appends the changed summary rows to a change table under its
-       ``batch_id``. The published summary is, per site, the row of the
-       greatest batch.
+    4. writes a new summary version under its ``batch_id``: the recounted
+       sites plus every other site of the previous version. The published
+       summary is the greatest version.
 
-    Work per batch is bounded by the days the batch touches, not by the
-    table's size.
+    Work per batch is bounded by the days the batch touches and the number
+    of sites, not by the table's size or the stream's history. A replayed
+    batch starts again from the version before it.
     """
 
     def __init__(self, root: str):
         self.table = f"{root}/cookies"
-        self.changes = f"{root}/summary_changes"
+        self.versions = f"{root}/summary"
 
-    def _published(self, spark: SparkSession) -> DataFrame | None:
-        if stored_schema(spark, self.changes) is None:
-            return None
-        return published_summary(spark, self.changes, with_day=True)
+    def _published(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
+        """The summary version in force before ``batch_id``, with ``latest_day``."""
+        return summary_version(spark, self.versions, before=batch_id)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -150,7 +150,7 @@ class LatestDaySummary:
             .groupBy(F.col("cookie_siteURL").alias("site"))
             .agg(F.max("cookie_day").alias("batch_day"))
         )
-        current = self._published(spark)
+        current = self._published(spark, batch_id)
         if current is not None:
             touched = touched.join(
                 current.select(F.col("cookie_siteURL").alias("site"), F.col("latest_day").alias("known_day")), "site", "left"
@@ -172,32 +172,42 @@ class LatestDaySummary:
             .distinct()
             .groupBy("cookie_siteURL", "cookie_day")
             .agg(F.count("cookie_name").alias("total_cookies"), F.max("cookie_date").alias("last_scan"))
-        )
-        (
-            recount.select(
+            .select(
                 "cookie_siteURL",
                 F.col("total_cookies").cast("bigint").alias("total_cookies"),
                 "last_scan",
                 F.col("cookie_day").alias("latest_day"),
-                F.lit(batch_id).cast("bigint").alias("batch_id"),
             )
+        )
+        version = recount if current is None else upsert_by_key(current, recount, "cookie_siteURL")
+        (
+            version.withColumn("version", F.lit(batch_id).cast("bigint"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(self.changes)
+            .partitionBy("version")
+            .parquet(self.versions)
         )
 
 
-def published_summary(spark: SparkSession, changes_path: str, with_day: bool = False) -> DataFrame:
-    """The current summary: per site, the change row of the greatest batch."""
-    changes = spark.read.parquet(changes_path)
-    latest = changes.groupBy("cookie_siteURL").agg(
-        F.max_by(F.struct("total_cookies", "last_scan", "latest_day"), "batch_id").alias("s")
-    )
-    cols = ["cookie_siteURL", F.col("s.total_cookies").alias("total_cookies"), F.col("s.last_scan").alias("last_scan")]
-    if with_day:
-        cols.append(F.col("s.latest_day").alias("latest_day"))
-    return latest.select(*cols)
+def summary_version(spark: SparkSession, versions_path: str, before: int | None = None) -> DataFrame | None:
+    """The greatest summary version (below ``before`` when given), or None when there is none."""
+    if stored_schema(spark, versions_path) is None:
+        return None
+    stored = spark.read.parquet(versions_path)
+    eligible = stored if before is None else stored.where(F.col("version") < before)
+    latest = eligible.agg(F.max("version")).first()[0]
+    if latest is None:
+        return None
+    return stored.where(F.col("version") == latest).drop("version")
+
+
+def published_summary(spark: SparkSession, root: str, with_day: bool = False) -> DataFrame:
+    """The current summary kept under ``root``: per site, its latest day's count and last time."""
+    current = summary_version(spark, f"{root}/summary")
+    if current is None:
+        raise ValueError(f"no summary has been published under {root}")
+    cols = ["cookie_siteURL", "total_cookies", "last_scan"] + (["latest_day"] if with_day else [])
+    return current.select(*cols)
 
 
 def stream_scan_summary(

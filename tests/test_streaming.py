@@ -78,11 +78,11 @@ def test_stream_summary_equals_batch_summary_after_every_wave(spark, work):
         _write_wave(spark, rows, src)
         seen.extend(rows)
         ingest.stream_scan_summary(spark, src, root, cp).awaitTermination()
-        streamed = ingest.published_summary(spark, f"{root}/summary_changes")
+        streamed = ingest.published_summary(spark, root)
         batch = cookie_ops.scan_summary(spark.createDataFrame(seen, COOKIE_SCHEMA))
         assert as_bag(spark_rows(streamed)) == as_bag(spark_rows(batch))
     ingest.stream_scan_summary(spark, src, root, cp).awaitTermination()
-    summary = {r["cookie_siteURL"]: r["total_cookies"] for r in ingest.published_summary(spark, f"{root}/summary_changes").collect()}
+    summary = {r["cookie_siteURL"]: r["total_cookies"] for r in ingest.published_summary(spark, root).collect()}
     # a.example's latest day holds _ga (stored twice, counted once) and consent; b.example's
     # holds two distinct sid rows and a nameless row, which is not counted.
     assert summary == {"https://a.example/": 2, "https://b.example/": 2}
@@ -110,3 +110,18 @@ def test_stream_tag_hits_equals_batch(spark, work):
 
 def test_cookie_columns_are_the_table_schema():
     assert [f.name for f in COOKIE_SCHEMA.fields] == COOKIE_COLUMNS
+
+
+def test_replayed_batch_changes_nothing(spark, work):
+    """A batch run again after a failure rewrites its own output and starts from the version before it."""
+    root = f"{work}/state"
+    step = ingest.LatestDaySummary(root)
+    first = spark.createDataFrame(WAVES[0], COOKIE_SCHEMA)
+    second = spark.createDataFrame(WAVES[1], COOKIE_SCHEMA)
+    step(first, 0)
+    step(second, 1)
+    step(second, 1)
+    want = cookie_ops.scan_summary(spark.createDataFrame(WAVES[0] + WAVES[1], COOKIE_SCHEMA))
+    assert as_bag(spark_rows(ingest.published_summary(spark, root))) == as_bag(spark_rows(want))
+    stored = ingest.read_cookie_table(spark, f"{root}/cookies")
+    assert as_bag(spark_rows(stored)) == as_bag(WAVES[0] + WAVES[1])
