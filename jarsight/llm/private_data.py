@@ -23,6 +23,7 @@ KINDS = ["email", "ip", "card", "phone"]
 EMAIL = re.compile(r"[A-Za-z0-9._%+-]++(@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)?")
 IP = re.compile(r"[0-9]++(\.[0-9]+\.[0-9]+\.[0-9]+)?")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
+NUMBER = re.compile(r"[0-9](?:[ ./_-]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 # Texts made up for training, with the personal data in angle brackets. Numbers that mean something else are left plain.
@@ -88,7 +89,7 @@ def _digits(text: str) -> str:
 
 def _is_card(text: str) -> bool:
     digits = _digits(text)
-    return 14 <= len(digits) <= 19 and luhn(digits)
+    return 14 <= len(digits) <= 19 and NUMBER.fullmatch(text) is not None and luhn(digits)
 
 
 def _is_ip(text: str) -> bool:
@@ -132,7 +133,7 @@ def word_features(words: list[str], i: int) -> list[int]:
         f"after {_shape(after)[:12]}",
         f"cue {cue}",
         f"cue {cue} digits {shape.count('9') > 1}",
-        f"card {_is_card(words[i])}",
+        f"card {_is_card(words[i].strip('.,;:'))}",
     ]
     return [crc32(fact.encode()) % FEATURE_ROWS for fact in facts]
 
@@ -261,7 +262,7 @@ def _plausible(kind: int, text: str) -> bool:
     if kind == 2:
         return _is_card(text)
     if kind == 3:
-        return 7 <= len(_digits(text)) <= 15
+        return 7 <= len(_digits(text)) <= 15 and not re.search(r"[^0-9 ().+/-]", text)
     return kind == 0 and "@" in text.strip("@")
 
 
