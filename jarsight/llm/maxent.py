@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .tables import stored, tally
-from .text import hashed, utf8_texts
+from .text import hashed, text_groups, utf8_texts
 
 CLASSES = 128
 TRIGRAM_ROWS = 4096
@@ -65,21 +65,22 @@ def _tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
     return hashes, classes, before * CLASSES + earlier, np.repeat(np.arange(len(split)), lengths)
 
 
-def _groups(batch: pa.RecordBatch, rows: int = 1000):
-    """Parts of a batch small enough to hold as token arrays."""
-    for start in range(0, batch.num_rows, rows):
-        yield batch.slice(start, rows)
-
-
 def word_counts(training: DataFrame) -> DataFrame:
     """How often each token stands in the training texts: (word hash, class, times)."""
 
     def count(batches):
         for batch in batches:
-            hashes, classes, _, _ = _tokens(utf8_texts(batch["text"]))
-            words, first, times = np.unique(hashes, return_index=True, return_counts=True)
-            columns = [pa.array(words.view(np.int64)), pa.array(classes[first].astype(np.int32)), pa.array(times)]
-            yield pa.RecordBatch.from_arrays(columns, ["word", "class", "times"])
+            texts, found = utf8_texts(batch["text"]), []
+            for part in text_groups(texts):
+                hashes, classes, _, _ = _tokens(texts[part])
+                words, first, times = np.unique(hashes, return_index=True, return_counts=True)
+                found.append((words, classes[first].astype(np.int32), times))
+            if found:
+                hashes, classes, counts = map(np.concatenate, zip(*found))
+                words, first, which = np.unique(hashes, return_index=True, return_inverse=True)
+                times = np.bincount(which, weights=counts).astype(np.int64)
+                columns = [pa.array(words.view(np.int64)), pa.array(classes[first]), pa.array(times)]
+                yield pa.RecordBatch.from_arrays(columns, ["word", "class", "times"])
 
     counted = training.select("text").mapInArrow(count, COUNTED)
     return counted.groupBy("word").agg(F.first("class").alias("class"), F.sum("times").alias("times"))
@@ -104,8 +105,9 @@ def train_classes(training: DataFrame, steps: int = STEPS) -> np.ndarray:
     spark = training.sparkSession
 
     def cells(batch):
-        for part in _groups(batch):
-            _, classes, history, _ = _tokens(utf8_texts(part["text"]))
+        texts = utf8_texts(batch["text"])
+        for part in text_groups(texts):
+            _, classes, history, _ = _tokens(texts[part])
             yield history * CLASSES + classes
 
     seen = tally(training.select("text"), cells, CLASSES**3).reshape(-1, CLASSES)
@@ -172,9 +174,10 @@ def model_scores(docs: DataFrame, training: DataFrame, steps: int = STEPS) -> Da
     def score(batches):
         known, logs, odds = shared.value
         for batch in batches:
-            for part in _groups(batch):
-                size = part.num_rows
-                hashes, classes, history, text = _tokens(utf8_texts(part["text"]))
+            texts = utf8_texts(batch["text"])
+            for part in text_groups(texts):
+                size = part.stop - part.start
+                hashes, classes, history, text = _tokens(texts[part])
                 distinct, which = np.unique(hashes, return_inverse=True)
                 place = np.minimum(np.searchsorted(known, distinct), max(0, len(known) - 1))
                 found = known[place] == distinct if len(known) else np.zeros(len(distinct), bool)
@@ -182,7 +185,7 @@ def model_scores(docs: DataFrame, training: DataFrame, steps: int = STEPS) -> Da
                 rare = ~found[which]
                 ends = np.cumsum([0, *np.bincount(text[rare], minlength=size)], dtype=np.int32)
                 columns = [
-                    part["doc_id"],
+                    batch["doc_id"].slice(part.start, size),
                     pa.array(np.bincount(text, minlength=size)),
                     pa.array(np.bincount(text[~rare], minlength=size)),
                     pa.array(_sums(text, value[which], size)),

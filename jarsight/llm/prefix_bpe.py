@@ -20,11 +20,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from .text import utf8_texts
+from .text import text_groups, utf8_texts
 
 WORD_END = "</w>"
 CACHED_CHUNKS = 400_000
-GROUP_BYTES = 4_000_000
 
 # How the tokenizer splits lower-case ASCII text into words.
 ASCII_WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\sa-z0-9]+", re.ASCII)
@@ -175,17 +174,11 @@ class WordEncoder:
 
     def encode(self, texts: list[bytes]):
         """Yield each text's token ids; texts are handled in groups of a few megabytes."""
-        start = 0
-        while start < len(texts):
-            end, size = start, 0
-            while end < len(texts) and (end == start or size + len(texts[end]) <= GROUP_BYTES):
-                size += len(texts[end])
-                end += 1
-            group = [text.split() for text in texts[start:end]]
+        for part in text_groups(texts):
+            group = [text.split() for text in texts[part]]
             self.learn(set(chain.from_iterable(group)))
             for chunks in group:
                 yield np.fromiter(chain.from_iterable(map(self.chunks.__getitem__, chunks)), np.int32)
-            start = end
 
 
 def _content(path: str) -> str:

@@ -7,12 +7,15 @@ by 64-bit hashes.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from xxhash import xxh3_64_intdigest
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
 SHIFT = np.uint64(32)
+GROUP_BYTES = 4_000_000
 
 
 def utf8_texts(column: pa.Array) -> list[bytes]:
@@ -20,6 +23,18 @@ def utf8_texts(column: pa.Array) -> list[bytes]:
     return [b"" if text is None else text for text in column.cast(pa.binary()).to_pylist()]
 
 
+def text_groups(texts: list[bytes], limit: int = GROUP_BYTES) -> Iterator[slice]:
+    """Slices of consecutive texts that together hold at most ``limit`` bytes, or one longer text."""
+    start = 0
+    while start < len(texts):
+        end, size = start + 1, len(texts[start])
+        while end < len(texts) and size + len(texts[end]) <= limit:
+            size += len(texts[end])
+            end += 1
+        yield slice(start, end)
+        start = end
+
+
 def hashed(words: list[bytes]) -> np.ndarray:
     """One unsigned 64-bit hash per word."""
     return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))

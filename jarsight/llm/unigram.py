@@ -17,12 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from .text import utf8_texts
+from .text import text_groups, utf8_texts
 
 WORD_START = "▁"
 UNKNOWN_PENALTY = 10.0
 CACHED_WORDS = 500_000
-GROUP_BYTES = 4_000_000
 
 
 def piece_scores(model_file: str) -> dict[str, float]:
@@ -88,17 +87,11 @@ class TokenCounter:
 
     def count(self, texts: list[bytes]):
         """Yield the word and token count of each text; texts are handled in groups of a few megabytes."""
-        start = 0
-        while start < len(texts):
-            end, size = start, 0
-            while end < len(texts) and (end == start or size + len(texts[end]) <= GROUP_BYTES):
-                size += len(texts[end])
-                end += 1
-            group = [text.split() for text in texts[start:end]]
+        for part in text_groups(texts):
+            group = [text.split() for text in texts[part]]
             self.learn(set(chain.from_iterable(group)))
             for words in group:
                 yield len(words), sum(map(self.counts.__getitem__, words))
-            start = end
 
 
 def token_counts(docs: DataFrame, scores: dict[str, float]) -> DataFrame:
