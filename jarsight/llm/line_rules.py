@@ -66,7 +66,7 @@ def _look(text: bytes) -> int:
 
 
 def _profile(batches):
-    for batch in batches:
+    for batch in (batch.slice(start, 1000) for batch in batches for start in range(0, batch.num_rows, 1000)):
         statistics, looks, lines = [], [], []
         for text in utf8_texts(batch["text"]):
             statistics.append(text_statistics(text))

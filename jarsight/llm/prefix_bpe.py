@@ -218,7 +218,7 @@ def decode_documents(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
         spec = json.loads(content.value)
         names = dict(map(reversed, spec["model"]["vocab"].items())) | {t["id"]: t["content"] for t in spec["added_tokens"]}
         for batch in batches:
-            texts = [None if ids is None else " ".join(map(names.__getitem__, ids)) for ids in batch["ids"].to_pylist()]
+            texts = [" ".join(map(names.__getitem__, ids.as_py() or ())) for ids in batch["ids"]]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "decoded"])
 
     return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids array<int>, decoded string")
