@@ -52,9 +52,8 @@ def run_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encoding_digest(docs: DataFrame) -> DataFrame:
     """Token count and checksums of each document's token ids and of the text they decode to."""
-    path = tokenizer_file("word_bpe_49k.json")
-    decoded = prefix_bpe.decode_documents(prefix_bpe.encode_documents(docs, path), path)
-    return decoded.select(
+    encoded = prefix_bpe.encode_documents(docs, tokenizer_file("word_bpe_49k.json"), decode=True)
+    return encoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),

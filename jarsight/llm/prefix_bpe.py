@@ -16,14 +16,14 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from .text import text_groups, utf8_texts
 
 WORD_END = "</w>"
-CACHED_CHUNKS = 400_000
+CACHED_WORDS = 150_000
 
 # How the tokenizer splits lower-case ASCII text into words.
 ASCII_WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\sa-z0-9]+", re.ASCII)
@@ -41,6 +41,8 @@ class WordEncoder:
         self.ids = spec["model"]["vocab"]
         merges = (m if isinstance(m, list) else m.split(" ") for m in spec["model"]["merges"])
         self.ranks = {tuple(pair): rank for rank, pair in enumerate(merges)}
+        self.names = {number: token for token, number in self.ids.items()}
+        self.names |= {token["id"]: token["content"] for token in spec["added_tokens"]}
         self.longest = max(map(len, self.ids))
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.special_split = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
@@ -52,7 +54,6 @@ class WordEncoder:
         self.neighbours: dict[tuple[str, str], bool] = {}
         self.words: dict[str, tuple[int, ...]] = {}
         self.latin = {code: self.spelled(chr(code)) for code in range(0xDF, 0x100)}
-        self.chunks: dict[bytes, tuple[int, ...]] = {}
 
     def spelled(self, text: str) -> str:
         """``text`` in the letters that stand for its bytes."""
@@ -160,25 +161,29 @@ class WordEncoder:
                 found += [word for word, _ in self.pre_tokenizer.pre_tokenize_str(self.normalizer.normalize_str(part))]
         return found
 
-    def learn(self, chunks: set[bytes]) -> None:
-        """Encode the chunks that are not known yet."""
-        if len(self.chunks) > CACHED_CHUNKS:
-            for known in (self.chunks, self.words, self.neighbours):
-                known.clear()
+    def encode_chunks(self, chunks: set[bytes]) -> dict[bytes, tuple[int, ...]]:
+        """Token ids of distinct chunks; the words in them are remembered."""
+        if len(self.words) > CACHED_WORDS:
+            self.words.clear()
+            self.neighbours.clear()
         words = self.words
-        split = {chunk: self.split(chunk) for chunk in chunks if chunk not in self.chunks}
+        split = {chunk: self.split(chunk) for chunk in chunks}
         self.encode_words({word for found in split.values() for word in found if isinstance(word, str) and word not in words})
+        encoded = {}
         for chunk, found in split.items():
             ids = [words[word] if isinstance(word, str) else (word,) for word in found]
-            self.chunks[chunk] = ids[0] if len(ids) == 1 else tuple(chain.from_iterable(ids))
+            encoded[chunk] = ids[0] if len(ids) == 1 else tuple(chain.from_iterable(ids))
+        return encoded
 
-    def encode(self, texts: list[bytes]):
-        """Yield each text's token ids; texts are handled in groups of a few megabytes."""
-        for part in text_groups(texts):
-            group = [text.split() for text in texts[part]]
-            self.learn(set(chain.from_iterable(group)))
-            for chunks in group:
-                yield np.fromiter(chain.from_iterable(map(self.chunks.__getitem__, chunks)), np.int32)
+    def encode(self, texts: list[bytes]) -> list[np.ndarray]:
+        """The token ids of each text."""
+        split = [text.split() for text in texts]
+        encoded = self.encode_chunks(set(chain.from_iterable(split)))
+        return [np.fromiter(chain.from_iterable(map(encoded.__getitem__, chunks)), np.int32) for chunks in split]
+
+    def decode(self, ids: np.ndarray) -> str:
+        """The tokens as the file spells them, with spaces between."""
+        return " ".join(map(self.names.__getitem__, ids.tolist()))
 
 
 def _content(path: str) -> str:
@@ -186,39 +191,57 @@ def _content(path: str) -> str:
         return file.read()
 
 
-def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
+def _encoder(spark: SparkSession, tokenizer_file: str):
+    """A function for tasks that returns the worker's encoder.
+
+    A worker process keeps a broadcast value between its tasks, and so the
+    words it has learnt.
+    """
+    shared = spark.sparkContext.broadcast({"tokenizer": _content(tokenizer_file)})
+
+    def encoder() -> WordEncoder:
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = WordEncoder(shared.value["tokenizer"])
+        return shared.value["encoder"]
+
+    return encoder
+
+
+def encode_documents(docs: DataFrame, tokenizer_file: str, decode: bool = False) -> DataFrame:
     """Token ids of each whole text: (doc_id, ids array<int>), one row per input row.
 
     ``tokenizer_file`` is a JSON tokenizer with word ends, read where the job
     is started. No special tokens are added; their strings in a text become
-    their ids. A null text is encoded like an empty one, to no ids.
+    their ids. A null text is encoded like an empty one, to no ids. With
+    ``decode``, the column ``decoded`` holds the text that the ids stand for.
     """
-    # A worker process keeps a broadcast value between its tasks, and so the words it has learnt.
-    shared = docs.sparkSession.sparkContext.broadcast({"tokenizer": _content(tokenizer_file)})
+    encoder = _encoder(docs.sparkSession, tokenizer_file)
 
     def encode(batches):
-        if "encoder" not in shared.value:
-            shared.value["encoder"] = WordEncoder(shared.value["tokenizer"])
-        encoder = shared.value["encoder"]
         for batch in batches:
-            ids = list(encoder.encode(utf8_texts(batch["text"])))
-            offsets = pa.array(np.cumsum([0, *map(len, ids)], dtype=np.int32))
-            values = pa.array(np.concatenate(ids) if ids else np.empty(0, np.int32))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.ListArray.from_arrays(offsets, values)], ["doc_id", "ids"])
+            texts = utf8_texts(batch["text"])
+            for part in text_groups(texts):
+                ids = encoder().encode(texts[part])
+                offsets = pa.array(np.cumsum([0, *map(len, ids)], dtype=np.int32))
+                columns = {
+                    "doc_id": batch["doc_id"].slice(part.start, part.stop - part.start),
+                    "ids": pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(ids))),
+                }
+                if decode:
+                    columns["decoded"] = pa.array([encoder().decode(found) for found in ids], pa.string())
+                yield pa.RecordBatch.from_pydict(columns)
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return rows.mapInArrow(encode, "doc_id long, ids array<int>")
+    return rows.mapInArrow(encode, "doc_id long, ids array<int>" + ", decoded string" * decode)
 
 
 def decode_documents(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
-    """Add to (doc_id, ids) the ``decoded`` text: the tokens as the file spells them, with spaces between."""
-    content = encoded.sparkSession.sparkContext.broadcast(_content(tokenizer_file))
+    """The text of stored token ids: (doc_id, decoded). Null ids stand for an empty text."""
+    encoder = _encoder(encoded.sparkSession, tokenizer_file)
 
     def decode(batches):
-        spec = json.loads(content.value)
-        names = dict(map(reversed, spec["model"]["vocab"].items())) | {t["id"]: t["content"] for t in spec["added_tokens"]}
         for batch in batches:
-            texts = [" ".join(map(names.__getitem__, ids.as_py() or ())) for ids in batch["ids"]]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "decoded"])
+            texts = [encoder().decode(np.array(ids.as_py() or (), np.int32)) for ids in batch["ids"]]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(texts, pa.string())], ["doc_id", "decoded"])
 
-    return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids array<int>, decoded string")
+    return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, decoded string")

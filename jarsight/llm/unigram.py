@@ -21,7 +21,7 @@ from .text import text_groups, utf8_texts
 
 WORD_START = "▁"
 UNKNOWN_PENALTY = 10.0
-CACHED_WORDS = 500_000
+CACHED_WORDS = 300_000
 
 
 def piece_scores(model_file: str) -> dict[str, float]:
