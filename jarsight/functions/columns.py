@@ -61,3 +61,9 @@ def strip_newlines(s) -> Column:
 def trim_space(s) -> Column:
     """Trim surrounding white space (spaces, tabs, line breaks)."""
     return F.regexp_replace(col(s), r"^\s+|\s+$", "")
+
+
+def entries(array):
+    """Number of elements of an array, 0 for null, whatever the session's ANSI mode."""
+    array = F.col(array) if isinstance(array, str) else array
+    return F.when(array.isNull(), F.lit(0)).otherwise(F.size(array))

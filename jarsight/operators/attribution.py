@@ -45,12 +45,14 @@ def attribute_cookie_writes(writes: DataFrame) -> DataFrame:
 def source_messages(console: DataFrame) -> DataFrame:
     """Cookie source events from ``info`` console messages of the hook.
 
-    The text after the prefix is parsed as JSON; a rest that is not a JSON
-    object keeps the row with null fields.
+    The text after the prefix is parsed as JSON; a rest that is not exactly one
+    JSON object keeps the row with null fields.
     """
     kept = console.where((F.col("level") == "info") & F.col("text").startswith(COOKIE_SOURCE_PREFIX))
     rest = F.substring("text", len(COOKIE_SOURCE_PREFIX) + 1, 1 << 30)
-    parsed = kept.select("scan_id", "seq", "site", F.from_json(rest, SOURCE_EVENT).alias("e"))
+    # In brackets, text behind the object makes the whole invalid or gives more than one element.
+    found = F.from_json(F.concat(F.lit("["), rest, F.lit("]")), T.ArrayType(SOURCE_EVENT))
+    parsed = kept.select("scan_id", "seq", "site", F.when(F.size(found) == 1, found[0]).alias("e"))
     return parsed.select("scan_id", "seq", "site", "e.cookie_siteURL", "e.cookie_name", "e.cookie_sources")
 
 

@@ -91,6 +91,21 @@ def cookie_lifetime(cookies: DataFrame) -> DataFrame:
     return cookies.select(*COOKIE_COLUMNS, lifetime_label().alias("expires_in_time"))
 
 
+def long_lived_cookies(cookies: DataFrame, max_months: int = 13) -> DataFrame:
+    """Cookies that outlive the policy maximum, per page URL and name, with the first and last time seen.
+
+    The limit is ``max_months`` calendar months after the cookie was logged,
+    in UTC. Session cookies (null, NaN or negative expiry) never exceed it.
+    """
+    utc = F.expr("convert_timezone(current_timezone(), 'UTC', CAST(cookie_date AS timestamp_ntz))")
+    limit = utc + F.make_ym_interval(F.lit(0), F.lit(max_months))
+    micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), limit)
+    expires = F.col("cookie_expires")
+    too_long = (expires >= 0) & ~F.isnan(expires) & (expires > micros / 1_000_000)
+    seen = [F.min("cookie_date").alias("first_seen"), F.max("cookie_date").alias("last_seen")]
+    return cookies.where(too_long).groupBy("cookie_siteURL", "cookie_name").agg(*seen)
+
+
 def vendor_table(sheet: DataFrame) -> DataFrame:
     """One vendor per exact cookie name: the sheet row with the smallest ordinal."""
     return (

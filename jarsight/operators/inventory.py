@@ -12,10 +12,10 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.columns import blank_to_null, escape_key, strip_newlines, utc_date
+from ..functions.columns import blank_to_null, entries, escape_key, strip_newlines, utc_date
 from ..schemas import CMP_DETAIL
 from ..sources.cmp import ITEM_FIELDS
-from .ordering import positions_within
+from .ordering import global_positions, positions_within
 
 ITEM_COLUMNS = ["item_pos", *ITEM_FIELDS, "thirdParty", "details"]
 
@@ -23,12 +23,11 @@ ITEM_COLUMNS = ["item_pos", *ITEM_FIELDS, "thirdParty", "details"]
 def number_websites(websites: DataFrame) -> DataFrame:
     """Add ``website_pos``: listed websites numbered from 0 by (export_id, item_pos).
 
-    Rows are numbered within each export and shifted by the running count of
-    earlier exports, so no single task sees the whole listing.
+    Rows are range-sorted and numbered per range, so no single task sees the
+    whole listing.
     """
-    return positions_within(websites, [], "export_id", ["item_pos"], "website_pos", base=0).withColumn(
-        "website_pos", F.col("website_pos").cast("bigint")
-    )
+    numbered = global_positions(websites, [F.col("export_id"), F.col("item_pos")], "website_pos", base=0)
+    return numbered.withColumn("website_pos", F.col("website_pos").cast("bigint"))
 
 
 def reports_for_websites(websites: DataFrame, items: DataFrame) -> DataFrame:
@@ -53,7 +52,7 @@ def item_summary(items: DataFrame) -> DataFrame:
         "cookieName",
         "host",
         "defaultCategory",
-        F.coalesce(F.size("details"), F.lit(0)).cast("int").alias("n_details"),
+        entries("details").cast("int").alias("n_details"),
     )
 
 
@@ -123,7 +122,7 @@ def flatten_report(items: DataFrame) -> DataFrame:
     """
     indexed = F.transform("details", lambda d, i: F.struct(i.alias("pos"), d.alias("d")))
     matching = F.filter(indexed, lambda x: x["d"]["hostName"].eqNullSafe(F.col("host")))
-    no_details = F.coalesce(F.size("details"), F.lit(0)) == 0
+    no_details = entries("details") == 0
     bare = F.array(F.lit(None).cast(f"struct<pos:int,d:{CMP_DETAIL.simpleString()}>"))
     picked = F.when(no_details, bare).otherwise(matching)
     rows = items.select("*", F.explode(picked).alias("_m"))

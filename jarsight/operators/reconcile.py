@@ -9,6 +9,7 @@ row. Names match exactly, categories ignoring case.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -146,12 +147,13 @@ def suggest_categories(cookies: DataFrame, registry: DataFrame, flat: DataFrame)
     )
     default_desc = _most_frequent(flat, "output_default_description", "suggested_description")
     detail_desc = _most_frequent(flat, "output_description", "cookie_description")
-    out = (
-        pairs.join(reg, pairs["cookie_name"] == reg["_reg_name"], "left")
-        .join(cat, pairs["cookie_name"] == cat["_suggested_category_name"], "left")
-        .join(default_desc, pairs["cookie_name"] == default_desc["_suggested_description_name"], "left")
-        .join(detail_desc, pairs["cookie_name"] == detail_desc["_cookie_description_name"], "left")
-    )
+    values = ["_reg_cat", "suggested_category", "suggested_description", "cookie_description"]
+    tables = [reg, cat, default_desc, detail_desc]
+    parts = [table.select(F.col(table.columns[0]).alias("_name"), value) for table, value in zip(tables, values)]
+    # One row per name, so that the observed pairs are joined, and a name found on every site is split, only once.
+    names = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
+    names = names.groupBy("_name").agg(*[F.max(value).alias(value) for value in values])
+    out = pairs.join(names, pairs["cookie_name"] == names["_name"], "left")
     return out.select(
         "cookie_siteURL",
         "cookie_name",

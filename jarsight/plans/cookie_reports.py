@@ -26,6 +26,11 @@ def run_cookie_lifetime(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.cookie_lifetime(load(spark, data_dir, "cookie_log"))
 
 
+def run_long_lived_cookies(spark: SparkSession, data_dir: str, max_months: int = 13) -> DataFrame:
+    """Logged cookies that live longer than the policy maximum, per page URL and name."""
+    return ops.long_lived_cookies(load(spark, data_dir, "cookie_log"), max_months)
+
+
 def run_cookie_vendor_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every logged cookie with the registry's vendor for its name."""
     return ops.cookies_with_vendor(load(spark, data_dir, "cookie_log"), load(spark, data_dir, "category_sheet"))
@@ -104,6 +109,14 @@ COOKIE_LIFETIME_SQL = f"""
 SELECT *, {_LIFETIME.format(e='cookie_expires', d='cookie_date')} AS expires_in_time FROM cookie_log
 """
 
+LONG_LIVED_COOKIES_SQL = """
+SELECT cookie_siteURL, cookie_name, min(cookie_date) AS first_seen, max(cookie_date) AS last_seen
+FROM cookie_log
+WHERE cookie_expires >= 0 AND NOT isnan(cookie_expires)
+  AND cookie_expires > epoch(timezone('UTC', cookie_date) + INTERVAL 13 MONTH)
+GROUP BY 1, 2
+"""
+
 _VENDORS = """
 v AS (SELECT cookie_name, arg_min(vendor_name, ordinal) AS cookie_vendor FROM category_sheet
       WHERE cookie_name IS NOT NULL AND vendor_name IS NOT NULL GROUP BY 1)

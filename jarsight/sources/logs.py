@@ -79,9 +79,35 @@ def _parsed(raw: DataFrame):
     return F.col("_corrupt").isNull() & (F.size(F.array(*data)) > 0)
 
 
-def typed_cookie_rows(raw: DataFrame, layout: str) -> DataFrame:
-    """Turn parsed lines of a cookie layout into the typed cookie table; bad lines are dropped."""
-    good = raw.where(_parsed(raw)).drop("_corrupt")
+def _escaped(df: DataFrame) -> DataFrame:
+    """Put one more backslash before texts that look like the null token, so that null stays apart from every text."""
+    for f in df.schema.fields:
+        if isinstance(f.dataType, T.StringType):
+            alike = F.col(f.name).rlike(r"^\\+N$")
+            df = df.withColumn(f.name, F.when(alike, F.concat(F.lit("\\"), f.name)).otherwise(F.col(f.name)))
+    return df
+
+
+def _unescaped(df: DataFrame) -> DataFrame:
+    for f in df.schema.fields:
+        if isinstance(f.dataType, T.StringType) and f.name != "_corrupt":
+            alike = F.col(f.name).rlike(r"^\\{2,}N$")
+            df = df.withColumn(f.name, F.when(alike, F.substring(f.name, 2, 1 << 30)).otherwise(F.col(f.name)))
+    return df
+
+
+def typed_cookie_rows(raw: DataFrame, layout: str, rejects: bool = False) -> DataFrame:
+    """Turn lines of a cookie layout into the typed cookie table.
+
+    Lines that do not parse are dropped or, with ``rejects``, kept in an added
+    column ``rejected_line``, with all other columns null.
+    """
+    parsed = _parsed(raw)
+    if rejects:
+        lines = raw.select(*[F.when(parsed, F.col(c)).alias(c) for c in raw.columns if c != "_corrupt"], "_corrupt")
+    else:
+        lines = raw.where(parsed)
+    good = _unescaped(lines)
     if layout == "standard":
         rows = good.withColumn("cookie_date", F.to_timestamp("cookie_date", ISO_MICROS))
     elif layout == "epoch":
@@ -98,10 +124,11 @@ def typed_cookie_rows(raw: DataFrame, layout: str) -> DataFrame:
         rows = body.select(
             F.to_timestamp(F.concat(F.col("time"), F.lit("Z")), NAIVE_MICROS + "X").alias("cookie_date"),
             *typed,
+            "_corrupt",
         )
     else:
         raise ValueError(f"unknown cookie layout: {layout}")
-    return rows.select(*COOKIE_COLUMNS)
+    return rows.select(*COOKIE_COLUMNS, *[F.col("_corrupt").alias("rejected_line")] * rejects)
 
 
 def csv_options(layout: str) -> dict[str, str]:
@@ -154,7 +181,7 @@ def write_cookie_log(cookies: DataFrame, path: str, layout: str = "standard") ->
     else:
         raise ValueError(f"unknown cookie layout: {layout}")
     writer = (
-        cookies.select(*cols)
+        _escaped(cookies.select(*cols))
         .write.mode("append")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.columns import utc_date
+from .tables import new_work_dir
 
 
 class SchemaMismatch(ValueError):
@@ -81,7 +82,20 @@ def upsert_by_key(current: DataFrame, updates: DataFrame, key: list[str] | str)
     return updates.unionByName(kept.select(*updates.columns))
 
 
-def write_scan_files(stamped: DataFrame, root: str, copy_key: list[str] | None = None) -> None:
+def _stored_locations(scans: DataFrame, root: str) -> DataFrame:
+    """The (day, scan) locations that the table at ``root`` already has for ``scans``."""
+    spark = scans.sparkSession
+    held = spark.read.parquet(root).select(
+        F.date_format("cookie_day", "yyyy-MM-dd").alias("cookie_day"), F.col("scan_id").cast("bigint").alias("scan_id")
+    )
+    path = new_work_dir(spark, "scan-locations")
+    held.distinct().join(scans.select("scan_id").distinct(), "scan_id", "left_semi").write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def write_scan_files(
+    stamped: DataFrame, root: str, copy_key: list[str] | None = None, scans: DataFrame | None = None
+) -> None:
     """Write cookie rows partitioned by UTC day and scan; rewriting a scan replaces only it.
 
     ``copy_key`` names columns that, with the scan, identify a row whose
@@ -90,9 +104,14 @@ def write_scan_files(stamped: DataFrame, root: str, copy_key: list[str] | None =
     Copies are removed after the rows are gathered by (day, scan), which
     needs no further shuffle.
 
-    Dynamic partition overwrite replaces exactly the (day, scan) folders
-    present in ``stamped``, so a rerun over the same input leaves the table
-    unchanged and other scans are untouched.
+    ``scans`` names the scans being written (``scan_id``), for those that may
+    have no rows; by default they are the scans of ``stamped``.
+
+    Dynamic partition overwrite replaces the (day, scan) folders that get
+    rows. Every folder that the table already holds for a written scan gets an
+    empty record, so days that a scan no longer has are replaced too. A rerun
+    over the same input leaves the table's rows unchanged, and other scans are
+    untouched.
 
     Each scan's rows meet in one task, which writes one file per folder. The
     number of writing tasks is the session's shuffle partition count, given
@@ -101,6 +120,10 @@ def write_scan_files(stamped: DataFrame, root: str, copy_key: list[str] | None =
     the file writes.
     """
     rows = stamped.withColumn("cookie_day", F.date_format(utc_date("cookie_date"), "yyyy-MM-dd"))
+    rows = rows.withColumn("has_cookie", F.lit(True))
+    if stored_schema(stamped.sparkSession, root) is not None:
+        emptied = _stored_locations(stamped if scans is None else scans, root).withColumn("has_cookie", F.lit(False))
+        rows = rows.unionByName(emptied, allowMissingColumns=True)
     setting = stamped.sparkSession.conf.get("spark.sql.shuffle.partitions")
     keys = [F.col("cookie_day"), F.col("scan_id")]
     spread = rows.repartition(int(setting), *keys) if str(setting).isdigit() else rows.repartition(*keys)
@@ -116,9 +139,9 @@ def write_scan_files(stamped: DataFrame, root: str, copy_key: list[str] | None =
 
 def read_scan_files(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
     """Read the per-scan cookie table back with declared column types."""
-    full = T.StructType(schema.fields + [T.StructField("cookie_day", T.StringType())])
+    extra = [T.StructField("has_cookie", T.BooleanType()), T.StructField("cookie_day", T.StringType())]
     ordered = [f.name for f in schema.fields]
-    return spark.read.schema(full).parquet(root).select(*ordered)
+    return spark.read.schema(T.StructType(schema.fields + extra)).parquet(root).where("has_cookie").select(*ordered)
 
 
 # Text export formats: separator, quoting and header per kind.
@@ -226,7 +249,7 @@ def export_json(df: DataFrame) -> DataFrame:
     ISO-8601 UTC.
     """
     clean = df.select(*[_finite(F.col(f.name), f.dataType).alias(f.name) for f in df.schema.fields])
-    options = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+    options = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
     return clean.select(F.to_json(F.struct(*clean.columns), options).alias("json"))
 
 

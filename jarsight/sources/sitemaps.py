@@ -24,11 +24,12 @@ SITEMAP_NS = "http://www.sitemaps.org/schemas/sitemap/0.9"
 SITEMAP_URL_SCHEMA = "doc_id bigint, pos int, url string"
 
 
-def sitemap_entries(body: str | None) -> list[str]:
+def sitemap_entries(body: str | None, any_depth: bool = False) -> list[str]:
     """The trimmed, non-empty ``url/loc`` texts of a sitemap 0.9 url set, in order.
 
     Malformed XML, another root element or a missing namespace gives none;
-    sitemap indexes are not followed.
+    sitemap indexes are not followed. With ``any_depth``, every ``loc`` of the
+    namespace counts, wherever it stands and whatever the root element is.
     """
     if body is None:
         return []
@@ -36,6 +37,9 @@ def sitemap_entries(body: str | None) -> list[str]:
         root = ET.fromstring(body)
     except ET.ParseError:
         return []
+    if any_depth:
+        texts = ((loc.text or "").strip() for loc in root.iter(f"{{{SITEMAP_NS}}}loc"))
+        return [text for text in texts if text]
     if root.tag != f"{{{SITEMAP_NS}}}urlset":
         return []
     urls = []
@@ -47,18 +51,18 @@ def sitemap_entries(body: str | None) -> list[str]:
     return urls
 
 
-def _parse_batches(batches):
+def _parse_batches(batches, any_depth: bool = False):
     for batch in batches:
         ids, positions, urls = [], [], []
         for doc_id, body in zip(batch["doc_id"], batch["body"]):
-            for pos, url in enumerate(sitemap_entries(body)):
+            for pos, url in enumerate(sitemap_entries(body, any_depth)):
                 ids.append(doc_id)
                 positions.append(pos)
                 urls.append(url)
         yield pd.DataFrame({"doc_id": pd.Series(ids, dtype="int64"), "pos": pd.Series(positions, dtype="int32"), "url": urls})
 
 
-def sitemap_urls(docs: DataFrame) -> DataFrame:
+def sitemap_urls(docs: DataFrame, any_depth: bool = False) -> DataFrame:
     """One row per listed page URL of each stored sitemap, ``pos`` from 0 in document order."""
     xml_docs = docs.where(F.col("content_type") == "application/xml").select("doc_id", "body")
-    return xml_docs.mapInPandas(_parse_batches, SITEMAP_URL_SCHEMA)
+    return xml_docs.mapInPandas(lambda batches: _parse_batches(batches, any_depth), SITEMAP_URL_SCHEMA)

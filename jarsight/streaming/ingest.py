@@ -35,16 +35,25 @@ NET_TRAFFIC_SCHEMA = T.StructType(
 
 
 def cookie_file_stream(
-    spark: SparkSession, source_dir: str, fmt: str = "csv", layout: str = "standard", max_files: int | None = None
+    spark: SparkSession,
+    source_dir: str,
+    fmt: str = "csv",
+    layout: str = "standard",
+    max_files: int | None = None,
+    rejects: bool = False,
 ) -> DataFrame:
-    """Typed cookie rows from files arriving in ``source_dir`` (CSV in a scanner layout, or Parquet)."""
+    """Typed cookie rows from files arriving in ``source_dir`` (CSV in a scanner layout, or Parquet).
+
+    With ``rejects``, lines that do not parse come along in ``rejected_line``.
+    """
     reader = spark.readStream
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     if fmt == "parquet":
-        return reader.schema(COOKIE_SCHEMA).parquet(source_dir).select(*COOKIE_COLUMNS)
+        rows = reader.schema(COOKIE_SCHEMA).parquet(source_dir).select(*COOKIE_COLUMNS)
+        return rows.withColumn("rejected_line", F.lit(None).cast("string")) if rejects else rows
     raw = reader.schema(logs.layout_schema(layout)).options(**logs.csv_options(layout)).csv(source_dir)
-    return logs.typed_cookie_rows(raw, layout)
+    return logs.typed_cookie_rows(raw, layout, rejects)
 
 
 def with_day(rows: DataFrame) -> DataFrame:
@@ -64,9 +73,10 @@ def ingest_cookie_stream(
 
     The Parquet file sink and its checkpoint make the append exactly-once
     across restarts; nothing is deduplicated or dropped. The table is
-    partitioned by UTC day.
+    partitioned by UTC day. Lines that do not parse are stored with it, without
+    a day; ``read_rejected_lines`` returns them.
     """
-    rows = with_day(cookie_file_stream(spark, source_dir, fmt, layout, max_files))
+    rows = with_day(cookie_file_stream(spark, source_dir, fmt, layout, max_files, rejects=True))
     return (
         rows.writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)
@@ -79,7 +89,14 @@ def ingest_cookie_stream(
 
 def read_cookie_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The ingested cookie table, its eleven columns."""
-    return spark.read.parquet(table_path).select(*COOKIE_COLUMNS)
+    table = spark.read.parquet(table_path)
+    rows = table.where("rejected_line IS NULL") if "rejected_line" in table.columns else table
+    return rows.select(*COOKIE_COLUMNS)
+
+
+def read_rejected_lines(spark: SparkSession, table_path: str) -> DataFrame:
+    """The lines of ingested cookie files that did not parse."""
+    return spark.read.parquet(table_path).where("rejected_line IS NOT NULL").select("rejected_line")
 
 
 def stream_tag_hits(

@@ -12,6 +12,7 @@ from .oracle import assert_same
 CASES = [
     ("scan_summary", plan.run_scan_summary, plan.SCAN_SUMMARY_SQL),
     ("latest_cookies", plan.run_latest_cookies, plan.LATEST_COOKIES_SQL),
+    ("long_lived_cookies", plan.run_long_lived_cookies, plan.LONG_LIVED_COOKIES_SQL),
     ("cookie_lifetime", plan.run_cookie_lifetime, plan.COOKIE_LIFETIME_SQL),
     ("cookie_vendor_lookup", plan.run_cookie_vendor_lookup, plan.COOKIE_VENDOR_LOOKUP_SQL),
     ("cookie_detail_report", plan.run_cookie_detail_report, plan.COOKIE_DETAIL_REPORT_SQL),

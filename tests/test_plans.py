@@ -23,7 +23,6 @@ LAZY_JOBS = {
     "tag_vendors_per_site": network.run_tag_vendors_per_site,
     "landing_pages": network.run_landing_pages,
     "document_headers": network.run_document_headers,
-    "flatten_data_layer": network.run_flatten_data_layer,
     "site_audit_overview": network.run_site_audit_overview,
     "cookies_by_name": inventory.run_cookies_by_name,
     "category_mismatches": reconciliation.run_category_mismatches,
