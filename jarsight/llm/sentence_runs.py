@@ -20,6 +20,7 @@ from xxhash import xxh3_64_intdigest
 from .tables import stored
 
 RUN_WORDS = 25
+COMMON_RUNS = 1000
 
 # A sentence ends at a line break, or at closing punctuation before white space.
 SENTENCE = re.compile(r"[^\n]*?(?:[.!?…。]+[\"'”’)\]]*(?=\s)|(?=\n)|\Z)\s*", re.DOTALL)
@@ -89,13 +90,20 @@ def repeated_spans(docs: DataFrame, run_words: int = RUN_WORDS) -> DataFrame:
     """Sentence spans that repeat earlier text: (doc_id, spans array<struct<first, last>>).
 
     Sentences are numbered from 0. Documents without repeats have no row.
+
+    A run that makes up more than one in ``COMMON_RUNS`` of all rows would
+    crowd one task of the join on runs. There are fewer than ``COMMON_RUNS``
+    such runs, so their owners are broadcast instead.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null and text is not null")
     runs = rows.mapInArrow(_runs(run_words), f"doc_id long, runs array<{RUN}>").select("doc_id", F.inline("runs"))
     runs = stored(runs, "sentence-runs")
-    owners = runs.groupBy("run").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("other"))
-    owners = owners.where("owner != other").select("run", "owner")
-    elsewhere = runs.join(owners, "run").where("doc_id != owner").select("doc_id", "first", "last")
+    common = F.count("*") * COMMON_RUNS > runs.count()
+    owners = runs.groupBy("run").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("other"), common.alias("common"))
+    owners = stored(owners.where("owner != other").select("run", "owner", "common"), "run-owners")
+    few = F.broadcast(owners.where("common").select("run", "owner"))
+    others = runs.join(few, "run", "left_anti").join(owners.where("NOT common").select("run", "owner"), "run")
+    elsewhere = runs.join(few, "run").unionByName(others).where("doc_id != owner").select("doc_id", "first", "last")
     spans = elsewhere.union(runs.where("again").select("doc_id", "first", "last")).distinct()
     return spans.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
 
