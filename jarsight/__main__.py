@@ -19,9 +19,31 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import attribution, consent, cookie_reports, discovery, error_reports, inventory, network, reconciliation, storage
+from .plans import (
+    attribution,
+    consent,
+    cookie_reports,
+    discovery,
+    error_reports,
+    inventory,
+    jar_changes,
+    network,
+    reconciliation,
+    storage,
+)
 
-PLAN_MODULES = [cookie_reports, error_reports, consent, network, inventory, reconciliation, attribution, discovery, storage]
+PLAN_MODULES = [
+    cookie_reports,
+    error_reports,
+    consent,
+    jar_changes,
+    network,
+    inventory,
+    reconciliation,
+    attribution,
+    discovery,
+    storage,
+]
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
