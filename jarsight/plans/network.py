@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.patterns import AFTER_CONSENT_PHASES, AFTER_CONSENT_PREFIX, CMP_PATTERNS, NO_GATE_LABEL, TAG_PATTERNS
-from ..operators import pages, snapshots, traffic
+from ..operators import pages, policies, snapshots, traffic
 from ..sources.tables import load
 
 
@@ -60,6 +60,12 @@ def run_document_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.document_headers(load(spark, data_dir, "net_traffic"))
 
 
+def run_csp_tag_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per scan, tag hosts that the main document's content-security policy blocks."""
+    requests = load(spark, data_dir, "net_traffic")
+    return policies.csp_tag_coverage(traffic.tag_hits(requests), requests)
+
+
 def run_scan_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Host of each scanned URL."""
     return pages.scan_domains(load(spark, data_dir, "scan_runs"))
