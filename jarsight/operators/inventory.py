@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.columns import blank_to_null, entries, escape_key, strip_newlines, utc_date
+from ..functions.columns import blank_to_null, entries, escape_key, strip_newlines, url_host, utc_date
 from ..schemas import CMP_DETAIL
 from ..sources.cmp import ITEM_FIELDS
 from .ordering import global_positions, positions_within
@@ -293,3 +293,26 @@ def _domain_cookie_type() -> str:
         "date": "date",
     }
     return "struct<" + ",".join(f"{dst}:{types.get(dst, 'string')}" for dst, _ in DOMAIN_COOKIE_FIELDS) + ">"
+
+
+def inventory_gaps(cookies: DataFrame, reports: DataFrame) -> DataFrame:
+    """Cookies that only a site sets or only its report lists: (site, cookie_name, status, last_seen).
+
+    ``unlisted`` cookies were logged but are missing from the consent
+    platform's report, so its banner cannot govern them; ``unseen`` ones are
+    listed but were never logged. Only sites with both are compared. A leading
+    ``www.`` does not tell sites apart.
+    """
+
+    def site(host):
+        return F.regexp_replace(F.lower(host), r"^www\.", "").alias("site")
+
+    logged = cookies.select(site(url_host("cookie_siteURL")), "cookie_name", "cookie_date", F.lit(True).alias("logged"))
+    listed = reports.select(site(F.col("requested_domain")), F.col("cookieName").alias("cookie_name"), F.lit(False).alias("logged"))
+    rows = logged.unionByName(listed, allowMissingColumns=True).where("site != '' AND cookie_name IS NOT NULL")
+    names = rows.groupBy("site", "cookie_name").agg(
+        F.bool_or("logged").alias("logged"), F.bool_or(~F.col("logged")).alias("listed"), F.max("cookie_date").alias("last_seen")
+    )
+    compared = names.groupBy("site").agg((F.bool_or("logged") & F.bool_or("listed")).alias("both")).where("both")
+    gaps = names.where("logged != listed").join(compared, "site", "left_semi")
+    return gaps.select("site", "cookie_name", F.when(F.col("logged"), "unlisted").otherwise("unseen").alias("status"), "last_seen")

@@ -80,6 +80,12 @@ def run_read_cmp_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return cmp.read_cmp_reports(load(spark, data_dir, "cmp_exports")).drop("fetched_at")
 
 
+def run_cmp_inventory_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cookies that a site sets but its consent platform does not list, and listed ones never seen."""
+    reports = cmp.read_cmp_reports(load(spark, data_dir, "cmp_exports"))
+    return ops.inventory_gaps(load(spark, data_dir, "cookie_log"), reports)
+
+
 def run_reports_for_websites(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report items of every listed website."""
     return ops.item_summary(joined_items(load(spark, data_dir, "cmp_exports")))
@@ -208,6 +214,22 @@ FROM items
 """
 )
 
+CMP_INVENTORY_GAPS_SQL = (
+    "WITH "
+    + _WEBSITES
+    + ", "
+    + _REPORTS
+    + r""",
+g AS (SELECT regexp_replace(lower(regexp_extract(cookie_siteURL, '://([^/?#:]*)', 1)), '^www\.', '') AS site, cookie_name,
+             cookie_date, TRUE AS logged FROM cookie_log
+      UNION ALL SELECT regexp_replace(lower(requested_domain), '^www\.', ''), it.cookieName, NULL, FALSE FROM items),
+n AS (SELECT site, cookie_name, bool_or(logged) AS logged, bool_or(NOT logged) AS listed, max(cookie_date) AS last_seen
+      FROM g WHERE site <> '' AND cookie_name IS NOT NULL GROUP BY 1, 2)
+SELECT site, cookie_name, CASE WHEN logged THEN 'unlisted' ELSE 'unseen' END AS status, last_seen FROM n
+WHERE logged <> listed AND site IN (SELECT site FROM n GROUP BY site HAVING bool_or(logged) AND bool_or(listed))
+"""
+)
+
 _SUMMARY = """
 SELECT website_pos, requested_domain, item_pos, it.cookieName, it.host, it.defaultCategory,
        CAST(coalesce(len(it.domainCookieInfoDtoList), 0) AS INTEGER) AS n_details

@@ -127,3 +127,8 @@ def test_flat_host_entries_equal_the_exploded_lists(spark, mid_dir, odd_dir):
         assert flat_entries.columns == nested.columns
         want = as_bag(spark_rows(nested))
         assert as_bag(spark_rows(flat_entries)) == want and sum(want.values()) > 0
+
+
+def test_inventory_gaps_match_sql(spark, mid_dir, odd_dir):
+    for folder in (mid_dir, odd_dir):
+        assert_same(plan.run_cmp_inventory_gaps(spark, folder), folder, plan.CMP_INVENTORY_GAPS_SQL)
