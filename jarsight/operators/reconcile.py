@@ -127,20 +127,15 @@ def _most_frequent(df: DataFrame, value: str, alias: str) -> DataFrame:
     return best.select(F.col("output_cookie_name").alias(f"_{alias}_name"), alias)
 
 
-def suggest_categories(cookies: DataFrame, registry: DataFrame, flat: DataFrame) -> DataFrame:
-    """Per observed site and cookie name: registry category and the platform's suggestion.
-
-    ``cookie_category`` is the registry category of the exact name, else
-    ``Unknown``. The suggestion is the name's most frequent platform default
-    category other than ``Unknown``; descriptions are the most frequent
-    default and detail descriptions. Frequencies are counted per (name,
-    value) and reduced per name, both map-side combined.
+def described_names(registry: DataFrame, flat: DataFrame) -> DataFrame:
+    """One row per cookie name that the registry or the platform knows.
+
+    ``_reg_cat`` is the registry category of the exact name. The suggestion is
+    the name's most frequent platform default category other than ``Unknown``;
+    descriptions are the most frequent default and detail descriptions.
+    Frequencies are counted per (name, value) and reduced per name, both
+    map-side combined.
     """
-    pairs = (
-        cookies.where(F.col("cookie_siteURL").isNotNull() & F.col("cookie_name").isNotNull())
-        .select("cookie_siteURL", "cookie_name")
-        .distinct()
-    )
     reg = registry.select(F.col("cookie_name").alias("_reg_name"), F.col("category_name").alias("_reg_cat"))
     cat = _most_frequent(
         flat.where(F.col("output_default_category") != "Unknown"), "output_default_category", "suggested_category"
@@ -150,9 +145,22 @@ def suggest_categories(cookies: DataFrame, registry: DataFrame, flat: DataFrame)
     values = ["_reg_cat", "suggested_category", "suggested_description", "cookie_description"]
     tables = [reg, cat, default_desc, detail_desc]
     parts = [table.select(F.col(table.columns[0]).alias("_name"), value) for table, value in zip(tables, values)]
-    # One row per name, so that the observed pairs are joined, and a name found on every site is split, only once.
     names = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
-    names = names.groupBy("_name").agg(*[F.max(value).alias(value) for value in values])
+    return names.groupBy("_name").agg(*[F.max(value).alias(value) for value in values])
+
+
+def suggest_categories(cookies: DataFrame, registry: DataFrame, flat: DataFrame) -> DataFrame:
+    """Per observed site and cookie name: registry category, else ``Unknown``, and the platform's suggestion.
+
+    There is one row of suggestions per name, so the observed pairs are
+    joined, and a name found on every site is split, only once.
+    """
+    pairs = (
+        cookies.where(F.col("cookie_siteURL").isNotNull() & F.col("cookie_name").isNotNull())
+        .select("cookie_siteURL", "cookie_name")
+        .distinct()
+    )
+    names = described_names(registry, flat)
     out = pairs.join(names, pairs["cookie_name"] == names["_name"], "left")
     return out.select(
         "cookie_siteURL",

@@ -15,6 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import inventory as inv
+from ..operators.declaration import cookie_declaration
 from ..operators.ordering import REPORT_ORDERS, order_report
 from ..operators import reconcile as rec
 from ..operators import registry as reg
@@ -148,6 +149,16 @@ def run_suggest_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     return _suggestions(spark, data_dir)
 
 
+def run_publish_cookie_declaration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the stored declaration of each site's cookies in a fresh folder and return it."""
+    exports, sheet = load(spark, data_dir, "cmp_exports"), load(spark, data_dir, "category_sheet")
+    registry = clean_registry(sheet, inventory_plan.batch_time(exports))
+    declaration = cookie_declaration(load(spark, data_dir, "cookie_log"), sheet, registry, inventory_plan.flat_inventory(exports))
+    path = new_work_dir(spark, "cookie-declaration")
+    replace_table(declaration, path)
+    return spark.read.parquet(path)
+
+
 def run_category_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category page rows, flagged when the category is Unknown."""
     return rec.category_report(_suggestions(spark, data_dir))
@@ -278,6 +289,30 @@ sugg AS (
 
 SUGGEST_CATEGORIES_SQL = "WITH " + _SUGGEST + "SELECT * FROM sugg"
 
+PUBLISH_COOKIE_DECLARATION_SQL = (
+    "WITH "
+    + _SUGGEST
+    + """,
+vendors AS (SELECT cookie_name, arg_min(vendor_name, ordinal) AS vendor FROM category_sheet
+            WHERE cookie_name IS NOT NULL AND vendor_name IS NOT NULL GROUP BY 1),
+named AS (SELECT DISTINCT cookie_name, cookie_category, coalesce(cookie_description, suggested_description) AS description FROM sugg),
+logged AS (SELECT *, nullif(lower(regexp_extract(cookie_siteURL, '://([^/?#:]*)', 1)), '') AS site,
+                  epoch_us(cookie_date) / 1000000.0 AS seen, CAST(timezone('UTC', cookie_date) AS DATE) AS day FROM cookie_log),
+latest AS (SELECT * FROM logged WHERE site IS NOT NULL AND cookie_name IS NOT NULL
+           QUALIFY day = max(day) OVER (PARTITION BY site)),
+scans AS (SELECT site, max(cookie_date) AS last_scan FROM latest GROUP BY 1)
+SELECT l.site, l.cookie_name, any_value(n.cookie_category) AS category, any_value(v.vendor) AS vendor,
+       any_value(n.description) AS description,
+       coalesce(list_sort(list(DISTINCT cookie_domain) FILTER (WHERE cookie_domain IS NOT NULL)), []) AS domains,
+       max(CAST(floor((cookie_expires - seen) / 86400) AS BIGINT))
+         FILTER (WHERE isfinite(cookie_expires) AND cookie_expires >= 0 AND cookie_expires >= seen) AS lifetime_days,
+       any_value(s.last_scan) AS last_scan
+FROM latest l JOIN scans s ON l.site = s.site JOIN named n ON l.cookie_name = n.cookie_name
+LEFT JOIN vendors v ON l.cookie_name = v.cookie_name
+GROUP BY 1, 2
+"""
+)
+
 CATEGORY_REPORT_SQL = (
     "WITH " + _SUGGEST + "SELECT *, coalesce(cookie_category = 'Unknown', false) AS is_unknown FROM sugg"
 )

@@ -28,7 +28,7 @@ def sitemap_entries(body: str | None, any_depth: bool = False) -> list[str]:
     """The trimmed, non-empty ``url/loc`` texts of a sitemap 0.9 url set, in order.
 
     Malformed XML, another root element or a missing namespace gives none;
-    sitemap indexes are not followed. With ``any_depth``, every ``loc`` of the
+    sitemap indexes are not followed. With ``any_depth``, every ``url`` of the
     namespace counts, wherever it stands and whatever the root element is.
     """
     if body is None:
@@ -37,13 +37,11 @@ def sitemap_entries(body: str | None, any_depth: bool = False) -> list[str]:
         root = ET.fromstring(body)
     except ET.ParseError:
         return []
-    if any_depth:
-        texts = ((loc.text or "").strip() for loc in root.iter(f"{{{SITEMAP_NS}}}loc"))
-        return [text for text in texts if text]
-    if root.tag != f"{{{SITEMAP_NS}}}urlset":
+    if not any_depth and root.tag != f"{{{SITEMAP_NS}}}urlset":
         return []
+    find = root.iter if any_depth else root.findall
     urls = []
-    for url in root.findall(f"{{{SITEMAP_NS}}}url"):
+    for url in find(f"{{{SITEMAP_NS}}}url"):
         loc = url.find(f"{{{SITEMAP_NS}}}loc")
         text = (loc.text or "").strip() if loc is not None else ""
         if text:

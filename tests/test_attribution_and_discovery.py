@@ -113,6 +113,50 @@ def test_crawl_hand_case(spark):
     assert got == {("https://a.example/", 0), ("https://a.example/b", 1), ("https://a.example/b#top", 2)}
 
 
+def test_crawl_with_several_scopes_per_seed(spark):
+    lk = spark.createDataFrame([("s", 0, "a1"), ("a1", 0, "b1"), ("b1", 0, "c1"), ("b1", 1, "a1")], links.LINK_SCHEMA)
+    seeds = spark.createDataFrame([("s", "a"), ("s", "b"), ("s", "b")], "seed string, scope string")
+    assert {tuple(r) for r in links.crawl_reachable(lk, seeds).collect()} == {("s", "s", 0), ("s", "a1", 1), ("s", "b1", 2)}
+
+
+def test_sitemap_coverage(spark):
+    listed = spark.createDataFrame(
+        [("https://A.example/map.xml", "https://a.example/x#top"), ("https://a.example/2.xml", "https://a.example/lost"),
+         ("https://a.example/2.xml", "https://a.example/lost"), ("https://c.example/map.xml", "https://c.example/")],
+        "sitemap string, url string",
+    )
+    home = "https://a.example/"
+    reached = spark.createDataFrame(
+        [(home, home, 0), (home, "https://a.example/x", 2), (home, "https://a.example/x#part", 1),
+         (home, "https://other.example/?from=a.example", 1)],
+        "seed string, url string, depth int",
+    )
+    found = {tuple(r) for r in links.sitemap_coverage(listed, reached).collect()}
+    assert found == {
+        ("a.example", home, False, 0),
+        ("a.example", "https://a.example/x", True, 1),
+        ("a.example", "https://a.example/lost", True, None),
+        ("c.example", "https://c.example/", True, None),
+    }
+
+
+def test_sitemap_coverage_over_table(spark, mid_dir):
+    def host(url):
+        return url.split("://")[1].lower().replace("?", "/").replace("#", "/").replace(":", "/").split("/")[0]
+
+    want = {}
+    for seed, url, depth in discovery.run_crawl_reachable(spark, mid_dir).collect():
+        if "://" in url and host(url) == host(seed):
+            key = host(seed), url.split("#")[0]
+            want[key] = False, min(depth, want.get(key, (False, depth))[1])
+    for doc in spark.read.parquet(f"{mid_dir}/web_docs.parquet").where("content_type = 'application/xml'").collect():
+        for url in sitemaps.sitemap_entries(doc["body"], any_depth=True):
+            key = host(doc["url"]), url.split("#")[0]
+            want[key] = True, want.get(key, (True, None))[1]
+    found = {(r["site"], r["url"]): (r["listed"], r["depth"]) for r in discovery.run_sitemap_coverage(spark, mid_dir).collect()}
+    assert found == want and len({value[0] for value in want.values()}) == 2
+
+
 def test_crawl_matches_brute_force(spark, mid_dir):
     docs = spark.read.parquet(f"{mid_dir}/web_docs.parquet")
     lk = links.page_links(docs)

@@ -112,8 +112,11 @@ def test_own_phases_site_column_and_nested_locations(spark):
     found = {r["name"]: r["status"] for r in snapshots.consent_delta(rows, ["open"], ["agree"]).collect()}
     assert found == {"a": "without_consent", "b": "after_consent"}
     assert {r["cookie_siteURL"] for r in snapshots.stamp_snapshots(rows, "start_url").collect()} == {"https://a.example/start"}
-    index = '<sitemapindex xmlns="http://www.sitemaps.org/schemas/sitemap/0.9"><sitemap><loc>https://a.example/x</loc></sitemap></sitemapindex>'
-    assert sitemap_entries(index) == [] and sitemap_entries(index, any_depth=True) == ["https://a.example/x"]
+    nested = (
+        '<sites xmlns="http://www.sitemaps.org/schemas/sitemap/0.9"><sitemap><loc>https://a.example/map</loc></sitemap>'
+        "<urlset><url><loc>https://a.example/x</loc></url></urlset></sites>"
+    )
+    assert sitemap_entries(nested) == [] and sitemap_entries(nested, any_depth=True) == ["https://a.example/x"]
 
 
 def test_suggestions_for_a_name_found_on_every_site(spark):

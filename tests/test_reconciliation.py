@@ -6,6 +6,7 @@ import pytest
 
 from jarsight.operators import reconcile as rec
 from jarsight.operators import registry as reg
+from jarsight.operators.declaration import declared_cookies
 from jarsight.plans import reconciliation as plan
 from jarsight.sources.registry import read_registry
 
@@ -22,6 +23,7 @@ CASES = [
     ("daily_change_log", plan.run_daily_change_log, plan.DAILY_CHANGE_LOG_SQL),
     ("reconcile_categories", plan.run_reconcile_categories, plan.RECONCILE_CATEGORIES_SQL),
     ("suggest_categories", plan.run_suggest_categories, plan.SUGGEST_CATEGORIES_SQL),
+    ("publish_cookie_declaration", plan.run_publish_cookie_declaration, plan.PUBLISH_COOKIE_DECLARATION_SQL),
     ("category_report", plan.run_category_report, plan.CATEGORY_REPORT_SQL),
     ("ordered_category_report", plan.run_ordered_category_report, plan.ORDERED_CATEGORY_REPORT_SQL),
 ]
@@ -90,3 +92,21 @@ def test_empty_day_still_logs_a_row(spark, scratch):
     again = plan.upsert_change_log(rec.daily_change_log(empty, T0), os.path.join(scratch, "log2"), os.path.join(scratch, "log3"))
     assert sorted(r["day"] for r in second.collect()) == ["01-01-2024", "02-01-2024"]
     assert sorted(again.collect()) == sorted(second.collect())
+
+
+def test_declaration_covers_the_latest_day_of_each_host(spark):
+    new, old = dt.datetime(2024, 1, 2, 10), dt.datetime(2024, 1, 1, 10)
+    epoch = new.replace(tzinfo=dt.timezone.utc).timestamp()
+    rows = [
+        ("https://A.example/x?q=1", "id", ".a.example", epoch + 86400 * 9.5, new),
+        ("https://a.example:8443/", "id", "b.example", -1.0, new),
+        ("https://a.example/", "id", None, float("nan"), new),
+        ("https://a.example/", "gone", "a.example", epoch, old),
+        ("https://b.example/", "late", "b.example", 5.0, old),
+        ("no host", "x", "x", 1.0, new),
+        (None, "x", "x", 1.0, new),
+        ("https://a.example/", None, "x", 1.0, new),
+    ]
+    log = spark.createDataFrame(rows, "cookie_siteURL string, cookie_name string, cookie_domain string, cookie_expires double, cookie_date timestamp")
+    found = {tuple(r)[:2]: tuple(r)[2:4] for r in declared_cookies(log).collect()}
+    assert found == {("a.example", "id"): ([".a.example", "b.example"], 9), ("b.example", "late"): (["b.example"], None)}
