@@ -133,9 +133,10 @@ class LatestDaySummary:
        sites plus every other site of the previous version. The published
        summary is the greatest version.
 
-    Work per batch is bounded by the days the batch touches and the number
-    of sites, not by the table's size or the stream's history. A replayed
-    batch starts again from the version before it.
+    A batch opens only the folders of the days it touches and of the version
+    before it, so its work, file listing included, is bounded by those days
+    and the number of sites, not by the stream's history. A replayed batch
+    starts again from the version before it.
     """
 
     def __init__(self, root: str):
@@ -144,6 +145,9 @@ class LatestDaySummary:
 
     def _published(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
         """The summary version in force before ``batch_id``, with ``latest_day``."""
+        previous = f"{self.versions}/version={batch_id - 1}"
+        if stored_schema(spark, previous) is not None:
+            return spark.read.parquet(previous)
         return summary_version(spark, self.versions, before=batch_id)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -163,7 +167,7 @@ class LatestDaySummary:
             .parquet(self.table)
         )
         touched = (
-            rows.where(F.col("cookie_siteURL").isNotNull())
+            rows.where(F.col("cookie_siteURL").isNotNull() & F.col("cookie_day").isNotNull())
             .groupBy(F.col("cookie_siteURL").alias("site"))
             .agg(F.max("cookie_day").alias("batch_day"))
         )
@@ -179,8 +183,11 @@ class LatestDaySummary:
         )
         days = [r[0] for r in candidates.select("cookie_day").distinct().collect()]
         if not days:
+            if current is not None:
+                self._publish(current, batch_id)
             return
-        stored = spark.read.parquet(self.table).where(F.col("cookie_day").isin(days))
+        folders = [f"{self.table}/cookie_day={day}" for day in days]
+        stored = spark.read.option("basePath", self.table).parquet(*folders)
         affected = stored.join(
             candidates.withColumnRenamed("site", "cookie_siteURL"), ["cookie_siteURL", "cookie_day"], "left_semi"
         )
@@ -196,7 +203,9 @@ class LatestDaySummary:
                 F.col("cookie_day").alias("latest_day"),
             )
         )
-        version = recount if current is None else upsert_by_key(current, recount, "cookie_siteURL")
+        self._publish(recount if current is None else upsert_by_key(current, recount, "cookie_siteURL"), batch_id)
+
+    def _publish(self, version: DataFrame, batch_id: int) -> None:
         (
             version.withColumn("version", F.lit(batch_id).cast("bigint"))
             .write.mode("overwrite")

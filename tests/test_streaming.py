@@ -125,3 +125,13 @@ def test_replayed_batch_changes_nothing(spark, work):
     assert as_bag(spark_rows(ingest.published_summary(spark, root))) == as_bag(spark_rows(want))
     stored = ingest.read_cookie_table(spark, f"{root}/cookies")
     assert as_bag(spark_rows(stored)) == as_bag(WAVES[0] + WAVES[1])
+
+
+def test_batches_that_change_no_site_keep_the_summary(spark, work):
+    step = ingest.LatestDaySummary(f"{work}/state")
+    undated = [_cookie(None, "https://a.example/", "_ga"), _cookie(None, "https://c.example/", "_ga")]
+    batches = [undated, WAVES[1], undated, WAVES[2][:1], WAVES[0][2:]]
+    for number, rows in enumerate(batches):
+        step(spark.createDataFrame(rows, COOKIE_SCHEMA), number)
+    want = cookie_ops.scan_summary(spark.createDataFrame(sum(batches, []), COOKIE_SCHEMA))
+    assert as_bag(spark_rows(ingest.published_summary(spark, f"{work}/state"))) == as_bag(spark_rows(want))
