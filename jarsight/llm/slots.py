@@ -47,9 +47,10 @@ def rebalanced(slot_map: DataFrame, sizes: DataFrame, shards: int) -> DataFrame:
     """
     sized = slot_map.join(F.broadcast(sizes.select("virtual_slot", "bytes")), "virtual_slot", "left")
     sized = sized.select("version", "virtual_slot", "shard", F.coalesce("bytes", F.lit(0)).alias("bytes"))
-    share = sized.agg((F.sum("bytes") / shards).alias("share"))
     largest_first = Window.partitionBy("shard").orderBy(F.desc("bytes"), "virtual_slot")
-    filled = sized.crossJoin(F.broadcast(share)).withColumn("filled", F.sum("bytes").over(largest_first))
+    filled = sized.select(
+        "*", F.sum("bytes").over(largest_first).alias("filled"), (F.sum("bytes").over(Window.partitionBy()) / shards).alias("share")
+    )
     stays = (F.col("filled") <= F.col("share")) & (F.col("shard") < shards)
 
     loose = F.sort_array(F.collect_list(F.when(~stays, F.struct("bytes", "virtual_slot"))), asc=False)
