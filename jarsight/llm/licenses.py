@@ -2,8 +2,9 @@
 
 A text that repeats a license notice compresses to almost nothing when the
 notice is the compressor's dictionary. Lines that speak of licensing are
-compressed with every known notice; the notice that saves most is confirmed
-or refused by the exact differences in wording.
+compressed with every known notice; in the order of what they save, notices are
+confirmed or refused by the exact differences in wording. A notice may be
+wrapped over several lines.
 """
 
 from __future__ import annotations
@@ -42,7 +43,6 @@ NOTICES = [
 
 CUE = re.compile(r"licen[cs]|copyright|redistribut|permission|public domain|\bCC0|\bCC BY", re.IGNORECASE)
 WORD = re.compile(r"[a-z0-9]+(?:[.-][a-z0-9]+)*")
-CANDIDATES = 3
 AROUND = 400
 # Words that don't change which license a notice names.
 FILLER = frozenset("a an and are as at by file in is it of on project program released software the this to under work code licensed license distributed available".split())
@@ -66,6 +66,7 @@ class NoticeMatcher:
 
     def __init__(self, notices: list[tuple[str, str]]):
         self.notices = [(name, WORD.findall(text.lower())) for name, text in notices]
+        self.needed = [frozenset(notice) - FILLER for _, notice in self.notices]
         self.plain = zstandard.ZstdCompressor(level=3)
         self.trained = []
         for _, text in notices:
@@ -88,7 +89,9 @@ class NoticeMatcher:
         """
         words = WORD.findall(line.lower())
         confirmed = []
-        for saved, i in self.savings(line)[:CANDIDATES]:
+        for saved, i in self.savings(line):
+            if not self.needed[i].issubset(words):
+                continue
             name, notice = self.notices[i]
             steps = SequenceMatcher(None, notice, words, autojunk=False).get_opcodes()
             missing = [word for kind, a, b, _, _ in steps if kind != "equal" for word in notice[a:b]]
@@ -102,13 +105,40 @@ class NoticeMatcher:
         return name, -saved, differing
 
 
+def notices_in(matcher: NoticeMatcher, text: str) -> list[tuple[int, str, float, list[str]]]:
+    """Notices in a text as (line, license, saved share, differing words).
+
+    A line that speaks of licensing but repeats no notice by itself is matched
+    once more with its neighbours, up to the next blank line or notice.
+    """
+    lines = text.split("\n") if CUE.search(text) else []
+    found = {n: [match for part in parts if (match := matcher.match(part))] for n, line in enumerate(lines) if (parts := blocks(line))}
+
+    def joins(number: int) -> bool:
+        return 0 <= number < len(lines) and bool(lines[number].strip()) and not found.get(number)
+
+    wrapped: dict[str, int] = {}
+    for number in [n for n, matches in found.items() if not matches and len(lines[n]) <= 2 * AROUND]:
+        parts, last = [lines[number - 1][-AROUND:]] if joins(number - 1) else [], number
+        parts.append(lines[number])
+        while joins(last + 1) and sum(map(len, parts)) + len(lines[last + 1]) <= 3 * AROUND:
+            last += 1
+            parts.append(lines[last])
+        match = matcher.match(" ".join(parts)) if len(parts) > 1 else None
+        if match and wrapped.get(match[0], -1) < number:
+            wrapped[match[0]] = last
+            found[number] = [match]
+    return [(number, *match) for number, matches in sorted(found.items()) for match in matches]
+
+
 def license_notices(docs: DataFrame, notices: list[tuple[str, str]] | None = None) -> DataFrame:
     """License notices in documents: (doc_id, line, license, saved, differences).
 
-    One row per line, or part of a long line, that repeats a notice; ``line`` counts from 0. ``saved``
-    is the share of the line's compressed size that the notice saves, and
-    ``differences`` lists the filler words in which they differ. Null and
-    empty texts have no notices.
+    One row per line, or part of a long line, that repeats a notice; ``line``
+    counts from 0. A notice wrapped over several lines has the row of the first
+    line that speaks of licensing. ``saved`` is the share of the compressed
+    size that the notice saves, and ``differences`` lists the filler words in
+    which they differ. Null and empty texts have no notices.
     """
     known = NOTICES if notices is None else notices
 
@@ -117,8 +147,7 @@ def license_notices(docs: DataFrame, notices: list[tuple[str, str]] | None = Non
         for batch in batches:
             rows = []
             for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
-                for number, line in enumerate((text or "").split("\n") if CUE.search(text or "") else []):
-                    rows += [(doc, number, *found) for block in blocks(line) if (found := matcher.match(block))]
+                rows += [(doc, *found) for found in notices_in(matcher, text or "")]
             kinds = [pa.int64(), pa.int64(), pa.string(), pa.float64(), pa.list_(pa.string())]
             columns = [pa.array([row[i] for row in rows], kind) for i, kind in enumerate(kinds)]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "line", "license", "saved", "differences"])

@@ -205,10 +205,13 @@ def test_license_notices_are_told_apart(make_docs):
         "Licensed under CC BY-SA 4.0.",
         "He studied license law at MIT and held a licence to drive.",
         "Licensed under the Apache License, Version 1.1.",
+        "Terms of this license follow.\nReleased under the MIT License.\nCopyright by the authors.",
+        "notes\n\nPermission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation"
+        "\nfiles (the \"Software\"), to deal in the Software without restriction, and permission\nto do more.\n\nNo license here.",
         *ODD,
     ]
     found = [(r["doc_id"], r["line"], r["license"]) for r in licenses.license_notices(make_docs(texts)).orderBy("doc_id").collect()]
-    assert found == [(0, 1, "MIT"), (1, 0, "GPL-2.0-only"), (2, 0, "CC-BY-SA-4.0")]
+    assert found == [(0, 1, "MIT"), (1, 0, "GPL-2.0-only"), (2, 0, "CC-BY-SA-4.0"), (5, 1, "MIT"), (6, 2, "MIT")]
 
 
 def test_shards_have_near_equal_bytes_and_move_few_slots(spark, make_docs, scratch):
