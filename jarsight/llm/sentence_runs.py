@@ -19,7 +19,7 @@ from xxhash import xxh3_64_intdigest
 
 from .tables import stored
 
-RUN_WORDS = 25
+RUN_WORDS = 20
 COMMON_RUNS = 1000
 
 # A sentence ends at a line break, or at closing punctuation before white space.
