@@ -1,9 +1,9 @@
 """Quality rules: text statistics and lines that recur across a host's documents.
 
 Lines are normalised (ASCII lower case, single spaces) and hashed. A line is
-boilerplate on a host when it stands in many documents there that otherwise
-differ. Its words don't count for the document; one that has little else is
-rejected.
+boilerplate on a host when it stands in many documents there that say different
+things in the lines that are their own. Its words don't count for the document;
+one that has little else is rejected.
 """
 
 from __future__ import annotations
@@ -14,18 +14,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .tables import stored
-from .text import MIX, hashed, utf8_texts, window_hashes
+from .text import MIX, SHIFT, hashed, utf8_texts, window_hashes
 
 MIN_WORDS = 20
 REPEAT_WINDOW = 8
 MAX_REPEAT_PERCENT = 30
 MAX_DOCUMENTS = 50
 MAX_REMOVED_PERCENT = 80
+LOOK_MIXES = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
+LOOKS = [f"look{number}" for number in range(len(LOOK_MIXES))]
 
 STATISTICS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 PROFILE_SCHEMA = (
-    "doc_id long, host string, text_key long, " + ", ".join(f"{c} long" for c in STATISTICS) + ", look long, "
-    "lines array<struct<line: long, words: long>>"
+    "doc_id long, host string, text_key long, " + ", ".join(f"{c} long" for c in STATISTICS) + ", "
+    "lines array<struct<line: long, words: long, " + ", ".join(f"{look}: int" for look in LOOKS) + ">>"
 )
 SYMBOLS = b"#*$%&|<>"
 CONTINUATION = bytes(range(0x80, 0xC0))
@@ -57,32 +59,45 @@ def text_statistics(text: bytes) -> tuple[int, int, int, int, int]:
     )
 
 
-def _look(text: bytes) -> int:
-    """A number that copies with small changes mostly share and other texts mostly do not."""
-    words = hashed(text.lower().split())
+def _line_looks(lines: list[bytes]) -> list[np.ndarray]:
+    """Per line the smallest hash of its word pairs, under each of several hash functions.
+
+    The smallest over some lines of a text is a look of these lines. Texts that
+    differ in a few words have most looks in common, others hardly any.
+    """
+    split = [line.split() for line in lines]
+    words = hashed([word for line in split for word in line])
     if not len(words):
-        return 0
-    return int((words.min() ^ (words * MIX).min()).view(np.int64))
+        return [np.empty(0, np.int32) for _ in LOOKS]
+    ends = np.cumsum([len(line) for line in split])
+    following = np.append(words[1:], np.uint64(0))
+    following[ends - 1] = 0
+    pairs = (words * MIX) ^ following
+    pairs ^= pairs >> SHIFT
+    starts = np.append(0, ends[:-1])
+    return [np.minimum.reduceat((pairs * mix) >> np.uint64(33), starts).astype(np.int32) for mix in LOOK_MIXES]
 
 
 def _profile(batches):
     for batch in (batch.slice(start, 1000) for batch in batches for start in range(0, batch.num_rows, 1000)):
-        statistics, looks, lines = [], [], []
+        statistics, ends, found = [], [0], []
         for text in utf8_texts(batch["text"]):
             statistics.append(text_statistics(text))
-            looks.append(_look(text))
             normal = {}
             for line in text.lower().split(b"\n"):
                 if words := line.split():
                     key = b" ".join(words)
                     normal[key] = normal.get(key, 0) + len(words)
-            hashes = hashed(list(normal)).view(np.int64).tolist()
-            lines.append([{"line": line, "words": words} for line, words in zip(hashes, normal.values())])
-        columns = [pa.array(column, pa.int64()) for column in zip(*statistics)] or [pa.array([], pa.int64())] * 5
-        line_type = pa.list_(pa.struct([("line", pa.int64()), ("words", pa.int64())]))
+            lines = list(normal)
+            found.append([hashed(lines).view(np.int64), np.fromiter(normal.values(), np.int64, len(lines)), *_line_looks(lines)])
+            ends.append(ends[-1] + len(lines))
+        if not found:
+            continue
+        fields = [pa.array(np.concatenate(column)) for column in zip(*found)]
+        lines = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(fields, ["line", "words", *LOOKS]))
         yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"], batch["host"], batch["text_key"], *columns, pa.array(looks, pa.int64()), pa.array(lines, line_type)],
-            ["doc_id", "host", "text_key", *STATISTICS, "look", "lines"],
+            [batch["doc_id"], batch["host"], batch["text_key"], *(pa.array(column, pa.int64()) for column in zip(*statistics)), lines],
+            ["doc_id", "host", "text_key", *STATISTICS, "lines"],
         )
 
 
@@ -96,16 +111,30 @@ def _keyed(docs: DataFrame, host: str) -> DataFrame:
 
 
 def frequent_lines(profiles: DataFrame, max_documents: int = MAX_DOCUMENTS) -> DataFrame:
-    """Keys of the lines that stand in more than ``max_documents`` different documents of a host.
+    """Where boilerplate stands: (row, line, words) of lines in more than ``max_documents`` different documents of a host.
 
-    Copies of one document, exact or with small changes, count once. If most
-    of a line's documents are such copies, it is part of their text and not
-    boilerplate.
+    Lines in that many texts are set aside first, and documents are told apart
+    by what is left. Those that say nearly the same there, such as copies of
+    one document with small changes, count once.
     """
-    lines = profiles.select("host", "look", F.explode("lines.line").alias("line"))
-    per_look = lines.groupBy(F.xxhash64("host", "line").alias("key"), "look").agg(F.count("*").alias("documents"))
-    counts = per_look.groupBy("key").agg(F.count("*").alias("different"), F.sum("documents").alias("documents"))
-    return counts.where((F.col("different") > max_documents) & (2 * F.col("different") > F.col("documents"))).select("key")
+    lines = profiles.select("row", "host", "text_key", F.explode("lines").alias("line"))
+    lines = lines.select("row", "text_key", F.xxhash64("host", "line.line").alias("key"), "line.line", "line.words")
+    texts = lines.select("key", "text_key").distinct().groupBy("key").agg(F.count("*").alias("texts"))
+    widespread = stored(texts.where(F.col("texts") > max_documents).select("key"), "widespread-lines")
+    shared = stored(lines.join(widespread, "key"), "shared-lines")
+
+    aside = shared.groupBy("row").agg(F.collect_list("line").alias("aside"))
+    own = F.filter("lines", lambda line: ~F.array_contains("aside", line["line"]))
+    own = profiles.select("row", "lines").join(aside, "row").select("row", own.alias("own"))
+    looks = F.array(*[F.coalesce(F.array_min(F.col("own")[look]), F.lit(-1)) for look in LOOKS])
+    own = stored(own.select("row", looks.alias("looks")), "own-looks")
+
+    seen = shared.select("row", "text_key", "key").join(own, "row").select("key", "text_key", F.posexplode("looks").alias("kind", "look"))
+    first = seen.groupBy("key", "kind", "look").agg(F.min("text_key").alias("text_key"))
+    different = first.groupBy("key", "text_key").agg(F.count("*").alias("new")).where(F.col("new") == len(LOOKS))
+    counts = different.groupBy("key").agg(F.count("*").alias("different"))
+    frequent = stored(counts.where(F.col("different") > max_documents).select("key"), "frequent-lines")
+    return shared.join(frequent, "key").select("row", "line", "words")
 
 
 def quality_verdicts(docs: DataFrame, host: str = "source", max_documents: int = MAX_DOCUMENTS) -> DataFrame:
@@ -118,10 +147,7 @@ def quality_verdicts(docs: DataFrame, host: str = "source", max_documents: int =
     """
     rows = _keyed(docs, host).mapInArrow(_profile, PROFILE_SCHEMA)
     profiles = stored(rows.withColumn("row", F.monotonically_increasing_id()), "line-profiles")
-    frequent = stored(frequent_lines(profiles, max_documents), "frequent-lines")
-    lines = profiles.select("row", "host", F.explode("lines").alias("line"))
-    lines = lines.select("row", F.xxhash64("host", "line.line").alias("key"), "line.words")
-    removed = lines.join(frequent, "key").groupBy("row").agg(F.sum("words").alias("removed_words"))
+    removed = frequent_lines(profiles, max_documents).groupBy("row").agg(F.sum("words").alias("removed_words"))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     result = profiles.drop("lines").join(removed, "row", "left").withColumn("base_failed", failed)
     result = result.withColumn("removed_words", F.coalesce("removed_words", F.lit(0)))

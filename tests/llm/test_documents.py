@@ -155,6 +155,21 @@ def test_quality_statistics_and_boilerplate(make_docs):
     assert {r["doc_id"] for r in rest.collect()} == {i for i, r in found.items() if r["kept"]}
 
 
+def test_pages_that_are_mostly_template_are_rejected(make_docs):
+    rng = random.Random(37)
+    template = "\n".join(" ".join(words(rng, 10)) for _ in range(20))
+    pages = [f"{template}\n{' '.join(words(rng, rng.randrange(20, 50)))}" for _ in range(400)]
+    article = [words(rng, 12) for _ in range(15)]
+    copies = []
+    for _ in range(400):  # each has one word changed in one of its lines
+        lines = [list(line) for line in article]
+        lines[rng.randrange(15)][rng.randrange(12)] = f"changed{rng.randrange(10**6)}"
+        copies.append("\n".join(map(" ".join, lines)))
+    found = {r["doc_id"]: r for r in line_rules.quality_verdicts(make_docs(pages + copies)).collect()}
+    assert all(found[i]["removed_words"] == 200 and not found[i]["kept"] for i in range(400) if found[i]["n_words"] < 250)
+    assert all(found[i]["kept"] and not found[i]["removed_words"] for i in range(400, 800))
+
+
 def test_model_beats_word_counts_on_held_out_texts(make_docs):
     rng = random.Random(19)
     languages = [[f"{a}{b}{end}" for a in "bcdfg" for b in "aeiou"] for end in ("tion", "eau", "keit")]
