@@ -17,9 +17,17 @@ from jarsight.llm.tables import stored
 from jarsight.sources.tables import load
 
 
+def _measured(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``n_chars``, if it has that column, as long as the text now is."""
+    if "n_chars" not in docs.columns:
+        return docs
+    length = F.coalesce(F.length("text"), "n_chars").cast(docs.schema["n_chars"].dataType)
+    return docs.withColumn("n_chars", length)
+
+
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the quality rules reject."""
-    return line_rules.without_rejected(docs)
+    """Drop documents that the quality rules reject, and boilerplate lines from the others; ``n_chars`` follows."""
+    return _measured(line_rules.without_rejected(docs))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,11 +42,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def redact_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by its kind; ``n_chars`` follows the new text."""
-    clean = private_data.redacted(docs)
-    if "n_chars" in clean.columns:
-        length = F.coalesce(F.length("text"), "n_chars").cast(docs.schema["n_chars"].dataType)
-        clean = clean.withColumn("n_chars", length)
-    return clean
+    return _measured(private_data.redacted(docs))
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

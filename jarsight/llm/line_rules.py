@@ -137,6 +137,20 @@ def frequent_lines(profiles: DataFrame, max_documents: int = MAX_DOCUMENTS) -> D
     return shared.join(frequent, "key").select("row", "line", "words")
 
 
+def _judged(docs: DataFrame, host: str, max_documents: int) -> DataFrame:
+    """Per input row the columns of the verdicts, its host and the hashes of its boilerplate lines."""
+    rows = _keyed(docs, host).mapInArrow(_profile, PROFILE_SCHEMA)
+    profiles = stored(rows.withColumn("row", F.monotonically_increasing_id()), "line-profiles")
+    removed = frequent_lines(profiles, max_documents).groupBy("row")
+    removed = removed.agg(F.sum("words").alias("removed_words"), F.collect_list("line").alias("boilerplate"))
+    failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
+    result = profiles.drop("lines").join(removed, "row", "left").withColumn("base_failed", failed)
+    result = result.withColumn("removed_words", F.coalesce("removed_words", F.lit(0)))
+    depleted = 100 * F.col("removed_words") > MAX_REMOVED_PERCENT * F.col("n_words")
+    kept = ~F.col("base_failed") & ~depleted
+    return result.withColumn("kept", kept)
+
+
 def quality_verdicts(docs: DataFrame, host: str = "source", max_documents: int = MAX_DOCUMENTS) -> DataFrame:
     """Per input row: doc_id, text statistics, ``base_failed``, ``removed_words`` and ``kept``.
 
@@ -145,21 +159,34 @@ def quality_verdicts(docs: DataFrame, host: str = "source", max_documents: int =
     than 80 percent of their words stand in boilerplate lines. A null text
     has no words and fails. Documents without a host form a host of their own.
     """
-    rows = _keyed(docs, host).mapInArrow(_profile, PROFILE_SCHEMA)
-    profiles = stored(rows.withColumn("row", F.monotonically_increasing_id()), "line-profiles")
-    removed = frequent_lines(profiles, max_documents).groupBy("row").agg(F.sum("words").alias("removed_words"))
-    failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
-    result = profiles.drop("lines").join(removed, "row", "left").withColumn("base_failed", failed)
-    result = result.withColumn("removed_words", F.coalesce("removed_words", F.lit(0)))
-    depleted = 100 * F.col("removed_words") > MAX_REMOVED_PERCENT * F.col("n_words")
-    kept = ~F.col("base_failed") & ~depleted
-    return result.select("doc_id", *STATISTICS, "base_failed", "removed_words", kept.alias("kept"), "text_key")
+    judged = _judged(docs, host, max_documents)
+    return judged.select("doc_id", *STATISTICS, "base_failed", "removed_words", "kept", "text_key")
+
+
+def without_lines(text: bytes, boilerplate: list[int]) -> bytes:
+    """The text without the lines whose normal form has one of these hashes."""
+    lines, unwanted = text.split(b"\n"), np.array(boilerplate, np.int64)
+    hashes = hashed([b" ".join(line.lower().split()) for line in lines]).view(np.int64)
+    return b"\n".join(line for line, drop in zip(lines, np.isin(hashes, unwanted)) if not drop)
 
 
 def without_rejected(docs: DataFrame, host: str = "source", max_documents: int = MAX_DOCUMENTS) -> DataFrame:
-    """The rows of ``docs`` that the quality rules keep, with their columns and whole texts."""
-    verdicts = quality_verdicts(docs, host, max_documents).where(~F.col("kept")).select(
-        F.col("doc_id").alias("rejected_id"), F.col("text_key").alias("rejected_key")
-    )
-    same = docs["doc_id"].eqNullSafe(F.col("rejected_id")) & (F.xxhash64(docs["text"]) == F.col("rejected_key"))
-    return docs.join(verdicts, same, "left_anti")
+    """The rows of ``docs`` that the quality rules keep, with their columns; ``text`` loses its boilerplate lines."""
+    judged = _judged(docs, host, max_documents).where(~F.col("kept") | F.col("boilerplate").isNotNull())
+    keys = ["judged_id", "judged_host", "judged_text"]
+    judged = judged.select(*[F.col(c).alias(key) for c, key in zip(["doc_id", "host", "text_key"], keys)], "kept", "boilerplate")
+    judged = judged.withColumnsRenamed({"kept": "judged_kept", "boilerplate": "judged_lines"}).dropDuplicates(keys)
+    judged = stored(judged, "line-verdicts")
+    same = docs["doc_id"].eqNullSafe(F.col("judged_id")) & docs[host].cast("string").eqNullSafe(F.col("judged_host"))
+    found = docs.join(judged, same & (F.xxhash64(docs["text"]) == F.col("judged_text")), "left")
+    found = found.where(F.coalesce("judged_kept", F.lit(True))).select(*docs.columns, "judged_lines")
+
+    def clean(batches):
+        for batch in batches:
+            texts, lines = batch["text"].cast(pa.binary()).to_pylist(), batch["judged_lines"].to_pylist()
+            texts = [without_lines(text, unwanted) if unwanted else text for text, unwanted in zip(texts, lines)]
+            columns = {name: batch[name] for name in docs_columns} | {"text": pa.array(texts, pa.binary()).cast(pa.string())}
+            yield pa.RecordBatch.from_arrays(list(columns.values()), docs_columns)
+
+    docs_columns = docs.columns
+    return found.mapInArrow(clean, docs.schema)

@@ -42,6 +42,16 @@ def test_each_stage_drops_only_what_it_should(spark, folder, word_tokenizer):
     assert set(result) == kept[-1] and min(result.values()) > 100
 
 
+def test_kept_texts_lose_their_boilerplate(spark, make_docs):
+    rng = random.Random(41)
+    own = [" ".join(f"w{rng.randrange(10**6)}" for _ in range(40)) for _ in range(61)]
+    texts = [f"Home  About\n{text}\n\nall rights É reserved" for text in own[:60]] + [own[60]]
+    docs = make_docs([*enumerate(texts), (0, texts[0])])
+    found = corpus_pipeline.keep_good_texts(spark, docs, "").collect()
+    assert sorted((r["doc_id"], r["text"]) for r in found) == sorted([(i, f"{text}\n") for i, text in enumerate(own[:60])] + [(0, f"{own[0]}\n"), (60, own[60])])
+    assert all(r["n_chars"] == len(r["text"]) for r in found)
+
+
 def test_empty_table(spark, folder, scratch, word_tokenizer):
     path = f"{scratch}/pipeline-empty"
     spark.read.parquet(f"{folder}/documents.parquet").where("doc_id < 0").write.parquet(f"{path}/documents.parquet")
