@@ -10,7 +10,6 @@ wrapped over several lines.
 from __future__ import annotations
 
 import re
-from difflib import SequenceMatcher
 
 import pyarrow as pa
 import zstandard
@@ -54,15 +53,49 @@ def blocks(line: str) -> list[str]:
         return [line] if CUE.search(line) else []
     spans: list[list[int]] = []
     for cue in CUE.finditer(line):
-        if spans and cue.start() - AROUND <= spans[-1][1] - AROUND:
+        if spans and cue.start() - AROUND <= spans[-1][1]:
             spans[-1][1] = cue.end() + AROUND
         else:
             spans.append([max(0, cue.start() - AROUND), cue.end() + AROUND])
     return [line[start:end] for start, end in spans]
 
 
+def places(notice: list[str], words: list[str]) -> list[tuple[int, int, list[str]]]:
+    """Where ``words`` hold the notice, as (start, end, differing words).
+
+    At most a third as many words as the notice has may be missing from it or
+    added inside, and only filler words. Places may overlap.
+    """
+    size, found = len(notice), []
+    # By number of notice words passed: differences, start (negative, as later is better), missing and added words.
+    reached: dict[int, tuple[int, int, tuple[str, ...], tuple[str, ...]]] = {}
+
+    def offer(states, passed, state):
+        if 3 * state[0] <= size and (passed not in states or state < states[passed]):
+            states[passed] = state
+
+    for place in range(len(words) + 1):
+        offer(reached, 0, (0, -place, (), ()))
+        for passed in range(size):
+            if passed in reached and notice[passed] in FILLER:
+                differences, start, missing, added = reached[passed]
+                offer(reached, passed + 1, (differences + 1, start, (*missing, notice[passed]), added))
+        if size in reached:
+            _, start, missing, added = reached.pop(size)
+            found.append((-start, place, [*missing, *added]))
+        following: dict[int, tuple[int, int, tuple[str, ...], tuple[str, ...]]] = {}
+        for word in words[place : place + 1]:
+            for passed, (differences, start, missing, added) in reached.items():
+                if notice[passed] == word:
+                    offer(following, passed + 1, (differences, start, missing, added))
+                if passed and word in FILLER:
+                    offer(following, passed, (differences + 1, start, missing, (*added, word)))
+        reached = following
+    return found
+
+
 class NoticeMatcher:
-    """Finds the notice that a line repeats."""
+    """Finds the notices that a line repeats."""
 
     def __init__(self, notices: list[tuple[str, str]]):
         self.notices = [(name, WORD.findall(text.lower())) for name, text in notices]
@@ -80,29 +113,25 @@ class NoticeMatcher:
         shares = [(1 - len(with_notice.compress(data)) / alone, i) for i, with_notice in enumerate(self.trained)]
         return sorted(shares, key=lambda share: (-share[0], share[1]))
 
-    def match(self, line: str) -> tuple[str, float, list[str]] | None:
-        """(license, saved share, differing words) of the best notice whose wording the line keeps.
+    def matches(self, line: str) -> list[tuple[str, float, list[str]]]:
+        """(license, saved share, differing words) of every notice whose wording the line keeps, in order.
 
-        The notice must stand in the line in order. At most a third of its words
+        A notice must stand in the line in order. At most a third of its words
         may be missing or added inside, and only filler words; what the line
-        says around the notice doesn't matter.
+        says around the notice doesn't matter. Of notices that overlap, the
+        best one counts.
         """
         words = WORD.findall(line.lower())
         confirmed = []
         for saved, i in self.savings(line):
-            if not self.needed[i].issubset(words):
-                continue
-            name, notice = self.notices[i]
-            steps = SequenceMatcher(None, notice, words, autojunk=False).get_opcodes()
-            missing = [word for kind, a, b, _, _ in steps if kind != "equal" for word in notice[a:b]]
-            inner = [s for s in steps[1:-1] if s[0] in ("insert", "replace")]
-            added = [word for _, _, _, a, b in inner for word in words[a:b]]
-            if 3 * len(missing + added) <= len(notice) and FILLER.issuperset(missing + added):
-                confirmed.append((len(missing) + len(added), -saved, name, missing + added))
-        if not confirmed:
-            return None
-        _, saved, name, differing = min(confirmed)
-        return name, -saved, differing
+            if self.needed[i].issubset(words):
+                name, notice = self.notices[i]
+                confirmed += [(len(differing), -saved, name, start, end, differing) for start, end, differing in places(notice, words)]
+        chosen: list[tuple[int, int, str, float, list[str]]] = []
+        for _, saved, name, start, end, differing in sorted(confirmed):
+            if all(end <= other[0] or other[1] <= start for other in chosen):
+                chosen.append((start, end, name, -saved, differing))
+        return [(name, saved, differing) for _, _, name, saved, differing in sorted(chosen)]
 
 
 def notices_in(matcher: NoticeMatcher, text: str) -> list[tuple[int, str, float, list[str]]]:
@@ -112,7 +141,7 @@ def notices_in(matcher: NoticeMatcher, text: str) -> list[tuple[int, str, float,
     once more with its neighbours, up to the next blank line or notice.
     """
     lines = text.split("\n") if CUE.search(text) else []
-    found = {n: [match for part in parts if (match := matcher.match(part))] for n, line in enumerate(lines) if (parts := blocks(line))}
+    found = {n: [match for part in parts for match in matcher.matches(part)] for n, line in enumerate(lines) if (parts := blocks(line))}
 
     def joins(number: int) -> bool:
         return 0 <= number < len(lines) and bool(lines[number].strip()) and not found.get(number)
@@ -124,18 +153,16 @@ def notices_in(matcher: NoticeMatcher, text: str) -> list[tuple[int, str, float,
         while joins(last + 1) and sum(map(len, parts)) + len(lines[last + 1]) <= 3 * AROUND:
             last += 1
             parts.append(lines[last])
-        match = matcher.match(" ".join(parts)) if len(parts) > 1 else None
-        if match and wrapped.get(match[0], -1) < number:
-            wrapped[match[0]] = last
-            found[number] = [match]
+        matches = matcher.matches(" ".join(parts)) if len(parts) > 1 else []
+        found[number] = [match for match in matches if wrapped.get(match[0], -1) < number]
+        wrapped |= {match[0]: last for match in found[number]}
     return [(number, *match) for number, matches in sorted(found.items()) for match in matches]
 
 
 def license_notices(docs: DataFrame, notices: list[tuple[str, str]] | None = None) -> DataFrame:
     """License notices in documents: (doc_id, line, license, saved, differences).
 
-    One row per line, or part of a long line, that repeats a notice; ``line``
-    counts from 0. A notice wrapped over several lines has the row of the first
+    One row per notice that a line repeats; ``line`` counts from 0. A notice wrapped over several lines has the row of the first
     line that speaks of licensing. ``saved`` is the share of the compressed
     size that the notice saves, and ``differences`` lists the filler words in
     which they differ. Null and empty texts have no notices.

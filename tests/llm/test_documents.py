@@ -229,6 +229,20 @@ def test_license_notices_are_told_apart(make_docs):
     assert found == [(0, 1, "MIT"), (1, 0, "GPL-2.0-only"), (2, 0, "CC-BY-SA-4.0"), (5, 1, "MIT"), (6, 2, "MIT")]
 
 
+def test_every_notice_of_a_line_is_found(make_docs):
+    both = "Released under the MIT License. Licensed under CC BY 4.0."
+    texts = [
+        both,
+        f"{'some words ' * 200}{both} {'more words ' * 30}Released under BSD 3-Clause License. {'last words ' * 200}",
+        "Parts are released under the MIT\nLicense. Others are licensed under CC\nBY 4.0.",
+        "Released under BSD 3-Clause. Released under the MIT License. Released under the MIT License.",
+    ]
+    found = {i: [] for i in range(len(texts))}
+    for row in licenses.license_notices(make_docs(texts)).collect():
+        found[row["doc_id"]].append(row["license"])
+    assert found == {0: ["MIT", "CC-BY-4.0"], 1: ["MIT", "CC-BY-4.0", "BSD-3-Clause"], 2: ["MIT", "CC-BY-4.0"], 3: ["BSD-3-Clause", "MIT", "MIT"]}
+
+
 def test_shards_have_near_equal_bytes_and_move_few_slots(spark, make_docs, scratch):
     rng = random.Random(29)
     docs = make_docs([*("x" * rng.randrange(1, 4000) for _ in range(600)), None, "", (None, "no id"), (None, "no id")])
