@@ -12,7 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import load
-from . import licenses, line_rules, maxent, prefix_bpe, private_data, sentence_runs, shingle_join, slots, tiling, unigram
+from . import (
+    licenses,
+    line_rules,
+    maxent,
+    phrase_dedup,
+    prefix_bpe,
+    private_data,
+    sentence_runs,
+    shingle_join,
+    slots,
+    tiling,
+    unigram,
+)
 from .tables import stored
 
 SHARDS = 16
@@ -107,3 +119,9 @@ def run_license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text statistics of every document and whether the quality rules keep it."""
     return line_rules.quality_verdicts(load(spark, data_dir, "documents")).drop("text_key")
+
+
+def run_remove_repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without 50-byte strings that also start in an earlier one, as a checksum."""
+    found = phrase_dedup.without_repeated_bytes(load(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 import zlib
 from collections.abc import Callable, Iterator
 
@@ -25,6 +26,23 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def bucketed(df: DataFrame, column: str, purpose: str) -> DataFrame:
+    """Like ``stored``, but dealt out by ``column``, so that joins on it leave these rows where they are.
+
+    The table's entry in the catalog is needed only while it is written and opened.
+    """
+    spark = df.sparkSession
+    buckets = str(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = int(buckets) if buckets.isdigit() else spark.sparkContext.defaultParallelism
+    path = new_work_dir(spark, purpose)
+    name = f"jarsight_{purpose.replace('-', '_')}_{uuid.uuid4().hex}"
+    df.write.bucketBy(buckets, column).option("path", path).saveAsTable(name)
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 def tally(rows: DataFrame, cells_of: Callable[[pa.RecordBatch], Iterator[np.ndarray]], size: int) -> np.ndarray:
     """Count how often each cell number below ``size`` occurs over all rows.
 
