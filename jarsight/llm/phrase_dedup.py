@@ -35,6 +35,7 @@ from .text import MIX, utf8_texts
 LENGTH = 50
 SEED = 16
 GROUP_BYTES = 4 << 20
+GROUPS_IN_BUCKET = 16
 COMMON_PHRASES = 20_000
 
 STEP = 1 << 19
@@ -90,7 +91,7 @@ def phrases(text: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray
 
 
 def _packed(group_bytes: int):
-    """Documents as rows of (group, size, ids, ends, text), each with at most ``group_bytes`` or one longer text."""
+    """Documents as rows of (group, ids, ends, text), each with at most ``group_bytes`` or one longer text."""
 
     def pack(batches):
         number = TaskContext.get().partitionId() << 32
@@ -98,10 +99,9 @@ def _packed(group_bytes: int):
 
         def row():
             ends = np.cumsum([len(text) for text in texts], dtype=np.int64)
-            columns = [pa.array([number], pa.int64()), pa.array([size], pa.int64())]
-            columns += [pa.array([part], pa.binary()) for part in (np.array(ids, np.int64).tobytes(), ends.tobytes())]
-            columns.append(pa.array([b"".join(texts)], pa.binary()))
-            return pa.RecordBatch.from_arrays(columns, ["group", "size", "ids", "ends", "text"])
+            parts = (np.array(ids, np.int64).tobytes(), ends.tobytes(), b"".join(texts))
+            columns = [pa.array([number], pa.int64()), *(pa.array([part], pa.binary()) for part in parts)]
+            return pa.RecordBatch.from_arrays(columns, ["group", "ids", "ends", "text"])
 
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"].to_pylist(), utf8_texts(batch["text"])):
@@ -352,10 +352,10 @@ def without_repeated_bytes(
     if not SEED + 8 <= length <= SEED + 63:
         raise ValueError(f"length must be from {SEED + 8} to {SEED + 63}")
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    packed = rows.where("doc_id is not null").mapInArrow(_packed(group_bytes), "group long, size long, ids binary, ends binary, text binary")
-    groups = bucketed(packed, "group", "packed-texts")
-    parts = int((groups.agg(F.sum("size")).first()[0] or 0) // group_bytes + 1)
-    texts = groups.drop("size")
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = size // group_bytes + 1
+    packed = rows.where("doc_id is not null").mapInArrow(_packed(group_bytes), "group long, ids binary, ends binary, text binary")
+    texts = bucketed(packed, "group", "packed-texts", least=parts // GROUPS_IN_BUCKET)
 
     reports = texts.mapInArrow(_report(length, parts), "part long, group long, entries binary")
     answers = reports.groupBy("part").applyInArrow(_compared(common), "part long, group long, several binary, common binary")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from ..sources.tables import new_work_dir
 
 BLOCK = 1 << 16
+MOST_BUCKETS = 100_000
 
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
@@ -26,14 +27,15 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def bucketed(df: DataFrame, column: str, purpose: str) -> DataFrame:
+def bucketed(df: DataFrame, column: str, purpose: str, least: int = 1) -> DataFrame:
     """Like ``stored``, but dealt out by ``column``, so that joins on it leave these rows where they are.
 
-    The table's entry in the catalog is needed only while it is written and opened.
+    There are as many buckets as shuffle partitions, or ``least`` if that is more. The table's entry in the catalog is needed only while it is written and opened.
     """
     spark = df.sparkSession
     buckets = str(spark.conf.get("spark.sql.shuffle.partitions"))
     buckets = int(buckets) if buckets.isdigit() else spark.sparkContext.defaultParallelism
+    buckets = min(max(buckets, least), MOST_BUCKETS)
     path = new_work_dir(spark, purpose)
     name = f"jarsight_{purpose.replace('-', '_')}_{uuid.uuid4().hex}"
     df.write.bucketBy(buckets, column).option("path", path).saveAsTable(name)
