@@ -67,3 +67,19 @@ def entries(array):
     """Number of elements of an array, 0 for null, whatever the session's ANSI mode."""
     array = F.col(array) if isinstance(array, str) else array
     return F.when(array.isNull(), F.lit(0)).otherwise(F.size(array))
+
+
+def percent_decoded(text) -> Column:
+    """``text`` with its percent-encoding decoded once as UTF-8; null if it has none or an invalid one.
+
+    A plus sign stays as it is.
+    """
+    t = col(text)
+    unknown = "\ufffd"  # what the decoder puts in place of bytes that are not UTF-8
+    decoded = F.try_url_decode(F.replace(t, F.lit("+"), F.lit("%2B")))
+
+    def count(value, pattern: str):
+        return F.regexp_count(value, F.lit(pattern))
+
+    sound = ~t.rlike("%(?![0-9A-Fa-f]{2})") & (count(decoded, unknown) == count(t, f"{unknown}|(?i)%EF%BF%BD"))
+    return F.when(t.contains("%") & sound, decoded)
