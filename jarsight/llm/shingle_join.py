@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from xxhash import xxh3_128_digest
 
-from .components import components
+from ..operators.components import components
 from .tables import stored, tally
 from .text import shingle_hashes, utf8_texts
 

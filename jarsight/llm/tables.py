@@ -10,23 +10,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from ..sources.tables import new_work_dir
+from ..sources.tables import new_work_dir, stored
+
+__all__ = ["bucketed", "stored", "tally"]
 
 BLOCK = 1 << 16
 MOST_BUCKETS = 100_000
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` to the shared work folder and read it back.
-
-    This cuts the lineage: later steps read files that outlive any executor,
-    and the planner knows the table's true size.
-    """
-    path = new_work_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def bucketed(df: DataFrame, column: str, purpose: str, least: int = 1) -> DataFrame:
     """Like ``stored``, but dealt out by ``column``, so that joins on it leave these rows where they are.
 

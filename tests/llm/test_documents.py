@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 
 from jarsight.llm import licenses, line_rules, maxent, prefix_bpe, private_data, sentence_runs, shingle_join, slots, tiling, unigram
-from jarsight.llm.components import components
+from jarsight.operators.components import components
 
 ODD = [None, "", " \n\t ", "one", "x " * 3000, "é ß 中 <|endoftext|> İ", "a\x00b"]
 
