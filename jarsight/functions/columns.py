@@ -6,6 +6,9 @@ inside whole-stage code generation on the executors.
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 MICROS_PER_DAY = 86_400_000_000
 
@@ -83,3 +86,16 @@ def percent_decoded(text) -> Column:
 
     sound = ~t.rlike("%(?![0-9A-Fa-f]{2})") & (count(decoded, unknown) == count(t, f"{unknown}|(?i)%EF%BF%BD"))
     return F.when(t.contains("%") & sound, decoded)
+
+
+def json_object(text, schema: T.StructType) -> Column:
+    """The JSON object in ``text`` by ``schema``; null unless the text is exactly one valid object.
+
+    Spark's parser ignores what comes after a value. So the text is read twice,
+    inside an array and inside an object: whatever closes one of them early
+    leaves the other one invalid.
+    """
+    t = col(text)
+    alone = F.size(F.from_json(F.concat(F.lit("["), t, F.lit("]")), "array<struct<_: boolean>>", STRICT_JSON)) == 1
+    inside = F.from_json(F.concat(F.lit('{"value":'), t, F.lit("}")), T.StructType([T.StructField("value", schema)]), STRICT_JSON)
+    return F.when(alone, inside["value"])

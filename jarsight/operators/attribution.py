@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.columns import trim_space
+from ..functions.columns import json_object, trim_space
 from ..functions.patterns import COOKIE_SOURCE_PREFIX, SCRIPT_URL_PATTERN
 
 SOURCE_EVENT = T.StructType(
@@ -50,9 +50,7 @@ def source_messages(console: DataFrame) -> DataFrame:
     """
     kept = console.where((F.col("level") == "info") & F.col("text").startswith(COOKIE_SOURCE_PREFIX))
     rest = F.substring("text", len(COOKIE_SOURCE_PREFIX) + 1, 1 << 30)
-    # In brackets, text behind the object makes the whole invalid or gives more than one element.
-    found = F.from_json(F.concat(F.lit("["), rest, F.lit("]")), T.ArrayType(SOURCE_EVENT))
-    parsed = kept.select("scan_id", "seq", "site", F.when(F.size(found) == 1, found[0]).alias("e"))
+    parsed = kept.select("scan_id", "seq", "site", json_object(rest, SOURCE_EVENT).alias("e"))
     return parsed.select("scan_id", "seq", "site", "e.cookie_siteURL", "e.cookie_name", "e.cookie_sources")
 
 

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from ..functions.columns import url_host, utc_date
+from ..functions.columns import json_object, url_host, utc_date
 from ..schemas import SCAN_JOB_DATA
 
 SCAN_START = "sheet.scan.start"
+URL_LIST = T.StructType([T.StructField("url_list", T.ArrayType(T.StringType()))])
 
 
 def scan_worklist(jobs: DataFrame) -> DataFrame:
@@ -18,7 +20,7 @@ def scan_worklist(jobs: DataFrame) -> DataFrame:
     is true; its name becomes the phase of the cookies it collects. Steps are
     filtered before URLs are expanded, so the work is the size of the output.
     """
-    parsed = jobs.where(F.col("type") == SCAN_START).select("job_id", F.from_json("data", SCAN_JOB_DATA).alias("d"))
+    parsed = jobs.where(F.col("type") == SCAN_START).select("job_id", json_object("data", SCAN_JOB_DATA).alias("d"))
     steps = parsed.select(
         "job_id",
         "d.url_list",
@@ -47,7 +49,7 @@ def scan_request_outcomes(jobs: DataFrame, scans: DataFrame) -> DataFrame:
     in one task.
     """
     lists = jobs.where(F.col("type") == SCAN_START).select(
-        "job_id", "received_at", F.from_json("data", "url_list array<string>")["url_list"].alias("urls")
+        "job_id", "received_at", json_object("data", URL_LIST)["url_list"].alias("urls")
     )
     requests = lists.select("job_id", "received_at", F.posexplode("urls").alias("url_pos", "url")).where("url IS NOT NULL")
     requests = requests.select(F.struct("job_id", "url_pos", "url", "received_at").alias("request"), url_host("url").alias("host"))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.columns import json_object
 from ..schemas import CMP_ITEM_TEXT, CMP_WEBSITE_TEXT
 
 WEBSITES_BODY = T.StructType([T.StructField("content", T.ArrayType(CMP_WEBSITE_TEXT))])
@@ -39,7 +40,7 @@ def read_cmp_websites(exports: DataFrame) -> DataFrame:
     is the element's index in ``content``. Invalid bodies give no rows.
     """
     parsed = exports.where(F.col("kind") == "websites").select(
-        "export_id", F.from_json("body", WEBSITES_BODY).alias("j")
+        "export_id", json_object("body", WEBSITES_BODY).alias("j")
     )
     items = parsed.select("export_id", F.posexplode("j.content").alias("item_pos", "w"))
 
@@ -100,7 +101,7 @@ def read_cmp_reports(exports: DataFrame) -> DataFrame:
     or missing ``content`` gives no rows.
     """
     parsed = exports.where(F.col("kind") == "cookie_report").select(
-        "export_id", "requested_domain", "fetched_at", F.from_json("body", REPORT_BODY).alias("j")
+        "export_id", "requested_domain", "fetched_at", json_object("body", REPORT_BODY).alias("j")
     )
     items = parsed.select(
         "export_id", "requested_domain", "fetched_at", F.posexplode("j.content").alias("item_pos", "i")

@@ -6,15 +6,13 @@ never overwrite a location that the same plan reads.
 
 from __future__ import annotations
 
-from urllib.parse import urlparse
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.columns import utc_date
-from .tables import new_work_dir
+from .tables import new_work_dir, stored
 
 
 class SchemaMismatch(ValueError):
@@ -51,23 +49,13 @@ def append_table(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
-def _location(path: str) -> str:
-    """A path without scheme or authority, for comparing locations."""
-    parsed = urlparse(path)
-    return (parsed.path if parsed.scheme else path).rstrip("/")
-
-
 def replace_table(df: DataFrame, path: str) -> None:
     """Full refresh: the table holds exactly ``df`` afterwards; absent keys disappear.
 
-    Refuses when ``df`` reads from ``path`` itself, since overwriting a
-    location while reading it would lose data.
+    The new rows are first written elsewhere in full. So a job that fails on
+    the way leaves the old table as it was, and ``df`` may read from it.
     """
-    target = _location(path)
-    for f in df.inputFiles():
-        if _location(f).startswith(target + "/"):
-            raise ValueError(f"{path} is read by the rows being written; write to a new location")
-    df.write.mode("overwrite").parquet(path)
+    stored(df, "new-table").write.mode("overwrite").parquet(path)
 
 
 def upsert_by_key(current: DataFrame, updates: DataFrame, key: list[str] | str) -> DataFrame:

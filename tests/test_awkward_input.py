@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 import uuid
 
 import pytest
 
-from jarsight.operators import attribution, links, pages, reconcile, snapshots
+from jarsight.operators import attribution, links, pages, reconcile, snapshots, worklist
 from jarsight.plans.storage import load_cookie_snapshots
 from jarsight.schemas import COOKIE_SCHEMA
-from jarsight.sources import sinks
+from jarsight.sources import cmp, sinks
 from jarsight.sources.logs import write_cookie_log
 from jarsight.sources.sitemaps import sitemap_entries
 from jarsight.streaming import ingest
@@ -131,3 +132,51 @@ def test_suggestions_for_a_name_found_on_every_site(spark):
     assert found.select("cookie_category", "suggested_category", "suggested_description", "cookie_description").distinct().collect() == [
         ("Analytics", "Targeting", "d", None)
     ]
+
+
+def test_one_odd_data_layer_leaves_other_pages_intact(spark):
+    """Half of an emoji, as left by cutting a title short, and very deep nesting are valid JSON."""
+    depths = (1500, 5000, 30_000)
+    texts = [r'[{"title":"hi \ud83d","\udc00x":{"a\ud83d":[1.50,"\ud83d\ude00"]}}]', '[{"event":"load","n":1e3}]']
+    texts += ['[{"a":' + '[{"b":' * depth + '"x"' + "}]" * depth + ', "c": {"d": 1}}]' for depth in depths]
+    texts += ["[" * 30_000 + "]" * 29_999, "[" * 30_000 + "]" * 30_000 + "x", "[" * 30_000 + "1 2" + "]" * 30_000]
+    rows = spark.createDataFrame([(i, "s", text) for i, text in enumerate(texts)], "scan_id long, site string, data_layer string")
+    found = {(r["scan_id"], r["key"]): r["value"] for r in pages.flatten_data_layer(rows).collect()}
+    want = {(0, "title"): "hi \ufffd", (0, "\ufffdx.a\ufffd"): '[1.50,"\U0001f600"]', (1, "event"): "load", (1, "n"): "1e3"}
+    for scan_id, depth in enumerate(depths, 2):
+        want |= {(scan_id, "a.0"): '{"b":' + '[{"b":' * (depth - 1) + '"x"' + "}]" * (depth - 1) + "}", (scan_id, "c.d"): "1"}
+    assert found == want
+    assert [r["n_entries"] for r in pages.data_layer_size(rows).orderBy("scan_id").collect()] == [1, 1, 1, 1, 1, None, None, None]
+
+
+@pytest.mark.parametrize("text", ["[]", "[[1, {}], {\"a\": [true, null, \"b\\\\\"]}, -0.5e1]", "[1,]", "[,1]", '[{"a"}]', '[{"a":1,}]', '[{"a":}]', "[1}", "[01]", '["a\nb"]', "[1] 2", "", " [ ] "])
+def test_both_json_parsers_agree(text):
+    def outcome(parse):
+        try:
+            return parse(text)
+        except ValueError:
+            return "invalid"
+
+    assert outcome(pages._parsed_deep) == outcome(pages._parsed)
+
+
+def test_text_that_is_not_one_json_object_gives_nothing(spark):
+    """In all five readers of JSON text: scan requests, their outcomes, both platform exports and console messages."""
+    job = {"url_list": ["https://a.example/"], "scan_parameters": {"scan_steps": [{"step_name": "s", "step_type": "collection", "collect_cookies": True}]}}
+    body = {"content": [{"domainName": "a.example", "cookieName": "c"}]}
+    event = {"cookie_name": "x"}
+
+    def spoilt(value):
+        text = json.dumps(value)
+        return [f" {text}\n", f"{text} trailing", text + text, f"{text}]", f"{text}] junk", f"{text}}}", f"{text},{text}", f"[{text}]", text[:-1], text.replace('"', "'"), ""]
+
+    at = dt.datetime(2026, 1, 1)
+    jobs = spark.createDataFrame([(i, "sheet.scan.start", at, text) for i, text in enumerate(spoilt(job))], "job_id long, type string, received_at timestamp, data string")
+    scans = spark.createDataFrame([(1, "https://a.example/", at, at, None)], "scan_id long, start_url string, started_at timestamp, ended_at timestamp, error_name string")
+    assert [r["job_id"] for r in worklist.scan_worklist(jobs).collect()] == [0]
+    assert [r["job_id"] for r in worklist.scan_request_outcomes(jobs, scans).collect()] == [0]
+    for kind, read in (("websites", cmp.read_cmp_websites), ("cookie_report", cmp.read_cmp_reports)):
+        exports = spark.createDataFrame([(i, kind, "a.example", at, text) for i, text in enumerate(spoilt(body))], "export_id long, kind string, requested_domain string, fetched_at timestamp, body string")
+        assert [r["export_id"] for r in read(exports).collect()] == [0]
+    console = spark.createDataFrame([(1, i, "s", "info", "CookieSource:" + text) for i, text in enumerate(spoilt(event))], "scan_id long, seq long, site string, level string, text string")
+    assert [r["cookie_name"] for r in attribution.source_messages(console).orderBy("seq").collect()] == ["x"] + [None] * 10

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from jarsight.plans import storage
 from jarsight.schemas import COOKIE_COLUMNS, COOKIE_SCHEMA, ERRORS_SCHEMA
 from jarsight.sources import logs, sinks
+from jarsight.sources.registry import read_registry_csv
 
 from .oracle import as_bag, assert_same, spark_rows
 
@@ -48,11 +49,22 @@ def test_append_fails_on_schema_mismatch(spark, scratch):
     assert spark.read.parquet(path).count() == 0
 
 
-def test_replace_refuses_to_overwrite_its_input(spark, scratch):
+def test_replace_may_read_the_table_and_keeps_it_on_failure(spark, scratch):
     path = os.path.join(scratch, "replace-self")
-    spark.range(3).write.parquet(path)
-    with pytest.raises(ValueError):
-        sinks.replace_table(spark.read.parquet(path).where("id > 0"), path)
+    spark.range(5).write.parquet(path)
+    sinks.replace_table(spark.read.parquet(path).where("id > 0"), path)
+    assert sorted(r["id"] for r in spark.read.parquet(path).collect()) == [1, 2, 3, 4]
+    with pytest.raises(Exception, match="stop here"):
+        sinks.replace_table(spark.read.parquet(path).select(F.when(F.col("id") > 3, F.raise_error(F.lit("stop here"))).otherwise(F.col("id")).alias("id")), path)
+    assert sorted(r["id"] for r in spark.read.parquet(path).collect()) == [1, 2, 3, 4]
+
+
+def test_registry_sheet_exported_as_csv(spark, scratch):
+    path = os.path.join(scratch, "sheet.csv")
+    with open(path, "w") as file:
+        file.write('name,category,id,vendor\n_ga,Analytics,C2,x\n,,,y\n"a ""b"", c",,C1,\n_ga,Ads,C4,\n')
+    rows = read_registry_csv(spark, path).orderBy("ordinal").drop("ordinal").collect()
+    assert [tuple(r) for r in rows] == [("_ga", "Analytics", "C2"), ('a "b", c', None, "C1"), ("_ga", "Ads", "C4")]
 
 
 def test_upsert_replaces_whole_rows(spark):
