@@ -26,3 +26,14 @@ def lifetime_label(expires="cookie_expires", observed="cookie_date") -> Column:
         .when(exp == float("inf"), F.lit(None).cast("string"))
         .otherwise(F.concat(days.cast("string"), F.lit(" days")))
     )
+
+
+def outlives(expires="cookie_expires", observed="cookie_date", max_months: int = 13) -> Column:
+    """Whether a cookie expires more than ``max_months`` calendar months (in UTC) after it was observed.
+
+    Session cookies (null, NaN or negative expiry) never do.
+    """
+    utc = F.convert_timezone(F.current_timezone(), F.lit("UTC"), col(observed).cast("timestamp_ntz"))
+    limit = utc + F.make_ym_interval(F.lit(0), F.lit(max_months))
+    micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), limit)
+    return (col(expires) >= 0) & ~F.isnan(col(expires)) & (col(expires) > micros / 1_000_000)

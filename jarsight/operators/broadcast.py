@@ -40,7 +40,7 @@ def bounded_broadcast(table: DataFrame, text_columns: list[str]) -> DataFrame:
     limit = broadcast_threshold(table.sparkSession)
     if limit <= 0:
         return table
-    lengths = [F.coalesce(F.sum(F.length(c)), F.lit(0)) for c in text_columns]
+    lengths = [F.coalesce(F.sum(F.octet_length(c)), F.lit(0)) for c in text_columns]
     row = table.agg(F.count(F.lit(1)).alias("n"), *[x.alias(f"t{i}") for i, x in enumerate(lengths)]).first()
     rows, text = row[0], sum(row[1:])
     per_row = ROW_OVERHEAD_BYTES + FIXED_SLOT_BYTES * len(table.columns)

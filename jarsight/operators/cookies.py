@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import escape_key, utc_date
-from ..functions.cookies import lifetime_label
+from ..functions.cookies import lifetime_label, outlives
 from ..schemas import COOKIE_COLUMNS
 from .broadcast import bounded_broadcast
 from .ordering import order_report
@@ -97,13 +97,8 @@ def long_lived_cookies(cookies: DataFrame, max_months: int = 13) -> DataFrame:
     The limit is ``max_months`` calendar months after the cookie was logged,
     in UTC. Session cookies (null, NaN or negative expiry) never exceed it.
     """
-    utc = F.expr("convert_timezone(current_timezone(), 'UTC', CAST(cookie_date AS timestamp_ntz))")
-    limit = utc + F.make_ym_interval(F.lit(0), F.lit(max_months))
-    micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), limit)
-    expires = F.col("cookie_expires")
-    too_long = (expires >= 0) & ~F.isnan(expires) & (expires > micros / 1_000_000)
     seen = [F.min("cookie_date").alias("first_seen"), F.max("cookie_date").alias("last_seen")]
-    return cookies.where(too_long).groupBy("cookie_siteURL", "cookie_name").agg(*seen)
+    return cookies.where(outlives(max_months=max_months)).groupBy("cookie_siteURL", "cookie_name").agg(*seen)
 
 
 def vendor_table(sheet: DataFrame) -> DataFrame:

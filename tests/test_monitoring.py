@@ -21,6 +21,7 @@ QUERIES = [
     (plan.run_cookie_presence_periods, plan.COOKIE_PRESENCE_PERIODS_SQL),
     (plan.run_overlapping_scans, plan.OVERLAPPING_SCANS_SQL),
     (plan.run_compliance_totals, plan.COMPLIANCE_TOTALS_SQL),
+    (plan.run_publish_audit_findings, plan.PUBLISH_AUDIT_FINDINGS_SQL),
     (plan.run_container_sharing_groups, plan.CONTAINER_SHARING_GROUPS_SQL),
 ]
 START = dt.datetime(2026, 1, 5, 23, 59)
