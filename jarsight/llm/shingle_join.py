@@ -11,7 +11,8 @@ similarity of at least 80 percent. The join never compares all pairs:
 3. Of the sets that share a prefix shingle, each is compared with a few hubs.
    Lists that have no further members are then done. In longer ones, only
    sets that are still in different components are compared with each other,
-   so a large group of near copies is linked without forming all its pairs.
+   and only from the first places of the smaller one, so neither a large group
+   of near copies nor one of pages from a common template forms all its pairs.
 4. Pairs must pass the length filter, the positional filter (how much can
    still overlap behind the shared shingle) and the suffix filter (a lower
    bound on the shingles that only one of the two has). Those that pass are
@@ -129,6 +130,21 @@ def _alike(percent: int):
     return apart <= F.expr(f"n_a + n_b - 2 * ceil({percent} * (n_a + n_b) / {100 + percent}.0)")
 
 
+def _open_pairs(lists: DataFrame, percent: int) -> DataFrame:
+    """Pairs from long lists whose sets are in different components and may still be similar.
+
+    The smaller set of a similar pair shares so much of itself that the first
+    common shingle stands in the first ninth of its order (at 80 percent). So
+    only such places look for partners. Pages made from one template, but too
+    different to link, share nothing there and aren't compared at all.
+    """
+    early = F.col("pos") <= F.expr(f"n - ceil({2 * percent} * n / {100 + percent}.0)")
+    pairs = _side(lists.where(early), "a").join(_side(lists, "b"), "shingle")
+    pairs = pairs.where("component_a != component_b and (n_a < n_b or (n_a = n_b and doc_a < doc_b))")
+    pairs = pairs.where(_fits(percent)).where(_alike(percent))
+    return pairs.select(F.least("doc_a", "doc_b").alias("doc_a"), F.greatest("doc_a", "doc_b").alias("doc_b")).distinct()
+
+
 def _verified(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs (doc_a, doc_b) whose whole shingle sets are similar enough, as links (a, b)."""
     members = pairs.select(F.explode(F.array("doc_a", "doc_b")).alias("doc_id")).distinct()
@@ -174,9 +190,7 @@ def similar_documents(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int
     rest = stored(rest.withColumn("component", F.coalesce("component", "doc")), "long-lists")
     mixed = rest.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
     rest = rest.join(mixed.select("shingle"), "shingle", "left_semi").join(marks.select("doc", "parity"), "doc")
-    apart = _side(rest, "a").join(_side(rest, "b"), "shingle").where("doc_a < doc_b and component_a != component_b")
-    apart = apart.where(_fits(percent)).where(_alike(percent)).select("doc_a", "doc_b").distinct()
-    more = _verified(stored(apart, "open-pairs"), docs, words, percent)
+    more = _verified(stored(_open_pairs(rest, percent), "open-pairs"), docs, words, percent)
 
     found = components(links.union(more)).select(F.col("node").alias("doc_id"), "component")
     groups = groups.join(found, "doc_id", "left").select("set_id", F.coalesce("component", "doc_id").alias("component_id"))
@@ -188,8 +202,12 @@ def similar_documents(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int
 def one_of_each(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
     """Drop every document but the one with the smallest doc_id of each component.
 
-    Keeps the input's columns. Rows without doc_id or without words stay.
+    Keeps the input's columns. Rows without doc_id or without words stay. Of
+    rows that repeat both doc_id and text, one stays.
     """
-    found = similar_documents(docs, words, percent)
+    found = stored(similar_documents(docs, words, percent), "similar-documents")
     copies = found.where("component_id < doc_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    kept = docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    repeated = found.where("n_shingles > 0").groupBy("doc_id").agg(F.count("*").alias("rows")).where("rows > 1")
+    again = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.join(repeated, "doc_id", "left_anti").union(again)

@@ -70,6 +70,28 @@ def test_similar_documents_match_all_pairs(make_docs):
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted({root(i) for i in range(len(texts))})
 
 
+def test_template_pages_are_not_compared_with_each_other(make_docs, monkeypatch):
+    """Pages that share 85 percent of their words are too different to link; nearly equal ones among them still do."""
+    rng = random.Random(12)
+    template = words(rng, 170, 10_000)
+    compared = []
+    real = shingle_join._open_pairs
+    monkeypatch.setattr(shingle_join, "_open_pairs", lambda *args: compared.append(real(*args)) or compared[-1])
+    for pages in (100, 200):
+        texts = [" ".join(template + [f"p{page}x{n}" for n in range(30)]) for page in range(pages)]
+        texts += [text.replace("x29", "y") for text in texts[:20]]
+        found = {r["doc_id"]: r["component_id"] for r in shingle_join.similar_documents(make_docs(texts)).collect()}
+        assert found == {i: i % pages if i >= pages else i for i in range(pages + 20)}
+    assert [pairs.count() <= 40 for pairs in compared] == [True, True]
+
+
+def test_one_of_several_equal_rows_stays(make_docs):
+    text = "one two three four five six"
+    docs = make_docs([(5, text), (5, text), (5, text), (7, text), (8, "other words here"), (8, "other words here"), (9, None), (9, None)])
+    kept = sorted((r["doc_id"], r["text"]) for r in shingle_join.one_of_each(docs).where("text is not null").collect())
+    assert kept == [(5, text), (8, "other words here")]
+
+
 def test_encoding_equals_the_library(make_docs, word_tokenizer):
     from tokenizers import Tokenizer
 
