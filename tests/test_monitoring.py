@@ -8,7 +8,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from jarsight.operators import identifiers, importance, reach, sharing, timelines, totals
+from jarsight.operators import categories, identifiers, importance, reach, sharing, timelines, totals
 from jarsight.plans import monitoring as plan
 from jarsight.schemas import JAR_COOKIE
 from jarsight.sources.tables import new_work_dir
@@ -201,3 +201,20 @@ def test_late_requests_join_sessions(spark):
         step(batch, number)  # run again after a failure
     found = [(r["site"], (r["started_at"] - START).seconds, (r["ended_at"] - START).seconds, r["n_requests"], r["n_scans"]) for r in streams.traffic_sessions(spark, root).collect()]
     assert sorted(found) == [("a.example", 0, 100, 5, 3), ("a.example", 131, 131, 1, 1), ("b.example", 0, 0, 2, 1)]
+
+
+def test_predicted_categories_follow_the_hints_that_hold(spark):
+    """Names starting with 'ad' are marketing and others mostly analytics; vendors here say nothing."""
+    rows = [(f"ad_{n:03}", "Marketing") for n in range(60)] + [(f"w{n}x_{n:03}", "Analytics" if n % 10 else "marketing") for n in range(100)]
+    rows += [("odd", "Unknown"), ("none", None)]
+    known = categories.known_categories(spark.createDataFrame(rows, "cookie_name string, category_name string"))
+    platform = spark.createDataFrame([], "cookie_name string, platform string")
+    vendors = spark.createDataFrame([(name, "v" + str(len(name) % 2)) for name, _ in rows], "cookie_name string, cookie_vendor string")
+    names = spark.createDataFrame([("ad_new1",), ("ad_new1",), ("other",), ("odd",), ("ad_001",), (None,), ("",)], "cookie_name string")
+    predicted, quality = categories.predict_categories(names, known, platform, vendors)
+    found = {r["cookie_name"]: (r["category"], r["confidence"]) for r in predicted.collect()}
+    assert {name: category for name, (category, _) in found.items()} == {"ad_new1": "marketing", "other": "analytics", "odd": "analytics", "": "analytics"}
+    assert found["ad_new1"][1] > 0.9 > found["other"][1]
+    report = quality.first()
+    assert report["n_names"] == 160 and report["share_right"] > 0.8 and abs(report["share_right"] - report["mean_confidence"]) < 0.1
+    assert categories.predict_categories(names, known.limit(0), platform, vendors)[0].collect() == []
