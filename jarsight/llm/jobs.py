@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..sources.tables import load
+from ..sources.tables import load, new_work_dir
 from . import (
     licenses,
     line_rules,
@@ -38,10 +38,16 @@ def tokenizer_file(name: str) -> str:
 
 
 def run_shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's shard, with near-equal bytes per shard, and its place there."""
+    """Every document's shard, with near-equal bytes per shard, and its place there.
+
+    The map from slots to shards is a stored table: its first version deals
+    slots out in turn, and the next one is edited to even out the bytes.
+    """
     rows = stored(slots.slotted(load(spark, data_dir, "documents")), "slotted")
-    slot_map = slots.rebalanced(slots.first_map(spark, SHARDS), slots.slot_sizes(rows), SHARDS)
-    found = slots.placed(rows, stored(slot_map, "slot-map"))
+    path = new_work_dir(spark, "slot-map")
+    slots.save_map(slots.first_map(spark, SHARDS), path)
+    slots.save_map(slots.rebalanced(slots.latest_map(spark, path), slots.slot_sizes(rows), SHARDS), path)
+    found = slots.placed(rows, slots.latest_map(spark, path))
     columns = ["doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot"]
     return found.select(*columns, F.lit(None).cast("int").alias("grown_shard"), "virtual_slot")
 

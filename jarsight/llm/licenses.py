@@ -2,9 +2,9 @@
 
 A text that repeats a license notice compresses to almost nothing when the
 notice is the compressor's dictionary. Lines that speak of licensing are
-compressed with every known notice; in the order of what they save, notices are
-confirmed or refused by the exact differences in wording. A notice may be
-wrapped over several lines.
+compressed with every known notice. Notices that save a good part of what they
+take up themselves are candidates, and are confirmed or refused by the exact
+differences in wording. A notice may be wrapped over several lines.
 """
 
 from __future__ import annotations
@@ -24,7 +24,6 @@ NOTICES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License."),
     ("GPL-2.0-only", "This work is licensed under the GNU General Public License, version 2."),
     ("GPL-3.0-only", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0-or-later", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
     ("LGPL-3.0-only", "This work is licensed under the GNU Lesser General Public License, version 3."),
     ("AGPL-3.0-only", "This work is licensed under the GNU Affero General Public License, version 3."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
@@ -38,11 +37,20 @@ NOTICES = [
     ("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0."),
     ("CC0-1.0", "Released under CC0 1.0 Universal."),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("Apache-2.0", "Licensed under the Apache License 2.0."),
 ]
+# The Free Software Foundation's header and Creative Commons' long names, by license.
+LATER = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+GNU = {"GPL": "General Public License", "LGPL": "Lesser General Public License", "AGPL": "Affero General Public License"}
+CREATIVE_COMMONS = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial", "BY-ND": "Attribution-NoDerivatives"}
+NOTICES += [(f"{name}-{number}-or-later", LATER.format(GNU[name], number.removesuffix(".0"))) for name, number in (("GPL", "2.0"), ("GPL", "3.0"), ("LGPL", "2.1"), ("LGPL", "3.0"), ("AGPL", "3.0"))]
+NOTICES += [(f"CC-{name}-4.0", f"Licensed under a Creative Commons {text} 4.0 International License.") for name, text in CREATIVE_COMMONS.items()]
+NOTICES += [(name, f"SPDX-License-Identifier: {name}") for name in dict.fromkeys(name for name, _ in NOTICES)]
 
 CUE = re.compile(r"licen[cs]|copyright|redistribut|permission|public domain|\bCC0|\bCC BY", re.IGNORECASE)
 WORD = re.compile(r"[a-z0-9]+(?:[.-][a-z0-9]+)*")
 AROUND = 400
+ENOUGH = 0.3
 # Words that don't change which license a notice names.
 FILLER = frozenset("a an and are as at by file in is it of on project program released software the this to under work code licensed license distributed available".split())
 
@@ -101,17 +109,23 @@ class NoticeMatcher:
         self.notices = [(name, WORD.findall(text.lower())) for name, text in notices]
         self.needed = [frozenset(notice) - FILLER for _, notice in self.notices]
         self.plain = zstandard.ZstdCompressor(level=3)
-        self.trained = []
+        self.trained, self.weights = [], []
         for _, text in notices:
+            self.weights.append(len(self.plain.compress(text.lower().encode())) - len(self.plain.compress(b"")))
             raw = zstandard.ZstdCompressionDict(text.lower().encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
             self.trained.append(zstandard.ZstdCompressor(level=3, dict_data=raw))
 
-    def savings(self, line: str) -> list[tuple[float, int]]:
-        """The share of the line's compressed size that each notice saves, largest first."""
+    def candidates(self, line: str) -> list[tuple[float, int]]:
+        """Notices that make the line compress much better, with the share of its size that each saves, largest first.
+
+        A notice must save at least ``ENOUGH`` of its own compressed size, which
+        doesn't depend on what else the line holds.
+        """
         data = line.lower().encode()
         alone = len(self.plain.compress(data))
-        shares = [(1 - len(with_notice.compress(data)) / alone, i) for i, with_notice in enumerate(self.trained)]
-        return sorted(shares, key=lambda share: (-share[0], share[1]))
+        saved = [alone - len(with_notice.compress(data)) for with_notice in self.trained]
+        ranked = [(size / alone, i) for i, size in enumerate(saved) if size >= ENOUGH * self.weights[i]]
+        return sorted(ranked, key=lambda share: (-share[0], share[1]))
 
     def matches(self, line: str) -> list[tuple[str, float, list[str]]]:
         """(license, saved share, differing words) of every notice whose wording the line keeps, in order.
@@ -123,7 +137,7 @@ class NoticeMatcher:
         """
         words = WORD.findall(line.lower())
         confirmed = []
-        for saved, i in self.savings(line):
+        for saved, i in self.candidates(line):
             if self.needed[i].issubset(words):
                 name, notice = self.notices[i]
                 confirmed += [(len(differing), -saved, name, start, end, differing) for start, end, differing in places(notice, words)]
@@ -162,10 +176,11 @@ def notices_in(matcher: NoticeMatcher, text: str) -> list[tuple[int, str, float,
 def license_notices(docs: DataFrame, notices: list[tuple[str, str]] | None = None) -> DataFrame:
     """License notices in documents: (doc_id, line, license, saved, differences).
 
-    One row per notice that a line repeats; ``line`` counts from 0. A notice wrapped over several lines has the row of the first
-    line that speaks of licensing. ``saved`` is the share of the compressed
-    size that the notice saves, and ``differences`` lists the filler words in
-    which they differ. Null and empty texts have no notices.
+    One row per notice that a line repeats; ``line`` counts from 0. A notice
+    wrapped over several lines has the row of the first line that speaks of
+    licensing. ``saved`` is the share of the compressed size that the notice
+    saves, and ``differences`` lists the filler words in which they differ.
+    Null and empty texts have no notices.
     """
     known = NOTICES if notices is None else notices
 

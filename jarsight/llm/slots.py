@@ -72,8 +72,12 @@ def rebalanced(slot_map: DataFrame, sizes: DataFrame, shards: int) -> DataFrame:
 
 
 def save_map(slot_map: DataFrame, path: str) -> None:
-    """Add one version of the map to the table at ``path``; earlier versions stay."""
-    slot_map.coalesce(1).write.mode("append").partitionBy("version").parquet(path)
+    """Add one version of the map to the table at ``path``; earlier versions stay.
+
+    Saving a version again, as a repeated job does, replaces it.
+    """
+    writer = slot_map.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("version").parquet(path)
 
 
 def latest_map(spark: SparkSession, path: str) -> DataFrame:

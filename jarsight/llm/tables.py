@@ -21,7 +21,9 @@ MOST_BUCKETS = 100_000
 def bucketed(df: DataFrame, column: str, purpose: str, least: int = 1) -> DataFrame:
     """Like ``stored``, but dealt out by ``column``, so that joins on it leave these rows where they are.
 
-    There are as many buckets as shuffle partitions, or ``least`` if that is more. The table's entry in the catalog is needed only while it is written and opened.
+    There are as many buckets as shuffle partitions, or ``least`` if that is
+    more. The table's entry in the catalog is needed only while it is written
+    and opened.
     """
     spark = df.sparkSession
     buckets = str(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -265,6 +265,25 @@ def test_every_notice_of_a_line_is_found(make_docs):
     assert found == {0: ["MIT", "CC-BY-4.0"], 1: ["MIT", "CC-BY-4.0", "BSD-3-Clause"], 2: ["MIT", "CC-BY-4.0"], 3: ["BSD-3-Clause", "MIT", "MIT"]}
 
 
+def test_compression_chooses_the_notices(make_docs, monkeypatch):
+    """Common notices are found, and none is once no notice saves enough."""
+    texts = {
+        "GPL-2.0-or-later": "under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.",
+        "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+        "CC-BY-SA-4.0": "licensed under the Creative Commons Attribution-ShareAlike 4.0 International License",
+        "Apache-2.0": "This project is licensed under the Apache License 2.0",
+        "MIT": "// SPDX-License-Identifier: MIT",
+        "LGPL-2.1-or-later": "# SPDX-License-Identifier: LGPL-2.1-or-later",
+    }
+    texts["GPL-2.0-or-later"] = "This program is free software; you can redistribute it and/or modify it " + texts["GPL-2.0-or-later"]
+    docs = make_docs(list(texts.values()))
+    assert [r["license"] for r in licenses.license_notices(docs).orderBy("doc_id").collect()] == list(texts)
+    matcher = licenses.NoticeMatcher(licenses.NOTICES)
+    assert matcher.matches(texts["MIT"]) and len(matcher.candidates(texts["MIT"])) < len(licenses.NOTICES) / 2
+    monkeypatch.setattr(matcher, "trained", [matcher.plain] * len(licenses.NOTICES))
+    assert not any(matcher.matches(text) for text in texts.values())
+
+
 def test_shards_have_near_equal_bytes_and_move_few_slots(spark, make_docs, scratch):
     rng = random.Random(29)
     docs = make_docs([*("x" * rng.randrange(1, 4000) for _ in range(600)), None, "", (None, "no id"), (None, "no id")])
@@ -281,7 +300,8 @@ def test_shards_have_near_equal_bytes_and_move_few_slots(spark, make_docs, scrat
     assert len(found) == 604 and max(loads.values()) - min(loads.values()) < 0.01 * sum(loads.values())
     for shard in range(4):
         assert sorted(r["slot"] for r in found if r["shard"] == shard) == list(range(sum(r["shard"] == shard for r in found)))
-    slots.save_map(slots.rebalanced(before, sizes, 5), path)
+    for _ in range(2):  # a repeated job saves the same version again
+        slots.save_map(slots.rebalanced(before, sizes, 5).where("version = 3"), path)
     after = slots.latest_map(spark, path).collect()
     assert {r["version"] for r in after} == {3} and len(after) == 512
     held = {r["virtual_slot"]: r["bytes"] for r in sizes.collect()}
