@@ -8,9 +8,14 @@ before it (skip) and both together (trigram, hashed). Its gradient depends on
 the corpus only through counts of (history, class), so one pass over all
 training texts gathers these, and every update step runs over them in parallel.
 
+A second softmax, over the words of the class, has a weight for every pair of
+neighbouring words that training texts hold twice (see ``word_pairs``). More
+text brings more pairs.
+
 Word counts come from all training texts. Words that make up at least one in
 2^20 tokens, of which there can be at most 2^20, are looked up from a broadcast
-table; all others are joined.
+table; all others are joined. Pairs have weights if both words are in that
+table; frequent pairs are broadcast in the same way, and all others joined.
 """
 
 from __future__ import annotations
@@ -20,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from . import word_pairs
 from .tables import stored, tally
 from .text import hashed, text_groups, utf8_texts
 
@@ -32,6 +38,28 @@ COMMON_WORDS = 1 << 20
 END = np.uint64(0x454E44)
 
 COUNTED = "word long, class int, times long"
+SCORED_TYPES = {
+    "row": pa.int64(),
+    "doc_id": pa.int64(),
+    "n_tokens": pa.int64(),
+    "common": pa.int64(),
+    "logs": pa.float64(),
+    "odds": pa.float64(),
+    "rare": pa.list_(pa.int64()),
+    "part": pa.int32(),
+    "keys": pa.binary(),
+    "held": pa.binary(),
+}
+SCORED = (
+    "row long, doc_id long, n_tokens long, common long, logs double, odds double, rare array<long>, "
+    "part int, keys binary, held binary"
+)
+
+
+def _filled(columns: dict[str, pa.Array], size: int) -> pa.RecordBatch:
+    """Rows of ``SCORED`` with the given columns; the others are null."""
+    full = [columns.get(name, pa.nulls(size, kind)) for name, kind in SCORED_TYPES.items()]
+    return pa.RecordBatch.from_arrays(full, list(SCORED_TYPES))
 
 
 def word_classes(words: list[bytes]) -> np.ndarray:
@@ -146,7 +174,30 @@ def train_classes(training: DataFrame, steps: int = STEPS) -> np.ndarray:
 
 
 def _sums(numbers: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
-    return np.bincount(numbers, weights=values, minlength=size)
+    return np.bincount(numbers, weights=values, minlength=size).astype(np.float64)
+
+
+def _places(known: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Where each wanted number stands in the ordered ``known`` ones, or -1."""
+    if not len(known):
+        return np.full(len(wanted), -1)
+    place = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
+    return np.where(known[place] == wanted, place, -1)
+
+
+def _pair_counts(training: DataFrame, known: np.ndarray, parts: int) -> DataFrame:
+    """How often each feature of neighbouring words occurs in the training texts."""
+    shared = training.sparkSession.sparkContext.broadcast(known)
+
+    def found(batches):
+        for batch in batches:
+            texts = utf8_texts(batch["text"])
+            for part in text_groups(texts):
+                hashes, classes, _, _ = _tokens(texts[part])
+                distinct, which = np.unique(hashes, return_inverse=True)
+                yield word_pairs.pair_features(_places(shared.value, distinct)[which], classes)[0]
+
+    return training.select("text").mapInArrow(lambda batches: word_pairs.counted(found(batches), parts), word_pairs.BLOCKS)
 
 
 def model_scores(docs: DataFrame, training: DataFrame, steps: int = STEPS) -> DataFrame:
@@ -165,46 +216,60 @@ def model_scores(docs: DataFrame, training: DataFrame, steps: int = STEPS) -> Da
     in_class = np.ones(CLASSES)
     for row in sizes:
         in_class[row["class"]] += row["times"] + row["words"]
-    common = counts.where(F.col("times") * COMMON_WORDS >= max(tokens, 1)).select("word", "times").toArrow()
-    words, times = common["word"].to_numpy().view(np.uint64), common["times"].to_numpy()
+    common = counts.where(F.col("times") * COMMON_WORDS >= max(tokens, 1)).toArrow()
+    words, times, classes = (common[name].to_numpy() for name in ("word", "times", "class"))
+    words = words.view(np.uint64)
     order = np.argsort(words)
+    words, times, classes = words[order], times[order], classes[order]
+    parts = word_pairs.parts_for(docs)
+    in_table = ((times + 1) / in_class[classes], classes)
+    weights = word_pairs.trained(_pair_counts(training, words, parts), parts, in_table, tokens)
     odds = train_classes(training, steps) - np.log10(in_class).astype(np.float32)
-    shared = spark.sparkContext.broadcast((words[order], np.log10(times[order] + 1.0), odds))
+    shared = spark.sparkContext.broadcast((words, np.log10(times + 1.0), odds, *word_pairs.common_weights(weights)))
 
     def score(batches):
-        known, logs, odds = shared.value
+        known, logs, odds, features, pair_weights = shared.value
         for batch in batches:
             texts = utf8_texts(batch["text"])
             for part in text_groups(texts):
                 size = part.stop - part.start
                 hashes, classes, history, text = _tokens(texts[part])
                 distinct, which = np.unique(hashes, return_inverse=True)
-                place = np.minimum(np.searchsorted(known, distinct), max(0, len(known) - 1))
-                found = known[place] == distinct if len(known) else np.zeros(len(distinct), bool)
-                value = np.where(found, logs[place], 0.0) if len(known) else np.zeros(len(distinct))
-                rare = ~found[which]
+                places = _places(known, distinct)[which]
+                rare = places < 0
+                keys, token = word_pairs.pair_features(places, classes)
+                order = np.argsort(keys)
+                keys, owner = keys[order], text[token[order]]
+                feature = _places(features, keys)
+                asked = feature < 0
                 ends = np.cumsum([0, *np.bincount(text[rare], minlength=size)], dtype=np.int32)
-                columns = [
-                    batch["doc_id"].slice(part.start, size),
-                    pa.array(np.bincount(text, minlength=size)),
-                    pa.array(np.bincount(text[~rare], minlength=size)),
-                    pa.array(_sums(text, value[which], size)),
-                    pa.array(_sums(text, odds[history, classes].astype(np.float64), size)),
-                    pa.ListArray.from_arrays(pa.array(ends), pa.array(hashes[rare].view(np.int64))),
-                ]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "common", "logs", "odds", "rare"])
-
-    schema = "doc_id long, n_tokens long, common long, logs double, odds double, rare array<long>"
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(score, schema)
-    rows = stored(rows.withColumn("row", F.monotonically_increasing_id()), "partial-scores")
+                model = _sums(text, odds[history, classes], size) + _sums(owner[~asked], pair_weights[feature[~asked]], size)
+                rows = batch["row"].slice(part.start, size)
+                columns = {
+                    "row": rows,
+                    "doc_id": batch["doc_id"].slice(part.start, size),
+                    "n_tokens": pa.array(np.bincount(text, minlength=size)),
+                    "common": pa.array(np.bincount(text[~rare], minlength=size)),
+                    "logs": pa.array(_sums(text[~rare], logs[places[~rare]], size)),
+                    "odds": pa.array(model),
+                    "rare": pa.ListArray.from_arrays(pa.array(ends), pa.array(hashes[rare].view(np.int64))),
+                }
+                yield _filled(columns, size)
+                questions = word_pairs.lookups(keys[asked], rows.to_numpy()[owner[asked]], parts)
+                yield _filled(dict(zip(questions.schema.names, questions.columns)), questions.num_rows)
+
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), "text")
+    found = stored(rows.mapInArrow(score, SCORED), "partial-scores")
+    rows = found.where("part IS NULL").drop("part", "keys", "held")
+    pairs = word_pairs.looked_up(found.where("part IS NOT NULL").select("part", "keys", "held"), weights)
     rare = rows.select("row", F.explode("rare").alias("word")).join(counts.select("word", "times"), "word")
     rare = rare.groupBy("row").agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("times") + 1)).alias("rare_logs"))
     logs = F.col("logs") + F.coalesce("rare_logs", F.lit(0.0))
-    return rows.drop("rare").join(rare, "row", "left").select(
+    return rows.drop("rare").join(rare, "row", "left").join(pairs, "row", "left").select(
         "doc_id",
         "n_tokens",
         (F.col("common") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
         (logs - F.col("n_tokens") * F.log10(F.lit(float(tokens + distinct + 1)))).alias("base_score"),
-        (logs + F.col("odds")).alias("score"),
+        (logs + F.col("odds") + F.coalesce("pair_logs", F.lit(0.0))).alias("score"),
     )
