@@ -261,7 +261,7 @@ def model_scores(docs: DataFrame, training: DataFrame, steps: int = STEPS) -> Da
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), "text")
     found = stored(rows.mapInArrow(score, SCORED), "partial-scores")
     rows = found.where("part IS NULL").drop("part", "keys", "held")
-    pairs = word_pairs.looked_up(found.where("part IS NOT NULL").select("part", "keys", "held"), weights)
+    pairs = word_pairs.looked_up(found.where("part IS NOT NULL").select("part", "keys", "held"), weights, parts)
     rare = rows.select("row", F.explode("rare").alias("word")).join(counts.select("word", "times"), "word")
     rare = rare.groupBy("row").agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("times") + 1)).alias("rare_logs"))
     logs = F.col("logs") + F.coalesce("rare_logs", F.lit(0.0))

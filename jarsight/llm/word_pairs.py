@@ -181,8 +181,12 @@ def lookups(keys: np.ndarray, rows: np.ndarray, parts: int) -> pa.RecordBatch:
     return blocks(_spread(keys, parts), keys, rows)
 
 
-def looked_up(asked: DataFrame, weights: DataFrame) -> DataFrame:
-    """Sum of the weights that each row asked for: (row, pair_logs). Rows whose features have none are missing."""
+def looked_up(asked: DataFrame, weights: DataFrame, parts: int) -> DataFrame:
+    """Sum of the weights that each row asked for: (row, pair_logs). Rows whose features have none are missing.
+
+    A row's features lie in many parts. What each part adds to its rows
+    travels in blocks, too, and is summed where the row belongs.
+    """
 
     def match(questions, answers):
         keys, values = read_blocks(answers, np.float32)
@@ -195,8 +199,13 @@ def looked_up(asked: DataFrame, weights: DataFrame) -> DataFrame:
             hit = keys[place] == asked_keys
             found.append(summed(rows[hit], values[place[hit]]))
         rows, sums = summed(*map(np.concatenate, zip(*found)))
+        return pa.Table.from_batches([blocks(_spread(rows, parts), rows, sums.astype(np.float32))])
+
+    def add(table):
+        rows, sums = read_blocks(table, np.float32)
+        rows, sums = summed(rows, sums.astype(float))
         return pa.table({"row": rows, "pair_logs": sums})
 
     rest = weights.where(F.col("part") != COMMON)
-    found = asked.groupBy("part").cogroup(rest.groupBy("part")).applyInArrow(match, "row long, pair_logs double")
-    return found.groupBy("row").agg(F.sum("pair_logs").alias("pair_logs"))
+    found = asked.groupBy("part").cogroup(rest.groupBy("part")).applyInArrow(match, BLOCKS)
+    return found.groupBy("part").applyInArrow(add, "row long, pair_logs double")
