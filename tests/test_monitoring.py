@@ -8,7 +8,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from jarsight.operators import categories, identifiers, importance, reach, sharing, timelines, totals
+from jarsight.operators import categories, identifiers, importance, reach, sharing, snapshots, timelines, totals
 from jarsight.plans import monitoring as plan
 from jarsight.schemas import JAR_COOKIE
 from jarsight.sources.tables import new_work_dir
@@ -106,6 +106,15 @@ def test_totals_count_distinct_cookies(spark):
     assert totals.compliance_totals(delta.where("scan_id > 5"), scans, registry).collect() == []
 
 
+def test_more_snapshots_make_more_tasks_not_larger_ones(spark):
+    rows = jars(spark, [(scan, "https://a.example", "pageload", [("a", "1", "d"), None]) for scan in range(40) for _ in range(5)])
+    spread = snapshots.snapshots_by_scan(rows, per_task=10)
+    assert spread.rdd.getNumPartitions() == 21
+    delta = snapshots.consent_delta(spread)
+    assert delta._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert as_bag(spark_rows(delta)) == as_bag(spark_rows(snapshots.consent_delta(rows)))
+
+
 def ranked(pages):
     """Importance of one site's pages by plain iteration."""
     share = dict.fromkeys(pages, 1 / len(pages))
