@@ -6,6 +6,12 @@ never overwrite a location that the same plan reads.
 
 from __future__ import annotations
 
+import os
+import uuid
+from itertools import groupby
+from urllib.parse import quote
+
+import pyarrow.parquet as pq
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,6 +87,52 @@ def _stored_locations(scans: DataFrame, root: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _new_local_folder(spark: SparkSession, root: str) -> str | None:
+    """The plain path of ``root`` if it lies on a local or mounted disk and nothing is there yet."""
+    folder = root.removeprefix("file://").removeprefix("file:")
+    local = folder != root or spark.sparkContext._jsc.hadoopConfiguration().get("fs.defaultFS", "file:").startswith("file:")
+    return folder if local and folder.startswith("/") and not os.path.exists(folder) else None
+
+
+def _write_new_folders(rows: DataFrame, folder: str, keys: list[str]) -> None:
+    """Write rows that are sorted by ``keys`` as a new table with one folder and file per key.
+
+    Spark's own writer gives the same layout, but on a local disk Hadoop starts
+    a process for each folder and file that it makes, which takes far longer
+    than writing a small file. Files get their name once they are complete, and
+    the table gets its own once all are, so a task may run again.
+    """
+    staging = f"{folder}.{uuid.uuid4().hex}"
+
+    def finish(writer, part, place):
+        writer.close()
+        os.replace(part, f"{place}/rows.parquet")
+
+    def write(batches):
+        current, opened = None, None
+        for batch in batches:
+            start, rest = 0, batch.drop_columns(keys)
+            for key, run in groupby(zip(*[batch[name].to_pylist() for name in keys])):
+                if opened is None or key != current:
+                    if opened:
+                        finish(*opened)
+                    names = ["__HIVE_DEFAULT_PARTITION__" if value is None else quote(str(value)) for value in key]
+                    place = "/".join([staging, *map("=".join, zip(keys, names))])
+                    os.makedirs(place, exist_ok=True)
+                    part = f"{place}/.{uuid.uuid4().hex}"
+                    current, opened = key, (pq.ParquetWriter(part, rest.schema, store_schema=False), part, place)
+                size = sum(1 for _ in run)
+                opened[0].write_batch(rest.slice(start, size))
+                start += size
+            yield batch.slice(0, 0)
+        if opened:
+            finish(*opened)
+
+    os.makedirs(staging)
+    rows.sortWithinPartitions(*keys).mapInArrow(write, rows.schema).write.format("noop").mode("overwrite").save()
+    os.rename(staging, folder)
+
+
 def write_scan_files(
     stamped: DataFrame, root: str, copy_key: list[str] | None = None, scans: DataFrame | None = None
 ) -> None:
@@ -105,7 +157,8 @@ def write_scan_files(
     number of writing tasks is the session's shuffle partition count, given
     explicitly: the output is one small file per scan however little data
     there is, so merging the shuffle into a few tasks would only serialise
-    the file writes.
+    the file writes. A new table on a local disk has nothing to replace, so
+    its tasks write their folders directly.
     """
     rows = stamped.withColumn("cookie_day", F.date_format(utc_date("cookie_date"), "yyyy-MM-dd"))
     rows = rows.withColumn("has_cookie", F.lit(True))
@@ -117,6 +170,10 @@ def write_scan_files(
     spread = rows.repartition(int(setting), *keys) if str(setting).isdigit() else rows.repartition(*keys)
     if copy_key:
         spread = spread.dropDuplicates(["cookie_day", "scan_id", *copy_key]).drop(*copy_key)
+    folder = _new_local_folder(stamped.sparkSession, root)
+    if folder:
+        _write_new_folders(spread, folder, ["cookie_day", "scan_id"])
+        return
     (
         spread.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

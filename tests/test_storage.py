@@ -151,3 +151,19 @@ def test_snapshot_copies_are_written_once_and_jar_repeats_kept(spark, scratch):
     assert sum(want.values()) == 4
     again = storage.load_cookie_snapshots(snaps, root)
     assert as_bag(spark_rows(again)) == want
+
+
+def test_new_scan_table_has_one_file_per_scan(spark, scratch):
+    rows = spark.range(25_000).selectExpr("id", "if(id < 24000, 1, if(id < 24500, null, id)) AS scan_id", "id % 7 AS n")
+    days = "CASE WHEN id = 0 THEN NULL WHEN id = 1 THEN TIMESTAMP '1500-03-01 10:00:00' ELSE TIMESTAMP '2026-01-05 10:00:00.123456' END"
+    rows = rows.selectExpr("cast(scan_id AS bigint) AS scan_id", f"{days} AS cookie_date", "n")
+    want = as_bag(spark_rows(rows))
+    for prefix in ("", "file:", "file://"):
+        root = os.path.join(scratch, f"one-file-each-{len(prefix)}")
+        sinks.write_scan_files(rows, prefix + root)
+        assert as_bag(spark_rows(sinks.read_scan_files(spark, root, rows.schema))) == want
+        files = [names for _, folders, names in os.walk(root) if not folders]
+        assert len(files) == 504 and all(len(names) == 1 for names in files)
+    sinks.write_scan_files(rows.where("scan_id = 1 AND n = 3"), root)
+    kept = as_bag(spark_rows(rows.where("scan_id IS NULL OR scan_id != 1 OR n = 3")))
+    assert as_bag(spark_rows(sinks.read_scan_files(spark, root, rows.schema))) == kept
