@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .tables import stored
+from .tables import parted, stored
 from .text import MIX, SHIFT, hashed, utf8_texts, window_hashes
 
 MIN_WORDS = 20
@@ -177,8 +177,10 @@ def without_rejected(docs: DataFrame, host: str = "source", max_documents: int =
     judged = judged.select(*[F.col(c).alias(key) for c, key in zip(["doc_id", "host", "text_key"], keys)], "kept", "boilerplate")
     judged = judged.withColumnsRenamed({"kept": "judged_kept", "boilerplate": "judged_lines"}).dropDuplicates(keys)
     judged = stored(judged, "line-verdicts")
-    same = docs["doc_id"].eqNullSafe(F.col("judged_id")) & docs[host].cast("string").eqNullSafe(F.col("judged_host"))
-    found = docs.join(judged, same & (F.xxhash64(docs["text"]) == F.col("judged_text")), "left")
+    row_key = F.xxhash64(F.col("doc_id").cast("long"), F.col(host).cast("string"), F.xxhash64("text"))
+    suspects, others = parted(docs, row_key, judged.select(F.xxhash64(*keys)))
+    same = suspects["doc_id"].eqNullSafe(F.col("judged_id")) & suspects[host].cast("string").eqNullSafe(F.col("judged_host"))
+    found = suspects.join(judged, same & (F.xxhash64(suspects["text"]) == F.col("judged_text")), "left")
     found = found.where(F.coalesce("judged_kept", F.lit(True))).select(*docs.columns, "judged_lines")
 
     def clean(batches):
@@ -189,4 +191,4 @@ def without_rejected(docs: DataFrame, host: str = "source", max_documents: int =
             yield pa.RecordBatch.from_arrays(list(columns.values()), docs_columns)
 
     docs_columns = docs.columns
-    return found.mapInArrow(clean, docs.schema)
+    return others.union(found.mapInArrow(clean, docs.schema))

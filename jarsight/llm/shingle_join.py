@@ -31,7 +31,7 @@ from pyspark.sql import types as T
 from xxhash import xxh3_128_digest
 
 from ..operators.components import components
-from .tables import stored, tally
+from .tables import parted, stored, tally
 from .text import shingle_hashes, utf8_texts
 
 SHINGLE_WORDS = 5
@@ -147,8 +147,9 @@ def _open_pairs(lists: DataFrame, percent: int) -> DataFrame:
 
 def _verified(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs (doc_a, doc_b) whose whole shingle sets are similar enough, as links (a, b)."""
-    members = pairs.select(F.explode(F.array("doc_a", "doc_b")).alias("doc_id")).distinct()
-    sets = stored(_shingle_sets(docs.join(members, "doc_id", "left_semi").select("doc_id", "text"), words), "shingle-sets")
+    members = stored(pairs.select(F.explode(F.array("doc_a", "doc_b")).alias("doc_id")).distinct(), "pair-members")
+    candidates, _ = parted(docs, F.col("doc_id"), members)
+    sets = stored(_shingle_sets(candidates.join(members, "doc_id", "left_semi").select("doc_id", "text"), words), "shingle-sets")
     both = pairs.join(_side(sets, "a").withColumnRenamed("doc_id_a", "doc_a"), "doc_a")
     both = both.join(_side(sets, "b").withColumnRenamed("doc_id_b", "doc_b"), "doc_b")
     shared = F.size(F.array_intersect("shingles_a", "shingles_b"))
@@ -206,8 +207,10 @@ def one_of_each(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = PERC
     rows that repeat both doc_id and text, one stays.
     """
     found = stored(similar_documents(docs, words, percent), "similar-documents")
-    copies = found.where("component_id < doc_id").select("doc_id").distinct()
-    kept = docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
-    repeated = found.where("n_shingles > 0").groupBy("doc_id").agg(F.count("*").alias("rows")).where("rows > 1")
-    again = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    return kept.join(repeated, "doc_id", "left_anti").union(again)
+    groups = found.groupBy("doc_id").agg(F.min("component_id").alias("first"), F.count_if(F.col("n_shingles") > 0).alias("rows"))
+    copy = F.col("first") < F.col("doc_id")
+    marked = stored(groups.where(copy | (F.col("rows") > 1)).select("doc_id", copy.alias("copy")), "marked-documents")
+    suspects, others = parted(docs, F.col("doc_id").cast("long"), marked.select("doc_id"))
+    single = suspects.join(marked, "doc_id", "left_anti").select(*docs.columns)
+    repeated = suspects.join(marked.where("not copy"), "doc_id", "left_semi").select(*docs.columns)
+    return others.union(single).union(repeated.dropDuplicates(["doc_id", "text"]))

@@ -8,14 +8,16 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from ..sources.tables import new_work_dir, stored
 
-__all__ = ["bucketed", "stored", "tally"]
+__all__ = ["bucketed", "parted", "stored", "tally"]
 
 BLOCK = 1 << 16
 MOST_BUCKETS = 100_000
+KEY_BITS = 24
 
 
 def bucketed(df: DataFrame, column: str, purpose: str, least: int = 1) -> DataFrame:
@@ -38,6 +40,28 @@ def bucketed(df: DataFrame, column: str, purpose: str, least: int = 1) -> DataFr
         spark.sql(f"DROP TABLE {name}")
 
 
+def parted(rows: DataFrame, key: Column, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split ``rows`` into those whose ``key`` may be in ``keys`` and those whose key cannot be.
+
+    A join with ``keys`` then needs to move only the first part, which matters
+    when rows hold whole texts. ``keys`` has one column, of ``key``'s type. Its
+    hashes are marked in a bit table of 2 MB, however many there are; the more
+    there are, the more other rows join the first part.
+    """
+    spark, words = rows.sparkSession, 1 << (KEY_BITS - 6)
+
+    def cell(column):
+        return F.xxhash64(column).bitwiseAND((1 << KEY_BITS) - 1)
+
+    cells = keys.select(cell(F.col(keys.columns[0])).alias("cell"))
+    bits = cells.groupBy(F.shiftright("cell", 6).alias("id")).agg(F.bit_or(F.expr("shiftleft(1L, cast(cell & 63 AS int))")).alias("bits"))
+    dense = spark.range(words).join(bits, "id", "left").select("id", F.coalesce("bits", F.lit(0).cast("long")).alias("bits"))
+    table = stored(dense.agg(F.sort_array(F.collect_list(F.struct("id", "bits")))["bits"].alias("table")), "key-bits").scalar()
+    place = cell(key)
+    marked = F.getbit(F.get(table, F.shiftright(place, 6).cast("int")), place.bitwiseAND(63).cast("int")) == 1
+    return rows.where(marked), rows.where(~marked)
+
+
 def tally(rows: DataFrame, cells_of: Callable[[pa.RecordBatch], Iterator[np.ndarray]], size: int) -> np.ndarray:
     """Count how often each cell number below ``size`` occurs over all rows.
 

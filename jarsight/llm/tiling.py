@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .tables import stored
+from .tables import parted, stored
 from .text import MIX, hashed, window_hashes
 
 TILE_WORDS = 5
@@ -184,5 +184,6 @@ def leaked_items(
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` that leak no benchmark item, with their columns and whole texts."""
-    leaks = leaked_items(docs, benchmark).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    leaks = stored(leaked_items(docs, benchmark).select("doc_id").distinct(), "leaking-documents")
+    suspects, others = parted(docs, F.col("doc_id").cast("long"), leaks)
+    return others.union(suspects.join(leaks, "doc_id", "left_anti").select(*docs.columns))

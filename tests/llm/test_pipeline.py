@@ -5,8 +5,10 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
+from jarsight.llm.tables import parted
 
 MAIL = "jo.do@mail.example.org"
 
@@ -57,3 +59,14 @@ def test_empty_table(spark, folder, scratch, word_tokenizer):
     spark.read.parquet(f"{folder}/documents.parquet").where("doc_id < 0").write.parquet(f"{path}/documents.parquet")
     spark.read.parquet(f"{folder}/benchmark.parquet").write.parquet(f"{path}/benchmark.parquet")
     assert corpus_pipeline.run(spark, path).count() == 0
+
+
+def test_only_rows_that_may_match_are_set_apart(spark):
+    rows = spark.range(20_000).selectExpr("if(id = 7, null, id) AS doc_id", "repeat('x', 10) AS text")
+    keys = spark.range(0, 40_000, 100).selectExpr("id AS key")
+    near, others = parted(rows, F.col("doc_id"), keys)
+    found, rest = [row["doc_id"] for row in near.collect()], [row["doc_id"] for row in others.collect()]
+    assert set(range(0, 20_000, 100)) <= set(found) and len(found) < 250
+    assert len(found) + len(rest) == 20_000 and None in rest
+    near, others = parted(rows, F.col("doc_id"), keys.where("key < 0"))
+    assert near.isEmpty() and others.count() == 20_000
