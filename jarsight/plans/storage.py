@@ -39,10 +39,8 @@ def run_write_scan_files(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_work_dir(spark, "scan-files")
     snaps = load(spark, data_dir, "jar_snapshots")
     sinks.write_scan_files(snapshots.stamp_snapshot_copies(snaps), root, ["seq", "jar_pos"], snaps)
-    stored = spark.read.parquet(root).where("has_cookie")
-    return stored.groupBy(F.col("cookie_day").cast("string").alias("cookie_day"), "scan_id").agg(
-        F.count(F.lit(1)).alias("n_rows")
-    )
+    stored = sinks.read_scan_files(spark, root, T.StructType.fromDDL("cookie_day string, scan_id bigint"))
+    return stored.groupBy("cookie_day", "scan_id").agg(F.count(F.lit(1)).alias("n_rows"))
 
 
 def append_errors(cleaned: DataFrame, path: str, times: int = 2) -> DataFrame:

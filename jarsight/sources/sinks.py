@@ -8,18 +8,24 @@ from __future__ import annotations
 
 import os
 import uuid
+from glob import escape, glob
 from itertools import groupby
 from urllib.parse import quote
 
+import pyarrow as pa
 import pyarrow.parquet as pq
+from pyarrow.dataset import ParquetFileFormat, dataset, field, partitioning
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from ..functions.columns import utc_date
 from .tables import new_work_dir, stored
 
+ROWS_PER_BATCH = 10_000
+
 
 class SchemaMismatch(ValueError):
     """Raised when rows do not fit the stored table's schema."""
@@ -87,11 +93,17 @@ def _stored_locations(scans: DataFrame, root: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _new_local_folder(spark: SparkSession, root: str) -> str | None:
-    """The plain path of ``root`` if it lies on a local or mounted disk and nothing is there yet."""
+def _local_folder(spark: SparkSession, root: str) -> str | None:
+    """The plain path of ``root`` if it lies on a local or mounted disk."""
     folder = root.removeprefix("file://").removeprefix("file:")
     local = folder != root or spark.sparkContext._jsc.hadoopConfiguration().get("fs.defaultFS", "file:").startswith("file:")
-    return folder if local and folder.startswith("/") and not os.path.exists(folder) else None
+    return folder if local and folder.startswith("/") else None
+
+
+def _writing_tasks(spark: SparkSession) -> int | None:
+    """The session's number of shuffle partitions, if it sets one."""
+    setting = str(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(setting) if setting.isdigit() else None
 
 
 def _write_new_folders(rows: DataFrame, folder: str, keys: list[str]) -> None:
@@ -165,13 +177,13 @@ def write_scan_files(
     if stored_schema(stamped.sparkSession, root) is not None:
         emptied = _stored_locations(stamped if scans is None else scans, root).withColumn("has_cookie", F.lit(False))
         rows = rows.unionByName(emptied, allowMissingColumns=True)
-    setting = stamped.sparkSession.conf.get("spark.sql.shuffle.partitions")
+    tasks = _writing_tasks(stamped.sparkSession)
     keys = [F.col("cookie_day"), F.col("scan_id")]
-    spread = rows.repartition(int(setting), *keys) if str(setting).isdigit() else rows.repartition(*keys)
+    spread = rows.repartition(tasks, *keys) if tasks else rows.repartition(*keys)
     if copy_key:
         spread = spread.dropDuplicates(["cookie_day", "scan_id", *copy_key]).drop(*copy_key)
-    folder = _new_local_folder(stamped.sparkSession, root)
-    if folder:
+    folder = _local_folder(stamped.sparkSession, root)
+    if folder and not os.path.exists(folder):
         _write_new_folders(spread, folder, ["cookie_day", "scan_id"])
         return
     (
@@ -182,11 +194,58 @@ def write_scan_files(
     )
 
 
+def _read_local_folders(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
+    """The rows with a cookie of the per-scan table in a local folder.
+
+    There is a small file for each scan, and opening one takes Spark's reader
+    several times as long as reading it. So tasks list the days' folders, and
+    then each reads an equal share of the files as one dataset.
+    """
+    days = [(day,) for day in glob(f"{escape(folder)}/cookie_day=*")]
+    stored_as = to_arrow_schema(T.StructType([*schema.fields, T.StructField("has_cookie", T.BooleanType())]))
+    keys = pa.schema([("cookie_day", pa.string()), ("scan_id", pa.int64())])
+    for key in keys:
+        stored_as = stored_as if key.name in stored_as.names else stored_as.append(key)
+
+    def listed(batches):
+        for batch in batches:
+            for day in batch["path"].to_pylist():
+                yield pa.RecordBatch.from_pydict({"path": pa.array(glob(f"{escape(day)}/*/*.parquet"), pa.string())})
+
+    def read(batches):
+        for batch in batches:
+            files = dataset(
+                batch["path"].to_pylist(),
+                schema=stored_as,
+                format=ParquetFileFormat(coerce_int96_timestamp_unit="us"),
+                partitioning=partitioning(keys, flavor="hive"),
+                partition_base_dir=folder,
+            )
+            held, size = [], 0
+            for rows in files.to_batches(columns=schema.names, filter=field("has_cookie"), use_threads=False):
+                held.append(rows)
+                size += rows.num_rows
+                if size >= ROWS_PER_BATCH:
+                    yield pa.concat_batches(held)
+                    held, size = [], 0
+            if held:
+                yield pa.concat_batches(held)
+
+    paths = spark.createDataFrame(days, "path string").mapInArrow(listed, "path string")
+    return paths.repartition(_writing_tasks(spark) or len(days) + 1).mapInArrow(read, schema)
+
+
 def read_scan_files(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    """Read the per-scan cookie table back with declared column types."""
+    """Read the per-scan cookie table back with declared column types.
+
+    ``schema`` may name ``cookie_day`` and ``scan_id``, which the locations hold.
+    """
+    folder = _local_folder(spark, root)
+    if folder:
+        return _read_local_folders(spark, folder, schema)
     extra = [T.StructField("has_cookie", T.BooleanType()), T.StructField("cookie_day", T.StringType())]
-    ordered = [f.name for f in schema.fields]
-    return spark.read.schema(T.StructType(schema.fields + extra)).parquet(root).where("has_cookie").select(*ordered)
+    known = T.StructType(schema.fields + [f for f in extra if f.name not in schema.names])
+    return spark.read.schema(known).parquet(root).where("has_cookie").select(*schema.names)
 
 
 # Text export formats: separator, quoting and header per kind.

@@ -5,6 +5,7 @@ import os
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from jarsight.plans import storage
 from jarsight.schemas import COOKIE_COLUMNS, COOKIE_SCHEMA, ERRORS_SCHEMA
@@ -167,3 +168,18 @@ def test_new_scan_table_has_one_file_per_scan(spark, scratch):
     sinks.write_scan_files(rows.where("scan_id = 1 AND n = 3"), root)
     kept = as_bag(spark_rows(rows.where("scan_id IS NULL OR scan_id != 1 OR n = 3")))
     assert as_bag(spark_rows(sinks.read_scan_files(spark, root, rows.schema))) == kept
+
+
+def test_reading_scans_back_takes_no_more_tasks_for_more_scans(spark, scratch):
+    days = "CASE WHEN id % 400 = 0 THEN NULL WHEN id % 400 = 1 THEN TIMESTAMP '1500-03-01 10:00:00' ELSE TIMESTAMP '2026-01-05 10:00:00' END"
+    rows = spark.range(1200).selectExpr("nullif(id % 400, 2) AS scan_id", f"{days} AS cookie_date", "id AS n")
+    root = os.path.join(scratch, "many scans [1]")
+    sinks.write_scan_files(rows.where("n < 400"), root)
+    sinks.write_scan_files(rows, root)
+    found = sinks.read_scan_files(spark, root, rows.schema)
+    assert found.rdd.getNumPartitions() <= int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert as_bag(spark_rows(found)) == as_bag(spark_rows(rows))
+    places = sinks.read_scan_files(spark, root, T.StructType.fromDDL("cookie_day string, scan_id bigint"))
+    counts = {(r["cookie_day"], r["scan_id"]): r["count"] for r in places.groupBy("cookie_day", "scan_id").count().collect()}
+    assert len(counts) == 400 and set(counts.values()) == {3}
+    assert {(None, 0), ("1500-03-01", 1), ("2026-01-05", None)} < set(counts)
