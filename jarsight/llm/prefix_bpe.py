@@ -24,6 +24,11 @@ from .text import text_groups, utf8_texts
 
 WORD_END = "</w>"
 CACHED_WORDS = 300_000
+CACHED_CHUNKS = 500_000
+
+# Tokens are looked up by this many last letters; shorter ones may stand anywhere.
+ENDING = 4
+SHORT_SIZES = tuple(range(ENDING - 1, 0, -1))
 
 # How the tokenizer splits lower-case ASCII text into words.
 ASCII_WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\sa-z0-9]+", re.ASCII)
@@ -43,7 +48,7 @@ class WordEncoder:
         self.ranks = {tuple(pair): rank for rank, pair in enumerate(merges)}
         self.names = {number: token for token, number in self.ids.items()}
         self.names |= {token["id"]: token["content"] for token in spec["added_tokens"]}
-        self.longest = max(map(len, self.ids))
+        self.sizes = self.sizes_by_ending()
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.special_split = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
         library = Tokenizer.from_str(tokenizer_json)
@@ -52,9 +57,20 @@ class WordEncoder:
         self.whole: dict[str, bool] = {}
         self.outer: dict[str, tuple] = {}
         self.neighbours: dict[tuple[str, str], bool] = {}
-        self.words: dict[str, tuple[int, ...]] = {}
+        self.packed = {number: np.int32(number).tobytes() for number in self.names}
+        self.words: dict[str, bytes] = {}
+        self.chunks: dict[bytes, bytes] = {}
         self.latin = {code: self.spelled(chr(code)) for code in range(0xDF, 0x100)}
 
+    def sizes_by_ending(self) -> dict[str, list[int]]:
+        """The letter counts, largest first, that tokens with the same last letters (and word end) have."""
+        found: dict[str, set[int]] = {}
+        for token in self.ids:
+            letters = token.removesuffix(WORD_END)
+            if len(letters) >= ENDING:
+                found.setdefault(letters[-ENDING:] + token[len(letters) :], {*SHORT_SIZES}).add(len(letters))
+        return {ending: sorted(sizes, reverse=True) for ending, sizes in found.items()}
+
     def spelled(self, text: str) -> str:
         """``text`` in the letters that stand for its bytes."""
         return "".join(word for word, _ in self.pre_tokenizer.pre_tokenize_str(text))
@@ -111,42 +127,45 @@ class WordEncoder:
                 j += 1
         return True
 
-    def last_token(self, word: str, end: int, last: list[str], suffix: str = "") -> str:
-        """The last token of the encoding of ``word[:end]``, given those of all shorter prefixes."""
-        ids, neighbours = self.ids, self.neighbours
-        for start in range(max(0, end - self.longest), end):
-            token = word[start:end] + suffix
-            if token in ids:
-                pair = last[start], token
-                fits = neighbours.get(pair)
-                if fits is None:
-                    fits = neighbours[pair] = self.adjacent(*pair)
-                if fits:
-                    return token
-        raise ValueError(f"the vocabulary lacks a letter of {word!r}")
-
     def encode_words(self, words) -> None:
         """Learn the token ids of distinct words, given in the tokenizer's byte letters."""
+        ids, packed, neighbours, sizes = self.ids, self.packed, self.neighbours, self.sizes
         branch, last = "", [""]
         for word in sorted(words):
-            shared = 0
+            shared, length = 0, len(word)
             for a, b in zip(branch, word[:-1]):
                 if a != b:
                     break
                 shared += 1
             del last[shared + 1 :]
-            for end in range(shared + 1, len(word)):
-                last.append(self.last_token(word, end, last))
+            for end in range(shared + 1, length + 1):
+                suffix = WORD_END if end == length else ""
+                for size in sizes.get(word[max(0, end - ENDING) : end] + suffix, SHORT_SIZES):
+                    if size > end:
+                        continue
+                    token = word[end - size : end] + suffix
+                    if token in ids:
+                        pair = last[end - size], token
+                        fits = neighbours.get(pair)
+                        if fits is None:
+                            fits = neighbours[pair] = self.adjacent(*pair)
+                        if fits:
+                            break
+                else:
+                    raise ValueError(f"the vocabulary lacks a letter of {word!r}")
+                last.append(token)
             branch = word[:-1]
-            tokens, end = [self.last_token(word, len(word), last, WORD_END)], len(word)
-            end -= len(tokens[0]) - len(WORD_END)
+            token = last.pop()
+            end, found = length - len(token) + len(WORD_END), packed[ids[token]]
             while end:
-                tokens.append(last[end])
-                end -= len(last[end])
-            self.words[word] = tuple([self.ids[token] for token in reversed(tokens)])
+                token = last[end]
+                end, found = end - len(token), packed[ids[token]] + found
+            self.words[word] = found
 
     def split(self, chunk: bytes) -> list[str | int]:
         """The words of a chunk in byte letters, and ids of special tokens."""
+        if chunk.isalpha():
+            return [chunk.lower().decode()]
         text = chunk.decode()
         parts = self.special_split.split(text) if "<|" in text else [text]
         found: list[str | int] = []
@@ -161,25 +180,32 @@ class WordEncoder:
                 found += [word for word, _ in self.pre_tokenizer.pre_tokenize_str(self.normalizer.normalize_str(part))]
         return found
 
-    def encode_chunks(self, chunks: set[bytes]) -> dict[bytes, tuple[int, ...]]:
-        """Token ids of distinct chunks; the words in them are remembered."""
-        if len(self.words) > CACHED_WORDS:
-            self.words.clear()
+    def encode_chunks(self, chunks: set[bytes]) -> dict[bytes, bytes]:
+        """Token ids, as the bytes of 32-bit integers, of at least these distinct chunks.
+
+        Chunks and the words in them are remembered. Once there are too many,
+        only the chunks that are in use stay.
+        """
+        words, known = self.words, self.chunks
+        new = chunks.difference(known)
+        if len(known) + len(new) > CACHED_CHUNKS:
+            known = self.chunks = {chunk: known[chunk] for chunk in chunks.difference(new)}
+        if len(words) > CACHED_WORDS:
+            words.clear()
+        if len(self.neighbours) > CACHED_WORDS:
             self.neighbours.clear()
-        words = self.words
-        split = {chunk: self.split(chunk) for chunk in chunks}
-        self.encode_words({word for found in split.values() for word in found if isinstance(word, str) and word not in words})
-        encoded = {}
+        split = {chunk: self.split(chunk) for chunk in new}
+        self.encode_words({word for word in chain.from_iterable(split.values()) if word not in words and isinstance(word, str)})
         for chunk, found in split.items():
-            ids = [words[word] if isinstance(word, str) else (word,) for word in found]
-            encoded[chunk] = ids[0] if len(ids) == 1 else tuple(chain.from_iterable(ids))
-        return encoded
+            encoded = [words[word] if isinstance(word, str) else self.packed[word] for word in found]
+            known[chunk] = encoded[0] if len(encoded) == 1 else b"".join(encoded)
+        return known
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
         """The token ids of each text."""
         split = [text.split() for text in texts]
         encoded = self.encode_chunks(set(chain.from_iterable(split)))
-        return [np.fromiter(chain.from_iterable(map(encoded.__getitem__, chunks)), np.int32) for chunks in split]
+        return [np.frombuffer(b"".join(map(encoded.__getitem__, chunks)), np.int32) for chunks in split]
 
     def decode(self, ids: np.ndarray) -> str:
         """The tokens as the file spells them, with spaces between."""

@@ -107,6 +107,23 @@ def test_encoding_equals_the_library(make_docs, word_tokenizer):
         assert row["decoded"] == again[row["doc_id"]] == library.decode(ids, skip_special_tokens=False)
 
 
+def test_chunks_are_split_once_while_they_are_in_use(word_tokenizer, monkeypatch):
+    from pathlib import Path
+
+    from tokenizers import Tokenizer
+
+    library = Tokenizer.from_file(word_tokenizer)
+    encoder = prefix_bpe.WordEncoder(Path(word_tokenizer).read_text(encoding="utf-8"))
+    seen = []
+    split = encoder.split
+    monkeypatch.setattr(encoder, "split", lambda chunk: seen.append(chunk) or split(chunk))
+    monkeypatch.setattr(prefix_bpe, "CACHED_CHUNKS", 6)
+    monkeypatch.setattr(prefix_bpe, "CACHED_WORDS", 4)
+    for text in ("the cat's unbelievable hat", "the hat, the internationalisation", "the internationalisation of 1234 hats", "the hats of É"):
+        assert encoder.encode([text.encode(), b""])[0].tolist() == library.encode(text, add_special_tokens=False).ids
+    assert [seen.count(chunk) for chunk in (b"the", b"internationalisation", b"hats", b"of")] == [1, 1, 1, 1]
+
+
 def test_token_counts_match_every_segmentation(make_docs):
     scores = {"▁": -3.0, "▁a": -1.5, "a": -2.0, "b": -2.0, "ab": -2.5, "▁ab": -4.1, "ba": -3.0, "bab": -3.1}
     unknown = min(scores.values()) - unigram.UNKNOWN_PENALTY
