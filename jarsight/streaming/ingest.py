stream_scan_summary: recount changed sites once and read fewer stored rows

Symptom: Each batch worked out its recount twice, once to publish it and once to find the sites to replace, and read all stored rows of every day it touched both times.
Evidence: On ten times sf0.1 a run read 8,806,265 rows and wrote 365 MB of shuffle data. In the last batch, 1,525,938 rows were read for the recount and the new summary, although the table holds 701,938.
Fix: The changed sites and their recount are kept while the batch runs. Rows of earlier batches are read only for days that a site goes on with, since a later day has rows in the new batch only.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1218 -> 1392 s, shuffle 3.86 -> 3.08 GB, spill 0.00 -> 0.00 GB, read 6.22 -> 4.32 GB, longest task 13 -> 19 s, peak JVM execution memory of a task 392 -> 249 MB; at 6 GB of input CPU 4296 -> 3326 s, shuffle 23.71 -> 19.26 GB, spill 0.00 -> 0.00 GB, read 35.98 -> 26.20 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 638 -> 333 MB; with hot keys, at 1 GB of input CPU 1330 -> 1220 s, shuffle 3.85 -> 3.14 GB, spill 0.00 -> 0.00 GB, read 6.17 -> 4.35 GB, longest task 21 -> 12 s, peak JVM execution memory of a task 392 -> 249 MB.

@@ -9,6 +9,8 @@ works the same way.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -116,6 +118,16 @@ def stream_tag_hits(
     )
 
 
+@contextmanager
+def kept(df: DataFrame):
+    """Work ``df`` out once for all steps of the block."""
+    df.persist()
+    try:
+        yield df
+    finally:
+        df.unpersist()
+
+
 class LatestDaySummary:
     """Keeps the per-site latest-day summary current as cookie files stream in.
 
@@ -127,8 +139,9 @@ class LatestDaySummary:
     2. finds, per site in the batch, the day that may have changed: the
        later of the batch's latest day and the site's published latest day.
        A batch holding only earlier days changes nothing for that site;
-    3. recounts distinct rows of those (site, day) pairs, reading only the
-       affected day partitions;
+    3. recounts distinct rows of those (site, day) pairs. A day later than the
+       site's published one has rows in this batch only, so rows of earlier
+       batches are read only for days that a site goes on with;
     4. writes a new summary version under its ``batch_id``: the recounted
        sites plus every other site of the previous version. The published
        summary is the greatest version.
@@ -151,47 +164,53 @@ class LatestDaySummary:
         return summary_version(spark, self.versions, before=batch_id)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
+        with kept(batch):
             self._apply(batch, batch_id)
-        finally:
-            batch.unpersist()
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = with_day(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        rows = with_day(batch)
         (
-            rows.write.mode("overwrite")
+            rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("cookie_day", "batch_id")
             .parquet(self.table)
         )
+        current = self._published(batch.sparkSession, batch_id)
+        with kept(self._changed_days(rows, current)) as changed:
+            days = changed.groupBy("cookie_day").agg(F.bool_or("goes_on")).collect()
+            if not days:
+                if current is not None:
+                    self._publish(current, batch_id)
+                return
+            folders = [f"{self.table}/cookie_day={day}" + ("" if goes_on else f"/batch_id={batch_id}") for day, goes_on in days]
+            recount = self._recount(batch.sparkSession.read.option("basePath", self.table).parquet(*folders), changed)
+            if current is None:
+                self._publish(recount, batch_id)
+                return
+            with kept(recount):
+                self._publish(upsert_by_key(current, recount, "cookie_siteURL"), batch_id)
+
+    def _changed_days(self, rows: DataFrame, current: DataFrame | None) -> DataFrame:
+        """Per site, the day to recount; ``goes_on`` if earlier batches have rows of it."""
         touched = (
             rows.where(F.col("cookie_siteURL").isNotNull() & F.col("cookie_day").isNotNull())
-            .groupBy(F.col("cookie_siteURL").alias("site"))
-            .agg(F.max("cookie_day").alias("batch_day"))
+            .groupBy("cookie_siteURL")
+            .agg(F.max("cookie_day").alias("cookie_day"))
         )
-        current = self._published(spark, batch_id)
-        if current is not None:
-            touched = touched.join(
-                current.select(F.col("cookie_siteURL").alias("site"), F.col("latest_day").alias("known_day")), "site", "left"
-            )
-        else:
-            touched = touched.withColumn("known_day", F.lit(None).cast("string"))
-        candidates = touched.where(F.col("known_day").isNull() | (F.col("batch_day") >= F.col("known_day"))).select(
-            "site", F.col("batch_day").alias("cookie_day")
-        )
-        days = [r[0] for r in candidates.select("cookie_day").distinct().collect()]
-        if not days:
-            if current is not None:
-                self._publish(current, batch_id)
-            return
-        folders = [f"{self.table}/cookie_day={day}" for day in days]
-        stored = spark.read.option("basePath", self.table).parquet(*folders)
-        affected = stored.join(
-            candidates.withColumnRenamed("site", "cookie_siteURL"), ["cookie_siteURL", "cookie_day"], "left_semi"
+        if current is None:
+            return touched.withColumn("goes_on", F.lit(False))
+        known = current.select("cookie_siteURL", F.col("latest_day").alias("known_day"))
+        return (
+            touched.join(known, "cookie_siteURL", "left")
+            .where(F.col("known_day").isNull() | (F.col("cookie_day") >= F.col("known_day")))
+            .select("cookie_siteURL", "cookie_day", (F.col("cookie_day") == F.col("known_day")).alias("goes_on"))
         )
-        recount = (
+
+    def _recount(self, stored: DataFrame, changed: DataFrame) -> DataFrame:
+        """The summary of the ``changed`` sites' days."""
+        affected = stored.join(changed, ["cookie_siteURL", "cookie_day"], "left_semi")
+        return (
             affected.select(*COOKIE_COLUMNS, "cookie_day")
             .distinct()
             .groupBy("cookie_siteURL", "cookie_day")
@@ -203,7 +222,6 @@ class LatestDaySummary:
                 F.col("cookie_day").alias("latest_day"),
             )
         )
-        self._publish(recount if current is None else upsert_by_key(current, recount, "cookie_siteURL"), batch_id)
 
     def _publish(self, version: DataFrame, batch_id: int) -> None:
         (

@@ -13,6 +13,7 @@ from jarsight.operators import cookies as cookie_ops
 from jarsight.operators import traffic
 from jarsight.schemas import COOKIE_COLUMNS, COOKIE_SCHEMA
 from jarsight.sources.logs import write_cookie_log
+from jarsight.sources.sinks import upsert_by_key
 from jarsight.streaming import ingest
 
 from .oracle import as_bag, spark_rows
@@ -135,3 +136,27 @@ def test_batches_that_change_no_site_keep_the_summary(spark, work):
         step(spark.createDataFrame(rows, COOKIE_SCHEMA), number)
     want = cookie_ops.scan_summary(spark.createDataFrame(sum(batches, []), COOKIE_SCHEMA))
     assert as_bag(spark_rows(ingest.published_summary(spark, f"{work}/state"))) == as_bag(spark_rows(want))
+
+
+def test_a_batch_recounts_once_and_reads_earlier_batches_only_for_days_that_go_on(spark, work, monkeypatch):
+    read, kept = [], ingest.kept
+
+    def noted(df):
+        read.append({int(f.split("/batch_id=")[1].split("/")[0]) for f in df.inputFiles() if "/batch_id=" in f})
+        return kept(df)
+
+    def upsert(current, updates, key):
+        assert updates.storageLevel.useDisk  # used twice, so it must not be worked out twice
+        return upsert_by_key(current, updates, key)
+
+    monkeypatch.setattr(ingest, "kept", noted)
+    monkeypatch.setattr(ingest, "upsert_by_key", upsert)
+    step = ingest.LatestDaySummary(f"{work}/state")
+    later = [_cookie(_t(4), "https://a.example/", "_ga"), _cookie(_t(2), "https://new.example/", "sid")]
+    same_day = [_cookie(_t(4), "https://a.example/", "_ga"), _cookie(_t(4, 13), "https://a.example/", "_gid")]
+    batches = [WAVES[0], later, same_day]
+    for number, rows in enumerate(batches):
+        step(spark.createDataFrame(rows, COOKIE_SCHEMA), number)
+    want = cookie_ops.scan_summary(spark.createDataFrame(sum(batches, []), COOKIE_SCHEMA))
+    assert as_bag(spark_rows(ingest.published_summary(spark, f"{work}/state"))) == as_bag(spark_rows(want))
+    assert [batch_ids for batch_ids in read if batch_ids] == [{1}, {1, 2}]
