cookie_presence_periods: put cookie runs in order once

Symptom: The query shuffled far more than it read. Daily runs of each cookie were worked out twice, once for runs at the edge of a day and once for the rest, and all of them were joined with tables of days and sites.
Evidence: On ten times sf0.1 it wrote 221 MB of shuffle data and read 267 MB. Two equal stages each read 43 MB and wrote 39 MB.
Fix: Each scan now brings along whether it is at the edge of its day or the last of its site. Runs need no more joins, and one window handles both kinds. Runs inside a day are still kept apart by day, so a busy site's rows stay spread.
Effect: at 1 GB of input CPU 571 -> 501 s, shuffle 2.68 -> 1.86 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 806 -> 369 MB; at 6 GB of input CPU 2071 -> 1493 s, shuffle 19.95 -> 11.59 GB, spill 0.00 -> 0.00 GB, read 1.42 -> 1.42 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 705 -> 470 MB; with hot keys, at 1 GB of input CPU 608 -> 524 s, shuffle 2.68 -> 1.86 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 806 -> 369 MB.

@@ -16,6 +16,9 @@ from .jar_changes import IDENTITY, site_scans
 MAX_GAP_SECONDS = 30
 SHORTEST_SPAN = 60_000_000
 
+# Where a scan stands among its site's scans; a run of scans counts as the greatest of its own.
+INSIDE_DAY, EDGE_OF_DAY, LAST_OF_SITE = 0, 1, 2
+
 
 def running_max(df: DataFrame, group: list[str], part: str, order: list[str], value: str, name: str, current: bool) -> DataFrame:
     """Add ``name``: the greatest ``value`` of all rows of the group so far, this row included if ``current``.
@@ -72,26 +75,32 @@ def cookie_presence_periods(scans: DataFrame, snapshots: DataFrame) -> DataFrame
     scan, which then lacks the cookie.
 
     Runs are found per day. Only runs that reach a day's first or last scan can
-    go on in another day, and only those are compared across days.
+    go on in another day, and only those are compared across days. Each scan
+    brings along whether it is such a one, so the runs needn't be joined with
+    their days and sites.
     """
     numbered = site_scans(scans, snapshots)
     days = numbered.groupBy("site", "day").agg(F.min("place").alias("day_first"), F.max("place").alias("day_last"))
-    last_place = days.groupBy("site").agg(F.max("day_last").alias("site_last"))
+    days = days.withColumn("site_last", F.max("day_last").over(Window.partitionBy("site")))
+    at_edge = (F.col("place") == F.col("day_first")) | (F.col("place") == F.col("day_last"))
+    edge = F.when(F.col("place") == F.col("site_last"), LAST_OF_SITE).when(at_edge, EDGE_OF_DAY).otherwise(INSIDE_DAY)
+    numbered = numbered.join(days, ["site", "day"]).select(*numbered.columns, edge.alias("edge"))
     cookies = snapshots.select("scan_id", F.explode("jar").alias("c")).where("c IS NOT NULL")
     held = cookies.select("scan_id", *[F.col(f"c.{k}").alias(k) for k in IDENTITY]).distinct().join(numbered, "scan_id")
 
     scan = F.struct("place", "scan_id", "started_at")
     in_day = Window.partitionBy("site", *IDENTITY, "day").orderBy("place")
     runs = held.withColumn("run", F.col("place") - F.row_number().over(in_day)).groupBy("site", *IDENTITY, "day", "run")
-    runs = runs.agg(F.min(scan).alias("first"), F.max(scan).alias("last")).join(days, ["site", "day"])
-    runs = runs.withColumn("open", (F.col("first.place") == F.col("day_first")) | (F.col("last.place") == F.col("day_last")))
-    runs = runs.select("site", *IDENTITY, "first", "last", "open")
-
-    by_place = Window.partitionBy("site", *IDENTITY).orderBy("first.place")
-    broken = F.col("first.place") > F.lag("last.place").over(by_place) + 1
-    across = runs.where("open").withColumn("broken", F.when(broken, 1).otherwise(0)).withColumn("run", F.sum("broken").over(by_place))
-    across = across.groupBy("site", *IDENTITY, "run").agg(F.min("first").alias("first"), F.max("last").alias("last"))
-    found = across.drop("run").unionByName(runs.where("NOT open").drop("open")).join(last_place, "site")
+    runs = runs.agg(F.min(scan).alias("first"), F.max(scan).alias("last"), F.max("edge").alias("edge"))
+
+    # Runs at the edge of a day meet those of other days. The others keep their day, and no two of them touch.
+    runs = runs.withColumn("own_day", F.when(F.col("edge") == INSIDE_DAY, F.col("day")))
+    by_place = Window.partitionBy("site", *IDENTITY, "own_day").orderBy("first")
+    broken = F.col("first.place") > F.lag("last").over(by_place)["place"] + 1
+    runs = runs.withColumn("broken", F.when(broken, 1).otherwise(0)).withColumn("run", F.sum("broken").over(by_place))
+    found = runs.groupBy("site", *IDENTITY, "own_day", "run").agg(
+        F.min("first").alias("first"), F.max("last").alias("last"), F.max("edge").alias("edge")
+    )
     return found.select(
         "site",
         *IDENTITY,
@@ -100,7 +109,7 @@ def cookie_presence_periods(scans: DataFrame, snapshots: DataFrame) -> DataFrame
         F.col("first.started_at").alias("first_seen"),
         F.col("last.started_at").alias("last_seen"),
         (F.col("last.place") - F.col("first.place") + 1).cast("long").alias("n_scans"),
-        (F.col("last.place") < F.col("site_last")).alias("gone"),
+        (F.col("edge") != LAST_OF_SITE).alias("gone"),
     )
 
 

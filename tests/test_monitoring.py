@@ -91,6 +91,30 @@ def test_overlaps_of_short_and_very_long_scans(spark):
     assert set(rows) == want and len(rows) == len(want) > 100
 
 
+def test_periods_within_and_across_days(spark):
+    day = dt.timedelta(days=1)
+    times = {1: START - 4 * day / 24, 2: START - 3 * day / 24, 3: START - 2 * day / 24, 4: START - day / 24, 5: START, 6: START + day, 7: None, 8: START}
+    sites = {2: " Shop.example", 8: None}
+    scans = spark.createDataFrame(
+        [(scan, sites.get(scan, "shop.example"), at, None) for scan, at in times.items()],
+        "scan_id long, site string, started_at timestamp, error_name string",
+    )
+    held = {"often": [1, 3, 5, 6, 7, 8], "inside": [2, 3], "always": [*times], None: [6]}
+    rows = [(scan, "https://shop.example/", None, [(name, "v", None) for name in held if scan in held[name]] + [None]) for scan in times]
+    snapshots = jars(spark, rows + rows[:3])
+    found = timelines.cookie_presence_periods(scans, snapshots)
+    assert sorted((r["name"] or "", r["first_scan_id"], r["last_scan_id"], r["n_scans"], r["gone"]) for r in found.collect()) == [
+        ("", 6, 6, 1, False),
+        ("always", 1, 6, 6, False),
+        ("inside", 2, 3, 2, True),
+        ("often", 1, 1, 1, True),
+        ("often", 3, 3, 1, True),
+        ("often", 5, 6, 2, False),
+    ]
+    plan_text = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan_text.count("Generate explode") == 1  # cookies are read and put in order once
+
+
 def test_totals_count_distinct_cookies(spark):
     delta = spark.createDataFrame(
         [(1, "a", "d", None, "without_consent"), (2, "a", "d", None, "without_consent"), (2, "b", "d", "/", "without_consent"), (2, "c", "d", "/", "after_consent")],
