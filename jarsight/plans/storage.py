@@ -25,7 +25,7 @@ def load_cookie_snapshots(snaps: DataFrame, root: str) -> DataFrame:
     Rerunning over the same snapshots leaves the table unchanged; rewriting
     a scan replaces only that scan's rows.
     """
-    sinks.write_scan_files(snapshots.stamp_snapshot_copies(snaps), root, ["seq", "jar_pos"], snaps)
+    sinks.write_scan_files(snapshots.stamp_snapshot_copies(sinks.gather_scans(snaps, "ts")), root, ["seq", "jar_pos"], snaps)
     return sinks.read_scan_files(snaps.sparkSession, root, STAMPED_SCHEMA)
 
 
@@ -38,7 +38,7 @@ def run_write_scan_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write snapshot cookies per scan and list the written locations with their row counts."""
     root = new_work_dir(spark, "scan-files")
     snaps = load(spark, data_dir, "jar_snapshots")
-    sinks.write_scan_files(snapshots.stamp_snapshot_copies(snaps), root, ["seq", "jar_pos"], snaps)
+    sinks.write_scan_files(snapshots.stamp_snapshot_copies(sinks.gather_scans(snaps, "ts")), root, ["seq", "jar_pos"], snaps)
     stored = sinks.read_scan_files(spark, root, T.StructType.fromDDL("cookie_day string, scan_id bigint"))
     return stored.groupBy("cookie_day", "scan_id").agg(F.count(F.lit(1)).alias("n_rows"))
 

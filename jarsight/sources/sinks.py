@@ -145,11 +145,33 @@ def _write_new_folders(rows: DataFrame, folder: str, keys: list[str]) -> None:
     os.rename(staging, folder)
 
 
+def gather_scans(captured: DataFrame, time: str) -> DataFrame:
+    """The rows with their UTC day in ``cookie_day``, and those of a scan and day in one task.
+
+    Snapshots are best gathered before their cookies become rows of their own,
+    since each of these repeats what it has from its snapshot.
+
+    The number of tasks is the session's shuffle partition count, given
+    explicitly: the output is one small file per scan however little data
+    there is, so merging the shuffle into a few tasks would only serialise
+    the file writes.
+    """
+    return _by_location(captured.withColumn("cookie_day", F.date_format(utc_date(time), "yyyy-MM-dd")))
+
+
+def _by_location(rows: DataFrame) -> DataFrame:
+    tasks = _writing_tasks(rows.sparkSession)
+    keys = [F.col("cookie_day"), F.col("scan_id")]
+    return rows.repartition(tasks, *keys) if tasks else rows.repartition(*keys)
+
+
 def write_scan_files(
     stamped: DataFrame, root: str, copy_key: list[str] | None = None, scans: DataFrame | None = None
 ) -> None:
     """Write cookie rows partitioned by UTC day and scan; rewriting a scan replaces only it.
 
+    Rows with a ``cookie_day`` come from ``gather_scans``; others are gathered here.
+
     ``copy_key`` names columns that, with the scan, identify a row whose
     copies are equal (such as a snapshot's ``seq`` and the cookie's place in
     its jar): one row per key is written and those columns are dropped.
@@ -166,22 +188,17 @@ def write_scan_files(
     untouched.
 
     Each scan's rows meet in one task, which writes one file per folder. The
-    number of writing tasks is the session's shuffle partition count, given
-    explicitly: the output is one small file per scan however little data
-    there is, so merging the shuffle into a few tasks would only serialise
-    the file writes. A new table on a local disk has nothing to replace, so
-    its tasks write their folders directly.
+    empty records are dealt out in the same way and join them there. A new
+    table on a local disk has nothing to replace, so its tasks write their
+    folders directly.
     """
-    rows = stamped.withColumn("cookie_day", F.date_format(utc_date("cookie_date"), "yyyy-MM-dd"))
-    rows = rows.withColumn("has_cookie", F.lit(True))
-    if stored_schema(stamped.sparkSession, root) is not None:
-        emptied = _stored_locations(stamped if scans is None else scans, root).withColumn("has_cookie", F.lit(False))
-        rows = rows.unionByName(emptied, allowMissingColumns=True)
-    tasks = _writing_tasks(stamped.sparkSession)
-    keys = [F.col("cookie_day"), F.col("scan_id")]
-    spread = rows.repartition(tasks, *keys) if tasks else rows.repartition(*keys)
+    spread = stamped if "cookie_day" in stamped.columns else gather_scans(stamped, "cookie_date")
     if copy_key:
         spread = spread.dropDuplicates(["cookie_day", "scan_id", *copy_key]).drop(*copy_key)
+    spread = spread.withColumn("has_cookie", F.lit(True))
+    if stored_schema(stamped.sparkSession, root) is not None:
+        emptied = _by_location(_stored_locations(stamped if scans is None else scans, root))
+        spread = spread.unionByName(emptied.withColumn("has_cookie", F.lit(False)), allowMissingColumns=True)
     folder = _local_folder(stamped.sparkSession, root)
     if folder and not os.path.exists(folder):
         _write_new_folders(spread, folder, ["cookie_day", "scan_id"])

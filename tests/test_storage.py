@@ -170,6 +170,25 @@ def test_new_scan_table_has_one_file_per_scan(spark, scratch):
     assert as_bag(spark_rows(sinks.read_scan_files(spark, root, rows.schema))) == kept
 
 
+def test_snapshots_are_gathered_before_their_cookies_become_rows(spark, small_dir, scratch, monkeypatch):
+    plans, write = [], sinks._write_new_folders
+
+    def noted(rows, *rest):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        write(rows, *rest)
+
+    monkeypatch.setattr(sinks, "_write_new_folders", noted)
+    snaps = spark.read.parquet(f"{small_dir}/jar_snapshots.parquet")
+    root = os.path.join(scratch, "gathered")
+    once = as_bag(spark_rows(storage.load_cookie_snapshots(snaps, root)))
+    [plan] = plans
+    assert plan.count("Exchange") == 1 and plan.index("Generate") < plan.index("Exchange")  # the plan's last step comes first
+    # The empty records of a rewritten scan share its file.
+    assert as_bag(spark_rows(storage.load_cookie_snapshots(snaps, root))) == once
+    files = [[name for name in names if name.endswith(".parquet")] for _, folders, names in os.walk(root) if not folders]
+    assert files and all(len(names) == 1 for names in files)
+
+
 def test_reading_scans_back_takes_no_more_tasks_for_more_scans(spark, scratch):
     days = "CASE WHEN id % 400 = 0 THEN NULL WHEN id % 400 = 1 THEN TIMESTAMP '1500-03-01 10:00:00' ELSE TIMESTAMP '2026-01-05 10:00:00' END"
     rows = spark.range(1200).selectExpr("nullif(id % 400, 2) AS scan_id", f"{days} AS cookie_date", "id AS n")
